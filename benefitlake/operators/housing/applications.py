@@ -94,3 +94,54 @@ def application_analytics(applications_enriched: DataFrame) -> DataFrame:
         ratio(F.col("approvals"), F.col("applications")).alias("approval_rate"),
         "avg_processing_days",
     ).orderBy("application_month")
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+def applications_enriched_sql(applications_sql: str, members_sql: str) -> str:
+    return f"""
+WITH a AS ({applications_sql}), m AS ({members_sql})
+SELECT a.application_id, a.cpr_number, m.full_name AS applicant_name, m.age AS applicant_age,
+       m.civil_status, a.application_date, a.status, a.approval_date,
+       CAST(a.approval_date - a.application_date AS INTEGER) AS processing_days,
+       a.annual_income, a.monthly_rent, a.household_size, a.dwelling_type, a.dwelling_size_m2,
+       a.calculated_benefit,
+       coalesce(CASE WHEN a.annual_income > 0 THEN a.monthly_rent * 12 > a.annual_income * 0.40
+                     WHEN a.annual_income < 0 THEN a.monthly_rent * 12 < a.annual_income * 0.40 END,
+                FALSE) AS high_rent_burden,
+       coalesce(a.calculated_benefit > a.monthly_rent * 0.80, FALSE) AS benefit_exceeds_limit,
+       a.last_updated,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM a LEFT JOIN m ON a.cpr_number = m.cpr_number
+"""
+
+
+def _applications_enriched_sql() -> str:
+    from benefitlake.operators.pension.members import MEMBERS_CLEAN_SQL
+
+    return applications_enriched_sql("SELECT * FROM applications", MEMBERS_CLEAN_SQL)
+
+
+APPLICATIONS_ENRICHED_SQL = _applications_enriched_sql()
+
+
+def _applications_incremental_sql() -> str:
+    from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL, latest_sql
+
+    latest_apps = latest_sql("SELECT * FROM applications", "application_id", "last_updated")
+    return applications_enriched_sql(latest_apps, MEMBERS_INCREMENTAL_SQL)
+
+
+# After both incremental runs: the newest version per application id.
+APPLICATIONS_INCREMENTAL_SQL = _applications_incremental_sql()
+
+APPLICATION_ANALYTICS_SQL = f"""
+WITH a AS ({APPLICATIONS_INCREMENTAL_SQL})
+SELECT CAST(date_trunc('month', application_date) AS DATE) AS application_month,
+       CAST(count(*) AS BIGINT) AS applications,
+       CAST(count(*) FILTER (WHERE status = 'Approved') AS BIGINT) AS approvals,
+       CAST(count(*) FILTER (WHERE status = 'Rejected') AS BIGINT) AS rejections,
+       CAST(count(*) FILTER (WHERE status = 'Approved') AS DOUBLE) / count(*) AS approval_rate,
+       CAST(sum(processing_days) FILTER (WHERE status = 'Approved') AS DOUBLE)
+         / NULLIF(count(processing_days) FILTER (WHERE status = 'Approved'), 0) AS avg_processing_days
+FROM a GROUP BY 1 ORDER BY 1
+"""

@@ -108,3 +108,82 @@ def member_housing_summary(
         "last_payment_date",
         lit_instant(run_ts).alias("processed_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+PAYMENT_TOTALS_SQL = """
+SELECT application_id,
+       CAST(count(*) AS BIGINT) AS total_payments,
+       CAST(sum(actual_amount) AS DECIMAL(28,2)) AS total_amount_paid,
+       CAST(sum(actual_amount) AS DOUBLE) / NULLIF(count(actual_amount), 0) AS avg_monthly_benefit,
+       min(payment_date) AS first_payment_date,
+       max(payment_date) AS last_payment_date,
+       CAST(count(*) FILTER (WHERE has_error) AS BIGINT) AS error_count
+FROM payments GROUP BY application_id
+"""
+
+
+def _housing_benefits_summary_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_ENRICHED_SQL
+
+    return f"""
+WITH ae AS ({APPLICATIONS_ENRICHED_SQL}),
+pt AS (
+  SELECT application_id, count(*) AS n, sum(actual_amount) AS s, count(actual_amount) AS s_n,
+         count(*) FILTER (WHERE has_error) AS errors
+  FROM payments WHERE application_id IS NOT NULL GROUP BY application_id
+)
+SELECT ae.application_id, ae.cpr_number, ae.applicant_name, ae.applicant_age, ae.status,
+       ae.application_date, ae.approval_date, ae.processing_days, ae.dwelling_type,
+       ae.dwelling_size_m2, ae.household_size, ae.monthly_rent, ae.annual_income,
+       ae.calculated_benefit,
+       CAST(pt.s AS DOUBLE) / NULLIF(pt.s_n, 0) AS actual_avg_monthly_benefit,
+       CAST(pt.s AS DECIMAL(28,2)) AS total_benefits_received,
+       CAST(pt.n AS BIGINT) AS months_receiving_benefits,
+       CAST(pt.s AS DOUBLE) / NULLIF(CAST(ae.calculated_benefit * pt.n AS DOUBLE), 0) AS benefit_utilization_rate,
+       ae.high_rent_burden, ae.benefit_exceeds_limit,
+       CAST(pt.errors AS BIGINT) AS error_count,
+       ae.processed_at
+FROM ae LEFT JOIN pt ON ae.application_id = pt.application_id
+WHERE ae.status = 'Approved'
+"""
+
+
+HOUSING_BENEFITS_SUMMARY_SQL = _housing_benefits_summary_sql()
+
+
+def _member_housing_summary_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_INCREMENTAL_SQL
+    from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL
+
+    return f"""
+WITH a AS (SELECT * FROM ({APPLICATIONS_INCREMENTAL_SQL}) WHERE cpr_number IS NOT NULL),
+m AS ({MEMBERS_INCREMENTAL_SQL}),
+apps AS (
+  SELECT cpr_number, count(*) AS n,
+         count(*) FILTER (WHERE status = 'Approved') AS ap,
+         count(*) FILTER (WHERE status = 'Rejected') AS rj
+  FROM a GROUP BY cpr_number
+),
+paid AS (
+  SELECT a.cpr_number, sum(p.actual_amount) AS s, count(p.actual_amount) AS s_n,
+         max(p.payment_date) AS last_paid
+  FROM a JOIN payments p ON p.application_id = a.application_id
+  GROUP BY a.cpr_number
+)
+SELECT apps.cpr_number, m.full_name, m.city,
+       CAST(apps.n AS BIGINT) AS total_applications,
+       CAST(apps.ap AS BIGINT) AS approved_applications,
+       CAST(apps.rj AS BIGINT) AS rejected_applications,
+       CAST(100 * apps.ap AS DOUBLE) / apps.n AS approval_rate,
+       CAST(paid.s AS DECIMAL(28,2)) AS total_benefits_paid,
+       CAST(paid.s AS DOUBLE) / NULLIF(paid.s_n, 0) AS avg_monthly_benefit,
+       paid.last_paid AS last_payment_date,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM apps
+LEFT JOIN paid ON apps.cpr_number = paid.cpr_number
+LEFT JOIN m ON apps.cpr_number = m.cpr_number
+"""
+
+
+MEMBER_HOUSING_SUMMARY_SQL = _member_housing_summary_sql()

@@ -139,3 +139,75 @@ def income_match(
         status.alias("income_match_status"),
         lit_instant(run_ts).alias("processed_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+def _below(v: str, t: str, threshold: str) -> str:
+    return f"(CASE WHEN {t} > 0 THEN {v} < {t} * {threshold} WHEN {t} < 0 THEN {v} > {t} * {threshold} END)"
+
+
+def _above(v: str, t: str, threshold: str) -> str:
+    return f"(CASE WHEN {t} > 0 THEN {v} > {t} * {threshold} WHEN {t} < 0 THEN {v} < {t} * {threshold} END)"
+
+
+def _at_most(v: str, t: str, threshold: str) -> str:
+    return f"(CASE WHEN {t} > 0 THEN {v} <= {t} * {threshold} WHEN {t} < 0 THEN {v} >= {t} * {threshold} END)"
+
+
+def _income_verification_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_ENRICHED_SQL
+
+    v, t = "abs(ae.annual_income - tx.annual_income)", "tx.annual_income"
+    return f"""
+WITH ae AS ({APPLICATIONS_ENRICHED_SQL})
+SELECT ae.application_id, ae.cpr_number, ae.applicant_name, ae.application_date,
+       ae.annual_income AS declared_income, tx.annual_income AS verified_income,
+       tx.tax_year, tx.tax_paid,
+       CAST({v} AS DECIMAL(19,2)) AS income_variance,
+       CAST({v} AS DOUBLE) / NULLIF(CAST({t} AS DOUBLE), 0) AS income_variance_pct,
+       CASE WHEN {t} IS NULL THEN 'No SKAT Data'
+            WHEN {_below(v, t, '0.05')} THEN 'Verified'
+            WHEN {_below(v, t, '0.10')} THEN 'Minor Discrepancy'
+            ELSE 'Major Discrepancy' END AS verification_status,
+       coalesce({_above(v, t, '0.20')}, FALSE) AS requires_manual_review,
+       ae.processed_at
+FROM ae LEFT JOIN tax_income tx
+  ON ae.cpr_number = tx.cpr_number AND tx.tax_year = year(ae.application_date)
+"""
+
+
+INCOME_VERIFICATION_SQL = _income_verification_sql()
+
+
+def _income_match_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_INCREMENTAL_SQL
+    from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL
+
+    v, t = "abs(j.app_income - j.tax_income)", "j.tax_income"
+    return f"""
+WITH a AS (
+  SELECT cpr_number, CAST(year(application_date) AS BIGINT) AS app_year,
+         annual_income AS app_income, TRUE AS has_a
+  FROM ({APPLICATIONS_INCREMENTAL_SQL})
+),
+tx AS (SELECT cpr_number, tax_year, annual_income AS tax_income, tax_paid, TRUE AS has_t FROM tax_income),
+m AS ({MEMBERS_INCREMENTAL_SQL}),
+j AS (
+  SELECT CASE WHEN a.has_a THEN a.cpr_number ELSE tx.cpr_number END AS cpr_number,
+         CASE WHEN tx.has_t THEN tx.tax_year ELSE a.app_year END AS tax_year,
+         tx.tax_income, tx.tax_paid, a.app_income, a.has_a, tx.has_t
+  FROM a FULL OUTER JOIN tx ON a.cpr_number = tx.cpr_number AND a.app_year = tx.tax_year
+)
+SELECT j.cpr_number, m.full_name, m.age, m.city, j.tax_year,
+       j.tax_income AS skat_annual_income, j.tax_paid,
+       j.app_income AS application_annual_income,
+       CASE WHEN j.has_t IS NULL THEN 'No SKAT Data'
+            WHEN j.has_a IS NULL THEN 'No Application Data'
+            WHEN coalesce({_at_most(v, t, '0.10')}, FALSE) THEN 'Match'
+            ELSE 'Discrepancy' END AS income_match_status,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM j LEFT JOIN m ON j.cpr_number = m.cpr_number
+"""
+
+
+INCOME_MATCH_SQL = _income_match_sql()

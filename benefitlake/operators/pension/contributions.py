@@ -284,3 +284,36 @@ FROM d
 LEFT JOIN members_clean m ON d.cpr_number = m.cpr_number
 LEFT JOIN employers e ON d.cvr_number = e.cvr_number
 """
+
+
+def _contributions_incremental_sql() -> str:
+    from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL, latest_sql
+
+    return f"""
+WITH m AS ({MEMBERS_INCREMENTAL_SQL}),
+e AS ({latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", "DESC NULLS LAST")}),
+c AS (
+  SELECT *, {PERIOD_START_SQL.format(p='contribution_period')} AS ps
+  FROM ({latest_sql("SELECT * FROM contributions", "contribution_id", "created_at")})
+)
+SELECT c.contribution_id, c.cpr_number, m.full_name AS member_name, m.age AS member_age,
+       c.cvr_number, e.company_name AS employer_name, e.industry_name AS employer_industry,
+       e.size_category AS employer_size, c.contribution_period,
+       CAST(year(c.ps) AS INTEGER) AS contribution_year,
+       CAST(month(c.ps) AS INTEGER) AS contribution_month,
+       c.employer_amount, c.employee_amount, c.total_amount, c.payment_date, c.is_late,
+       CASE WHEN c.is_late THEN CAST(c.payment_date - c.ps AS INTEGER) ELSE 0 END AS days_late,
+       CASE WHEN c.total_amount < 100 OR c.total_amount > 500 THEN TRUE ELSE FALSE END AS is_anomaly,
+       CAST(270.00 AS DECIMAL(18,2)) AS expected_amount,
+       CAST(c.total_amount - CAST(270.00 AS DECIMAL(18,2)) AS DECIMAL(19,2)) AS amount_variance,
+       c.created_at,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM c
+LEFT JOIN m ON c.cpr_number = m.cpr_number
+LEFT JOIN e ON c.cvr_number = e.cvr_number
+"""
+
+
+# After both incremental runs: one row per contribution id, enriched from the
+# newest member row and the largest row of a repeated employer id.
+CONTRIBUTIONS_INCREMENTAL_SQL = _contributions_incremental_sql()

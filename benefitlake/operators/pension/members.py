@@ -152,3 +152,21 @@ SELECT cpr_number,
        TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
 FROM p
 """
+
+
+def latest_sql(sql: str, key: str, version: str, order: str = "DESC") -> str:
+    """Reference SQL helper: the row per key greatest by ``version``."""
+    return f"SELECT * FROM ({sql}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {version} {order}) = 1"
+
+
+# After both incremental runs the target holds the newest version per id.
+MEMBERS_INCREMENTAL_SQL = latest_sql(MEMBERS_CLEAN_SQL, "cpr_number", "last_updated")
+
+# Run one wrote the target without is_valid_record; only rows run two rewrote carry it.
+UPSERT_NEW_COLUMNS_SQL = f"""
+SELECT cpr_number, first_name, last_name, full_name, gender, birth_date, age, civil_status,
+       street_address, postal_code, city, is_active, registration_date, last_updated,
+       CASE WHEN last_updated >= TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN is_valid_record END AS is_valid_record,
+       processed_at
+FROM ({MEMBERS_INCREMENTAL_SQL})
+"""

@@ -81,3 +81,97 @@ def portfolio_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     chain = TaskChain(spark, raw_dir, label="portfolio_totals")
     chain.run()
     return career_ops.portfolio_totals(chain.member_career_summary())
+
+
+# ------------------------------------------------------------ incremental
+def members_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Two high-water-mark runs of members_clean; the target after run two."""
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    return IncrementalLoads(spark, raw_dir, label="members_incremental").members()
+
+
+def contributions_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    return IncrementalLoads(spark, raw_dir, label="contributions_incremental").contributions()
+
+
+def applications_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    return IncrementalLoads(spark, raw_dir, label="applications_incremental").applications()
+
+
+def upsert_new_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run one writes members_clean without is_valid_record; run two adds the column."""
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    return IncrementalLoads(spark, raw_dir, label="upsert_new_columns").members_with_new_column()
+
+
+# ------------------------------------------------------ housing and income
+def member_housing_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.operators.housing.payments import member_housing_summary as summary
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    loads = IncrementalLoads(spark, raw_dir, label="member_housing_summary")
+    return summary(loads.applications(), loads.raw.payments, loads.members(), loads.run_ts)
+
+
+def income_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.operators.income.verification import income_match as match
+    from benefitlake.plans.incremental import IncrementalLoads
+
+    loads = IncrementalLoads(spark, raw_dir, label="income_match")
+    return match(loads.applications(), loads.raw.tax_income, loads.members(), loads.run_ts)
+
+
+# ------------------------------------------------------- scheduled chain
+def members_profiled(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.plans.chain import TaskChain
+
+    chain = TaskChain(spark, raw_dir, label="members_profiled")
+    chain.run()
+    return chain.members_profiled()
+
+
+def contributions_employment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.plans.chain import TaskChain
+
+    chain = TaskChain(spark, raw_dir, label="contributions_employment")
+    chain.run()
+    return chain.contributions_employment()
+
+
+def member_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from benefitlake.plans.chain import TaskChain
+
+    chain = TaskChain(spark, raw_dir, label="member_career_summary")
+    chain.run()
+    return chain.member_career_summary()
+
+
+def task_chain_run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the chain once and return the three run-log rows it appended."""
+    from benefitlake.plans.chain import TaskChain
+
+    chain = TaskChain(spark, raw_dir, label="task_chain_run_log")
+    run_id = chain.run()
+    return chain.run_log(run_id)
+
+
+# ------------------------------------------------------------ full build
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full refresh of the seven SILVER and GOLD tables; one row count per written table."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    build = WarehouseBuild(spark, raw_dir, label="warehouse_build")
+    tables = build.build_all()
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
