@@ -89,3 +89,59 @@ def portfolio_totals(member_career_summary: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("members_processed"),
         F.sum("total_contributions_dkk").cast("decimal(38,2)").alias("total_contributions"),
     )
+
+
+# Reference SQL (DuckDB dialect) with default parameters, joining first.
+def _member_career_summary_sql() -> str:
+    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_EMPLOYMENT_SQL
+    from benefitlake.operators.pension.members import MEMBERS_PROFILED_SQL
+
+    cutoff = "DATE '2024-07-15'"
+    return f"""
+WITH mp AS ({MEMBERS_PROFILED_SQL}), ce AS ({CONTRIBUTIONS_EMPLOYMENT_SQL}),
+j AS (
+  SELECT mp.cpr_number, mp.full_name, mp.age, mp.gender,
+         ce.contribution_id, ce.employer_cvr, ce.employer_name, ce.contribution_date AS d,
+         ce.employee_contribution_dkk AS ee, ce.employer_contribution_dkk AS er,
+         ce.total_contribution_dkk AS total, ce.hours_worked AS hours
+  FROM mp LEFT JOIN ce ON mp.cpr_number = ce.cpr_number
+),
+g AS (
+  SELECT cpr_number, full_name, age, gender,
+         sum(total) AS s, count(total) AS s_n, sum(ee) AS s_ee, sum(er) AS s_er,
+         min(d) AS first_d, max(d) AS last_d,
+         count(DISTINCT date_trunc('month', d)) AS months,
+         sum(hours) AS hours,
+         count(DISTINCT employer_cvr) AS firms,
+         first(employer_name ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST) AS current_employer,
+         first(total ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST) AS last_amount,
+         sum(total) FILTER (WHERE d >= {cutoff}) AS rs, count(total) FILTER (WHERE d >= {cutoff}) AS rn,
+         sum(total) FILTER (WHERE d < {cutoff}) AS os, count(total) FILTER (WHERE d < {cutoff}) AS o_n
+  FROM j GROUP BY cpr_number, full_name, age, gender
+)
+SELECT cpr_number, full_name, age, gender,
+       CAST(s AS DECIMAL(29,2)) AS total_contributions_dkk,
+       CAST(s_ee AS DECIMAL(28,2)) AS total_employee_contributions_dkk,
+       CAST(s_er AS DECIMAL(28,2)) AS total_employer_contributions_dkk,
+       CAST(s AS DOUBLE) / NULLIF(s_n, 0) AS avg_monthly_contribution_dkk,
+       first_d AS first_contribution_date, last_d AS last_contribution_date,
+       CAST(months AS BIGINT) AS months_with_contributions,
+       CAST(year(last_d) - year(first_d) AS INTEGER) AS years_active,
+       hours AS total_hours_worked,
+       CAST(firms AS BIGINT) AS number_of_employers,
+       current_employer,
+       CAST(last_amount AS DECIMAL(19,2)) AS last_contribution_amount_dkk,
+       CASE WHEN rs * o_n - os * rn > 0 THEN 'Increasing'
+            WHEN rs * o_n - os * rn < 0 THEN 'Decreasing' ELSE 'Stable' END AS contribution_trend,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM g
+"""
+
+
+MEMBER_CAREER_SUMMARY_SQL = _member_career_summary_sql()
+
+PORTFOLIO_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS members_processed,
+       CAST(sum(total_contributions_dkk) AS DECIMAL(38,2)) AS total_contributions
+FROM ({MEMBER_CAREER_SUMMARY_SQL})
+"""

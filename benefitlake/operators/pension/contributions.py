@@ -317,3 +317,30 @@ LEFT JOIN e ON c.cvr_number = e.cvr_number
 # After both incremental runs: one row per contribution id, enriched from the
 # newest member row and the largest row of a repeated employer id.
 CONTRIBUTIONS_INCREMENTAL_SQL = _contributions_incremental_sql()
+
+
+def _contributions_employment_sql() -> str:
+    from benefitlake.operators.pension.members import MEMBERS_PROFILED_SQL
+
+    return f"""
+WITH mp AS ({MEMBERS_PROFILED_SQL})
+SELECT c.contribution_id, c.cpr_number, c.cvr_number AS employer_cvr, e.company_name AS employer_name,
+       c.contribution_date,
+       CAST(year(c.contribution_date) AS INTEGER) AS contribution_year,
+       CAST(month(c.contribution_date) AS INTEGER) AS contribution_month,
+       CAST(quarter(c.contribution_date) AS INTEGER) AS contribution_quarter,
+       c.employee_amount AS employee_contribution_dkk, c.employer_amount AS employer_contribution_dkk,
+       CAST(c.employee_amount + c.employer_amount AS DECIMAL(19,2)) AS total_contribution_dkk,
+       c.hours_worked,
+       CASE WHEN c.hours_worked >= 37 THEN 'Full-time' WHEN c.hours_worked >= 20 THEN 'Part-time'
+            ELSE 'Minimal' END AS employment_type,
+       mp.age AS member_age, mp.gender AS member_gender,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM contributions c
+LEFT JOIN mp ON c.cpr_number = mp.cpr_number
+LEFT JOIN employers e ON c.cvr_number = e.cvr_number
+WHERE c.contribution_date IS NOT NULL
+"""
+
+
+CONTRIBUTIONS_EMPLOYMENT_SQL = _contributions_employment_sql()

@@ -139,3 +139,33 @@ class WarehouseBuild:
     def build_all(self) -> dict[str, DataFrame]:
         """Build the seven SILVER and GOLD tables, cleaned tables before summaries."""
         return {name: getattr(self, name) for name in self.SEVEN}
+
+
+def _warehouse_build_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_ENRICHED_SQL
+    from benefitlake.operators.housing.payments import HOUSING_BENEFITS_SUMMARY_SQL
+    from benefitlake.operators.income.verification import INCOME_VERIFICATION_SQL
+    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_ENRICHED_SQL
+    from benefitlake.operators.pension.members import MEMBERS_CLEAN_SQL
+    from benefitlake.operators.pension.summaries import (
+        EMPLOYER_CONTRIBUTION_ANALYTICS_SQL,
+        MEMBER_CONTRIBUTION_SUMMARY_SQL,
+    )
+
+    parts = {
+        "members_clean": MEMBERS_CLEAN_SQL,
+        "contributions_enriched": CONTRIBUTIONS_ENRICHED_SQL,
+        "member_contribution_summary": MEMBER_CONTRIBUTION_SUMMARY_SQL,
+        "employer_contribution_analytics": EMPLOYER_CONTRIBUTION_ANALYTICS_SQL,
+        "applications_enriched": APPLICATIONS_ENRICHED_SQL,
+        "housing_benefits_summary": HOUSING_BENEFITS_SUMMARY_SQL,
+        "income_verification": INCOME_VERIFICATION_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for name, sql in parts.items()
+    )
+
+
+# Reference SQL (DuckDB dialect): the row count of each of the seven tables.
+WAREHOUSE_BUILD_SQL = _warehouse_build_sql()

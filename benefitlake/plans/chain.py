@@ -147,3 +147,24 @@ class TaskChain:
 
     def member_career_summary(self) -> DataFrame:
         return self.table("summary")
+
+
+def _task_chain_run_log_sql() -> str:
+    from benefitlake.operators.pension.career import MEMBER_CAREER_SUMMARY_SQL
+    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_EMPLOYMENT_SQL
+    from benefitlake.operators.pension.members import MEMBERS_PROFILED_SQL
+
+    parts = [
+        (TASK_NAMES["members"], MEMBERS_PROFILED_SQL),
+        (TASK_NAMES["contributions"], CONTRIBUTIONS_EMPLOYMENT_SQL),
+        (TASK_NAMES["summary"], MEMBER_CAREER_SUMMARY_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS task_name, CAST(count(*) AS BIGINT) AS rows_processed, "
+        f"TIMESTAMPTZ '2025-01-31 00:00:00+00' AS execution_time FROM ({sql})"
+        for name, sql in parts
+    )
+
+
+# Reference SQL (DuckDB dialect): one log row per step with its table's row count.
+TASK_CHAIN_RUN_LOG_SQL = _task_chain_run_log_sql()
