@@ -90,7 +90,7 @@ def cpr_date_ok(cpr: Column) -> Column:
     day = F.substring(cpr, 1, 2)
     month = F.substring(cpr, 3, 2)
     year = F.concat(F.lit("20"), F.substring(cpr, 5, 2))
-    parsed = F.try_to_date(F.concat(year, F.lit("-"), month, F.lit("-"), day), F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(F.concat(year, F.lit("-"), month, F.lit("-"), day), "yyyy-MM-dd")
     return cpr_format_ok(cpr) & F.coalesce(parsed.isNotNull(), F.lit(False))
 
 
