@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from benefitlake.defaults import RUN_TS
 from benefitlake.functions.dates import lit_instant, shift_instant
-from benefitlake.functions.masking import mask_address, mask_cpr
+from benefitlake.functions.masking import MASKED_ADDRESS, MASKED_CPR, mask_address, mask_cpr
 
 Mask = str  # "cpr" or "address"
 
@@ -186,4 +186,56 @@ def row_access_filter(df: DataFrame, access: DataFrame, user: str, role: str, de
     if role.lower() == "admin":
         return df
     allowed = access.filter(F.col("user_name") == user).select(F.col("department_id").alias(department)).distinct()
-    return df.join(allowed, department, "left_semi")
+    return df.join(allowed, department, "left_semi").select(df.columns)
+
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+SENSITIVE_ACCESS_LOG_SQL = """
+SELECT query_id, query_text, user_name, role_name, database_name, schema_name, start_time, end_time,
+       total_elapsed_time, rows_produced, execution_status
+FROM query_history
+WHERE database_name IN ('PENSION_DB', 'HOUSING_DB', 'INTEGRATION_DB')
+  AND contains(lower(query_text), 'cpr_number')
+  AND start_time >= TIMESTAMPTZ '2025-01-31 00:00:00+00' - INTERVAL 90 DAY
+ORDER BY start_time DESC, query_id ASC
+"""
+
+
+def _masked_sql(sql: str, columns: list[str], replacements: dict[str, str]) -> str:
+    select = ", ".join(replacements.get(c, c) + (f" AS {c}" if c in replacements else "") for c in columns)
+    return f"SELECT {select} FROM ({sql})"
+
+
+def _masked_sqls() -> tuple[str, str, str]:
+    from benefitlake.operators.income.verification import INCOME_VERIFICATION_SQL
+    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_ENRICHED_SQL, ENRICHED_COLUMNS
+    from benefitlake.operators.pension.members import MEMBERS_CLEAN_COLUMNS, MEMBERS_CLEAN_SQL
+
+    cpr = {"cpr_number": f"'{MASKED_CPR}'"}
+    income_columns = [
+        "application_id", "cpr_number", "applicant_name", "application_date", "declared_income",
+        "verified_income", "tax_year", "tax_paid", "income_variance", "income_variance_pct",
+        "verification_status", "requires_manual_review", "processed_at",
+    ]
+    return (
+        _masked_sql(MEMBERS_CLEAN_SQL, MEMBERS_CLEAN_COLUMNS, {**cpr, "street_address": f"'{MASKED_ADDRESS}'"}),
+        _masked_sql(CONTRIBUTIONS_ENRICHED_SQL, ENRICHED_COLUMNS, cpr),
+        _masked_sql(INCOME_VERIFICATION_SQL, income_columns, cpr),
+    )
+
+
+# As read by an analyst, the default reader.
+MASKED_MEMBERS_SQL, MASKED_CONTRIBUTIONS_SQL, MASKED_INCOME_VERIFICATION_SQL = _masked_sqls()
+
+ROW_ACCESS_FILTER_SQL = """
+WITH top AS (
+  SELECT user_name, role_name FROM query_history GROUP BY user_name, role_name
+  ORDER BY count(*) DESC, user_name, role_name LIMIT 1
+),
+allowed AS (
+  SELECT DISTINCT q.database_name FROM query_history q JOIN top ON q.user_name = top.user_name
+)
+SELECT t.* FROM task_history t
+WHERE (SELECT lower(role_name) FROM top) = 'admin' OR t.database_name IN (SELECT database_name FROM allowed)
+"""

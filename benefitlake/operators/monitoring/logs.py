@@ -179,3 +179,99 @@ def credit_quota_alerts(metering: DataFrame, quota: int = 500) -> DataFrame:
         (F.col("month_to_date").cast("double") * 100.0 / F.lit(float(quota))).alias("pct_of_quota"),
         level.alias("alert_level"),
     ).orderBy("usage_date")
+
+
+
+# Reference SQL (DuckDB dialect) with default parameters.  Instants are turned
+# into whole seconds and days from their epoch microseconds, independent of
+# the session time zone.
+_RUN_TS = "TIMESTAMPTZ '2025-01-31 00:00:00+00'"
+
+
+def _seconds(c: str) -> str:
+    return f"(epoch_us({c}) // 1000000)"
+
+
+TASK_RUN_HISTORY_SQL = f"""
+WITH recent AS (
+  SELECT * FROM task_history
+  WHERE scheduled_time >= {_RUN_TS} - INTERVAL 7 DAY
+  ORDER BY scheduled_time DESC, name ASC NULLS FIRST, query_start_time DESC NULLS LAST
+  LIMIT 100
+)
+SELECT name AS task_name, state AS execution_state, scheduled_time, query_start_time, completed_time,
+       CAST({_seconds('completed_time')} - {_seconds('query_start_time')} AS BIGINT) AS duration_seconds,
+       error_code, error_message
+FROM recent WHERE database_name = 'PENSION_DB'
+ORDER BY scheduled_time DESC, task_name ASC NULLS FIRST, query_start_time DESC NULLS LAST
+"""
+
+RUN_INTERVALS_SQL = f"""
+WITH g AS (
+  SELECT task_name, rows_processed, execution_time, log_id,
+         {_seconds('execution_time')}
+           - {_seconds('lag(execution_time) OVER (PARTITION BY task_name ORDER BY execution_time, log_id)')}
+           AS since_last_run
+  FROM task_log
+)
+SELECT task_name, rows_processed, execution_time, CAST(since_last_run AS BIGINT) AS since_last_run
+FROM g ORDER BY execution_time DESC, log_id DESC LIMIT 50
+"""
+
+PROJECT_RUN_HISTORY_SQL = f"""
+SELECT query_id AS execution_id, database_name AS project_name,
+       CASE WHEN contains(lower(query_text), 'dbt test') THEN 'dbt test' ELSE 'dbt run' END AS command,
+       execution_status AS status, start_time, end_time,
+       CAST({_seconds('end_time')} - {_seconds('start_time')} AS BIGINT) AS duration_seconds
+FROM query_history
+WHERE contains(lower(query_text), 'dbt') AND database_name = 'PENSION_DB'
+ORDER BY start_time DESC, execution_id ASC
+"""
+
+DAILY_CREDIT_USAGE_SQL = """
+SELECT warehouse_name, to_timestamp((epoch_us(start_time) // 86400000000) * 86400) AS usage_date,
+       CAST(sum(credits_used) AS DECIMAL(38,9)) AS total_credits
+FROM metering WHERE warehouse_name LIKE 'BENEFITS_%'
+GROUP BY 1, 2 ORDER BY usage_date DESC, warehouse_name ASC
+"""
+
+FAILED_TEST_QUERIES_SQL = """
+SELECT * FROM query_history
+WHERE execution_status = 'FAILED' AND contains(lower(query_text), 'dbt test')
+ORDER BY start_time DESC, query_id ASC
+"""
+
+QUERY_PERFORMANCE_SQL = f"""
+SELECT query_id, query_text, start_time, execution_status,
+       CAST(total_elapsed_time AS DOUBLE) / 1000 AS elapsed_seconds, bytes_scanned, credits_used_cloud_services
+FROM query_history
+WHERE contains(lower(query_text), 'members_clean') AND start_time >= {_RUN_TS} - INTERVAL 1 HOUR
+ORDER BY start_time DESC, query_id ASC LIMIT 10
+"""
+
+FAILED_TASKS_SQL = f"""
+SELECT name, database_name, scheduled_time, error_code, error_message, query_text
+FROM task_history
+WHERE state = 'FAILED' AND scheduled_time >= {_RUN_TS} - INTERVAL 24 HOUR
+ORDER BY scheduled_time DESC, name ASC
+"""
+
+CREDIT_QUOTA_ALERTS_SQL = """
+WITH d AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(start_time) // 86400000000 AS INTEGER) AS usage_date,
+         CAST(sum(credits_used) AS DECIMAL(38,9)) AS daily_credits
+  FROM metering GROUP BY 1
+),
+m AS (
+  SELECT usage_date, daily_credits,
+         CAST(sum(daily_credits) OVER (PARTITION BY date_trunc('month', usage_date) ORDER BY usage_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,9))
+           AS month_to_date
+  FROM d
+)
+SELECT usage_date, daily_credits, month_to_date,
+       CAST(month_to_date AS DOUBLE) * 100.0 / 500.0 AS pct_of_quota,
+       CASE WHEN month_to_date >= 500 THEN 100 WHEN month_to_date >= 450 THEN 90
+            WHEN month_to_date >= 375 THEN 75 WHEN month_to_date >= 250 THEN 50 END AS alert_level
+FROM m ORDER BY usage_date
+"""

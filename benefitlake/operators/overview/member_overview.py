@@ -71,3 +71,47 @@ def member_overview(
             "worst_verification_status",
         )
     )
+
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+def _member_overview_sql() -> str:
+    from benefitlake.operators.housing.payments import MEMBER_HOUSING_SUMMARY_SQL
+    from benefitlake.operators.income.verification import INCOME_VERIFICATION_SQL
+    from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL
+    from benefitlake.operators.pension.summaries import MEMBER_CONTRIBUTION_SUMMARY_SQL
+
+    def worst(column: str, order: tuple[str, ...]) -> str:
+        n = len(order)
+        rank = " ".join(f"WHEN '{v}' THEN {n - i}" for i, v in enumerate(order))
+        back = " ".join(f"WHEN {n - i} THEN '{v}'" for i, v in enumerate(order))
+        return f"CASE max(CASE {column} {rank} END) {back} END"
+
+    return f"""
+WITH m AS ({MEMBERS_INCREMENTAL_SQL}),
+s AS (
+  SELECT cpr_number, sum(lifetime_contribution_value) AS lv, sum(total_contributions) AS tc,
+         {worst('payment_risk_category', RISK_ORDER)} AS risk
+  FROM ({MEMBER_CONTRIBUTION_SUMMARY_SQL}) WHERE cpr_number IS NOT NULL GROUP BY cpr_number
+),
+h AS ({MEMBER_HOUSING_SUMMARY_SQL}),
+v AS (
+  SELECT cpr_number, {worst('verification_status', VERIFICATION_ORDER)} AS worst
+  FROM ({INCOME_VERIFICATION_SQL}) WHERE cpr_number IS NOT NULL GROUP BY cpr_number
+)
+SELECT m.cpr_number, m.full_name, m.city,
+       CAST(s.lv AS DECIMAL(38,2)) AS lifetime_contribution_value,
+       CAST(s.tc AS BIGINT) AS total_contributions,
+       s.risk AS payment_risk_category,
+       h.total_applications, h.approved_applications,
+       CAST(h.total_benefits_paid AS DECIMAL(28,2)) AS total_benefits_paid,
+       v.worst AS worst_verification_status
+FROM m
+LEFT JOIN s ON m.cpr_number = s.cpr_number
+LEFT JOIN h ON m.cpr_number = h.cpr_number
+LEFT JOIN v ON m.cpr_number = v.cpr_number
+WHERE m.cpr_number IS NOT NULL
+"""
+
+
+MEMBER_OVERVIEW_SQL = _member_overview_sql()

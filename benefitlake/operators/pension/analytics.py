@@ -168,3 +168,78 @@ def days_late_quantiles(contributions_due_date: DataFrame, accuracy: int = 10000
         F.col("q")[0].cast("int").alias("p50_days_late"),
         F.col("q")[1].cast("int").alias("p90_days_late"),
     )
+
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+def _analytics_sql() -> dict[str, str]:
+    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_INCREMENTAL_SQL, PERIOD_START_SQL
+    from benefitlake.operators.pension.members import latest_sql
+    from benefitlake.operators.pension.summaries import EMPLOYER_CONTRIBUTION_ANALYTICS_SQL
+
+    ps = PERIOD_START_SQL.format(p="contribution_period")
+    employers = latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", "DESC NULLS LAST")
+    out = {}
+    out["employer_member_summary"] = f"""
+WITH c AS (SELECT * FROM ({CONTRIBUTIONS_INCREMENTAL_SQL}) WHERE cvr_number IS NOT NULL),
+e AS ({employers}),
+pairs AS (
+  SELECT cvr_number, count(*) AS n FROM (
+    SELECT DISTINCT cvr_number, cpr_number, contribution_period FROM c
+    WHERE cpr_number IS NOT NULL AND contribution_period IS NOT NULL) GROUP BY cvr_number
+),
+g AS (
+  SELECT cvr_number, count(DISTINCT cpr_number) AS members, sum(employer_amount) AS er,
+         sum(total_amount) AS s, count(*) FILTER (WHERE is_late) AS late
+  FROM c GROUP BY cvr_number
+)
+SELECT g.cvr_number, e.company_name, e.industry_name, e.size_category,
+       CAST(g.members AS BIGINT) AS total_members_contributing,
+       CAST(g.er AS DECIMAL(28,2)) AS total_employer_contributions,
+       CAST(g.s AS DOUBLE) / NULLIF(pairs.n, 0) AS avg_monthly_contribution_per_member,
+       CAST(g.late AS BIGINT) AS total_late_payments,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM g LEFT JOIN pairs ON g.cvr_number = pairs.cvr_number LEFT JOIN e ON g.cvr_number = e.cvr_number
+"""
+    out["industry_benchmark"] = f"""
+SELECT employer_industry, employer_size, CAST(count(*) AS BIGINT) AS employers,
+       CAST(sum(total_contribution_value) AS DECIMAL(38,2)) AS total_contribution_value,
+       CAST(sum(total_contributions) AS BIGINT) AS total_contributions,
+       CAST(sum(late_payment_count) AS BIGINT) AS late_payment_count,
+       CAST(sum(late_payment_count) AS DOUBLE) / NULLIF(sum(total_contributions), 0) AS pooled_late_rate,
+       CAST(count(*) FILTER (WHERE is_high_risk_employer) AS BIGINT) AS high_risk_employers,
+       TIMESTAMPTZ '2025-01-31 00:00:00+00' AS processed_at
+FROM ({EMPLOYER_CONTRIBUTION_ANALYTICS_SQL}) GROUP BY employer_industry, employer_size
+"""
+    out["contribution_trends"] = f"""
+WITH c AS (SELECT *, {ps} AS ps FROM ({CONTRIBUTIONS_INCREMENTAL_SQL})),
+p AS (
+  SELECT ps, count(*) AS n, sum(total_amount) AS s, count(*) FILTER (WHERE is_late) AS late
+  FROM c WHERE ps IS NOT NULL GROUP BY ps
+),
+w AS (SELECT *, lag(s) OVER (ORDER BY ps) AS prev FROM p)
+SELECT ps AS period_start, CAST(n AS BIGINT) AS contributions, CAST(s AS DECIMAL(28,2)) AS total_value,
+       CAST(late AS DOUBLE) / n AS late_payment_rate,
+       CAST(prev AS DECIMAL(28,2)) AS previous_total_value,
+       CAST(s - prev AS DECIMAL(29,2)) AS total_value_change,
+       CAST(s - prev AS DOUBLE) / NULLIF(CAST(prev AS DOUBLE), 0) AS total_value_change_pct
+FROM w ORDER BY ps
+"""
+    out["employer_monthly_compliance"] = f"""
+WITH c AS (SELECT *, {ps} AS ps FROM ({CONTRIBUTIONS_INCREMENTAL_SQL}))
+SELECT cvr_number, ps AS period_start, CAST(count(*) AS BIGINT) AS contributions,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_value,
+       CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late_payment_count,
+       CAST(count(*) FILTER (WHERE is_late) AS DOUBLE) / count(*) AS late_payment_rate,
+       max(days_late) FILTER (WHERE is_late) AS max_days_late
+FROM c WHERE cvr_number IS NOT NULL AND ps IS NOT NULL
+GROUP BY cvr_number, ps ORDER BY cvr_number, ps
+"""
+    return out
+
+
+_ANALYTICS_SQL = _analytics_sql()
+EMPLOYER_MEMBER_SUMMARY_SQL = _ANALYTICS_SQL["employer_member_summary"]
+INDUSTRY_BENCHMARK_SQL = _ANALYTICS_SQL["industry_benchmark"]
+CONTRIBUTION_TRENDS_SQL = _ANALYTICS_SQL["contribution_trends"]
+EMPLOYER_MONTHLY_COMPLIANCE_SQL = _ANALYTICS_SQL["employer_monthly_compliance"]
