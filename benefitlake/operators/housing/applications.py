@@ -126,8 +126,9 @@ APPLICATIONS_ENRICHED_SQL = _applications_enriched_sql()
 
 def _applications_incremental_sql() -> str:
     from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL, latest_sql
+    from benefitlake.sources.schemas import APPLICATIONS
 
-    latest_apps = latest_sql("SELECT * FROM applications", "application_id", "last_updated")
+    latest_apps = latest_sql("SELECT * FROM applications", "application_id", "last_updated", APPLICATIONS.names)
     return applications_enriched_sql(latest_apps, MEMBERS_INCREMENTAL_SQL)
 
 

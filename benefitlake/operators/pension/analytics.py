@@ -178,7 +178,9 @@ def _analytics_sql() -> dict[str, str]:
     from benefitlake.operators.pension.summaries import EMPLOYER_CONTRIBUTION_ANALYTICS_SQL
 
     ps = PERIOD_START_SQL.format(p="contribution_period")
-    employers = latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", "DESC NULLS LAST")
+    from benefitlake.sources.schemas import EMPLOYERS
+
+    employers = latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", EMPLOYERS.names)
     out = {}
     out["employer_member_summary"] = f"""
 WITH c AS (SELECT * FROM ({CONTRIBUTIONS_INCREMENTAL_SQL}) WHERE cvr_number IS NOT NULL),

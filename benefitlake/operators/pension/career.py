@@ -25,7 +25,8 @@ def member_career_summary(
 
     Contributions are reduced to one row per member before meeting the member
     rows.  The current employer and last amount come from the latest row, ties
-    going to the greater contribution id.  The trend compares the mean total on
+    going to the greater contribution id and then to the greater employer name
+    (a contribution of an employer id listed twice).  The trend compares the mean total on
     or after ``as_of`` minus six months with the mean before, cross-multiplied in
     exact decimals.
     """
@@ -43,7 +44,7 @@ def member_career_summary(
         F.sum("hours_worked").alias("sum_hours"),
         F.max_by(
             F.struct(F.col("employer_name").alias("name"), total.alias("amount")),
-            F.struct("contribution_date", "contribution_id"),
+            F.struct("contribution_date", "contribution_id", "employer_name"),
         ).alias("latest"),
         F.sum(F.when(recent, total)).alias("recent_sum"),
         F.count(F.when(recent, total)).alias("recent_n"),
@@ -113,8 +114,10 @@ g AS (
          count(DISTINCT date_trunc('month', d)) AS months,
          sum(hours) AS hours,
          count(DISTINCT employer_cvr) AS firms,
-         first(employer_name ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST) AS current_employer,
-         first(total ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST) AS last_amount,
+         first(employer_name ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST,
+               employer_name DESC NULLS LAST) AS current_employer,
+         first(total ORDER BY d DESC NULLS LAST, contribution_id DESC NULLS LAST,
+               employer_name DESC NULLS LAST) AS last_amount,
          sum(total) FILTER (WHERE d >= {cutoff}) AS rs, count(total) FILTER (WHERE d >= {cutoff}) AS rn,
          sum(total) FILTER (WHERE d < {cutoff}) AS os, count(total) FILTER (WHERE d < {cutoff}) AS o_n
   FROM j GROUP BY cpr_number, full_name, age, gender

@@ -288,13 +288,14 @@ LEFT JOIN employers e ON d.cvr_number = e.cvr_number
 
 def _contributions_incremental_sql() -> str:
     from benefitlake.operators.pension.members import MEMBERS_INCREMENTAL_SQL, latest_sql
+    from benefitlake.sources.schemas import CONTRIBUTIONS, EMPLOYERS
 
     return f"""
 WITH m AS ({MEMBERS_INCREMENTAL_SQL}),
-e AS ({latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", "DESC NULLS LAST")}),
+e AS ({latest_sql("SELECT * FROM employers", "cvr_number", "num_employees", EMPLOYERS.names)}),
 c AS (
   SELECT *, {PERIOD_START_SQL.format(p='contribution_period')} AS ps
-  FROM ({latest_sql("SELECT * FROM contributions", "contribution_id", "created_at")})
+  FROM ({latest_sql("SELECT * FROM contributions", "contribution_id", "created_at", CONTRIBUTIONS.names)})
 )
 SELECT c.contribution_id, c.cpr_number, m.full_name AS member_name, m.age AS member_age,
        c.cvr_number, e.company_name AS employer_name, e.industry_name AS employer_industry,

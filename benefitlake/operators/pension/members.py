@@ -154,13 +154,15 @@ FROM p
 """
 
 
-def latest_sql(sql: str, key: str, version: str, order: str = "DESC") -> str:
-    """Reference SQL helper: the row per key greatest by ``version``."""
-    return f"SELECT * FROM ({sql}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {version} {order}) = 1"
+def latest_sql(sql: str, key: str, version: str, columns: list[str]) -> str:
+    """Reference SQL helper: the row per key greatest by ``version``, then by the other columns."""
+    others = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in (key, version))
+    order = f"{version} DESC NULLS LAST" + (f", {others}" if others else "")
+    return f"SELECT * FROM ({sql}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
 # After both incremental runs the target holds the newest version per id.
-MEMBERS_INCREMENTAL_SQL = latest_sql(MEMBERS_CLEAN_SQL, "cpr_number", "last_updated")
+MEMBERS_INCREMENTAL_SQL = latest_sql(MEMBERS_CLEAN_SQL, "cpr_number", "last_updated", MEMBERS_CLEAN_COLUMNS)
 
 # Run one wrote the target without is_valid_record; only rows run two rewrote carry it.
 UPSERT_NEW_COLUMNS_SQL = f"""

@@ -182,10 +182,11 @@ class Warehouse:
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keep one row per key (NULL is a key): the one greatest by ``order``.
 
-    An aggregate rather than a window, so a hot key is reduced map-side before
-    the shuffle instead of being sorted in one task.
+    Rows equal in ``order`` are told apart by their remaining columns, in
+    column order (NULL counting least), so the choice never depends on how the
+    rows were partitioned.  An aggregate rather than a window: a hot key is
+    reduced map-side before the shuffle instead of being sorted in one task.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    ranking = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(key).agg(F.max_by(packed, ranking).alias("_row")).select(key, "_row.*").select(df.columns)
+    others = [c for c in df.columns if c != key and c not in order]
+    packed = F.struct(*[F.col(c) for c in order + others])
+    return df.groupBy(key).agg(F.max(packed).alias("_row")).select(key, "_row.*").select(df.columns)
