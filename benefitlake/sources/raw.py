@@ -11,9 +11,25 @@ def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as one or two large files is read by that many tasks, which
+    leaves most cores idle for every step before the first shuffle.  Such a
+    scan is redistributed round-robin; a scan of a large table already has more
+    splits than cores and is left untouched, so this costs nothing at scale.
+    Filters and column pruning still reach the Parquet reader.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw(spark: SparkSession, raw_dir: str, table: str, spread_scan: bool = True) -> DataFrame:
     """Read one raw table from ``<raw_dir>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table))
+    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table))
+    return spread(df) if spread_scan else df
 
 
 class RawTables:

@@ -9,8 +9,6 @@ single-writer: two jobs must not upsert the same table at once.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +23,6 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[key].eqNullSafe(right[key])
 
 
-def _delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created itself (staging output)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
 class Warehouse:
     """A folder of Parquet tables addressed by name."""
 
@@ -100,13 +90,15 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
-    def _replace_buckets(self, merged: DataFrame, name: str, whole: bool) -> None:
-        """Write merged rows to staging, then swap them into the target buckets."""
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._write_buckets(merged, staging, dynamic=False)
-        staged = self.spark.read.parquet(staging)
-        self._write_buckets(staged, self.path(name), dynamic=not whole)
-        _delete_own_path(self.spark, staging)
+    def _replace_buckets(self, merged: DataFrame, name: str) -> None:
+        """Swap merged rows into the target, replacing only the buckets they cover.
+
+        Dynamic partition overwrite writes the new files to a hidden staging
+        folder and replaces each covered bucket folder when the job commits,
+        after every task has read the old files; a failed job leaves the table
+        as it was.
+        """
+        self._write_buckets(merged, self.path(name), dynamic=True)
 
     def max_value(self, name: str, column: str):
         """The high-water mark of a table, or None when it is missing or empty."""
@@ -118,7 +110,8 @@ class Warehouse:
         """Replace target rows whose key (NULL matching NULL) is in ``batch``; insert the rest.
 
         Nothing is deleted.  ``batch`` must hold one row per key.  Columns the
-        batch adds to the table are added to every row, old rows getting NULL.
+        batch adds to the table are added to every row, old rows getting NULL;
+        such a batch rewrites every bucket so all files share one schema.
         """
         self._merge(batch, name, key, version=None)
 
@@ -137,8 +130,7 @@ class Warehouse:
             return
         target = self.spark.read.parquet(self.path(name))
         new_columns = [c for c in batch.columns if c not in target.columns]
-        whole = bool(new_columns)
-        if not whole:
+        if not new_columns:
             touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
             target = target.filter(F.col(BUCKET).isin(touched))
         if version is None:
@@ -151,7 +143,7 @@ class Warehouse:
             )
             merged = latest_per_key(both, key, [version, "_from_target"]).drop("_from_target")
         columns = target.columns + [c for c in merged.columns if c not in target.columns]
-        self._replace_buckets(merged.select(columns), name, whole)
+        self._replace_buckets(merged.select(columns), name)
 
     # -------------------------------------------------------------- layouts
     def write_partitioned(
