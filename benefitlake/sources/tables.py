@@ -84,21 +84,20 @@ class Warehouse:
     def _bucketed(self, df: DataFrame, key: str) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(self.key_buckets)).cast("int"))
 
-    def _write_buckets(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
-    def _replace_buckets(self, merged: DataFrame, name: str) -> None:
-        """Swap merged rows into the target, replacing only the buckets they cover.
+    def _write_buckets(self, df: DataFrame, path: str, mode: str) -> None:
+        """Write bucketed rows: ``overwrite`` the table, ``append`` files, or replace
+        only the buckets present (``dynamic``).
 
-        Dynamic partition overwrite writes the new files to a hidden staging
-        folder and replaces each covered bucket folder when the job commits,
-        after every task has read the old files; a failed job leaves the table
-        as it was.
+        Dynamic overwrite writes new files to a hidden staging folder and swaps
+        each covered bucket folder when the job commits, after every task has
+        read the old files; a failed job leaves the table as it was.
         """
-        self._write_buckets(merged, self.path(name), dynamic=True)
+        writer = df.repartition(BUCKET).write.partitionBy(BUCKET)
+        if mode == "dynamic":
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode(mode)
+        writer.parquet(path)
 
     def max_value(self, name: str, column: str):
         """The high-water mark of a table, or None when it is missing or empty."""
@@ -124,26 +123,48 @@ class Warehouse:
         self._merge(batch, name, key, version=version)
 
     def _merge(self, batch: DataFrame, name: str, key: str, version: str | None) -> None:
+        """Merge a batch holding one row per key into a bucketed table.
+
+        Only the key and bucket columns of the target are scanned to find the
+        buckets that hold a batch key already.  Batch rows of every other
+        bucket are new and are appended; the matched buckets alone are
+        rewritten, by dynamic partition overwrite.  A batch that adds columns
+        rewrites every bucket, so all files share one schema.
+        """
         batch = self._bucketed(batch, key)
+        path = self.path(name)
         if not self.exists(name):
-            self._write_buckets(batch, self.path(name), dynamic=False)
+            self._write_buckets(batch, path, mode="overwrite")
             return
-        target = self.spark.read.parquet(self.path(name))
-        new_columns = [c for c in batch.columns if c not in target.columns]
-        if not new_columns:
-            touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-            target = target.filter(F.col(BUCKET).isin(touched))
+        target = self.spark.read.parquet(path)
+        if any(c not in target.columns for c in batch.columns):
+            self._write_buckets(self._combine(target, batch, key, version), path, mode="dynamic")
+            return
+        batch = batch.persist()
+        try:
+            keys = target.select(key, BUCKET)
+            matched = keys.join(batch.select(key), null_safe_key_match(keys, batch, key), "left_semi")
+            buckets = [r[0] for r in matched.select(BUCKET).distinct().collect()]
+            if buckets:
+                in_matched = F.col(BUCKET).isin(buckets)
+                merged = self._combine(target.filter(in_matched), batch.filter(in_matched), key, version)
+                self._write_buckets(merged.select(target.columns), path, mode="dynamic")
+            self._write_buckets(batch.filter(~F.col(BUCKET).isin(buckets)).select(target.columns), path, mode="append")
+        finally:
+            batch.unpersist()
+
+    @staticmethod
+    def _combine(target: DataFrame, batch: DataFrame, key: str, version: str | None) -> DataFrame:
         if version is None:
             kept = target.join(batch.select(key), null_safe_key_match(target, batch, key), "left_anti")
             merged = kept.unionByName(batch, allowMissingColumns=True)
         else:
-            both = (
-                target.withColumn("_from_target", F.lit(1))
-                .unionByName(batch.withColumn("_from_target", F.lit(0)), allowMissingColumns=True)
+            both = target.withColumn("_from_target", F.lit(1)).unionByName(
+                batch.withColumn("_from_target", F.lit(0)), allowMissingColumns=True
             )
             merged = latest_per_key(both, key, [version, "_from_target"]).drop("_from_target")
         columns = target.columns + [c for c in merged.columns if c not in target.columns]
-        self._replace_buckets(merged.select(columns), name)
+        return merged.select(columns)
 
     # -------------------------------------------------------------- layouts
     def write_partitioned(
