@@ -96,7 +96,9 @@ def _features(rows: DataFrame, employer_history: DataFrame, member_history: Data
     )
 
 
-def fit_and_score(labelled: DataFrame, hours_worked: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
+def fit_and_score(
+    labelled: DataFrame, hours_worked: DataFrame, seed: int = 42, max_iter: int = 20
+) -> tuple[PipelineModel, DataFrame]:
     """Train on periods before 2024 and score 2024's contributions.
 
     ``labelled`` are the recomputed-lateness rows; ``hours_worked`` maps each
@@ -111,7 +113,7 @@ def fit_and_score(labelled: DataFrame, hours_worked: DataFrame, seed: int = 42)
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001),
         ]
     )
     model = pipeline.fit(_features(train, employer_history, member_history, overall))

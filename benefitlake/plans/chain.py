@@ -126,8 +126,7 @@ class TaskChain:
         run_id = uuid.uuid4().hex
         for step in ("members", "contributions", "summary"):
             try:
-                loaded = self.warehouse.reload(self._step_frame(step), TABLES[step], self.schemas[step])
-                rows = loaded.count()
+                _, rows = self.warehouse.reload(self._step_frame(step), TABLES[step], self.schemas[step])
             except Exception as error:
                 raise ChainStepFailed(f"{TASK_NAMES[step]} failed; later steps skipped") from error
             self._log(step, rows, run_id)

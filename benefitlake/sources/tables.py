@@ -62,11 +62,13 @@ class Warehouse:
         if not self.exists(name):
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
 
-    def reload(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
-        """Truncate and reload a fixed-schema table with the named columns of ``df``."""
-        self.create_if_missing(name, schema)
+    def reload(self, df: DataFrame, name: str, schema: StructType) -> tuple[DataFrame, int]:
+        """Truncate and reload a fixed-schema table with the named columns of ``df``.
+
+        Returns the reloaded table and its row count.
+        """
         shaped = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return self.replace(shaped, name)
+        return self.overwrite_counted(shaped, name)
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -74,8 +76,8 @@ class Warehouse:
     def overwrite_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Save a frame and return it read back with its row count.
 
-        The count is taken from the written table, one cheap scan, rather than by
-        evaluating the (possibly join-heavy) plan a second time.
+        The count is taken from the written files, whose footers hold row
+        counts, rather than by evaluating the (possibly join-heavy) plan again.
         """
         written = self.replace(df, name)
         return written, written.count()
