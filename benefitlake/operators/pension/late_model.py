@@ -97,10 +97,13 @@ def _features(rows: DataFrame, employer_history: DataFrame, member_history: Data
 
 
 def fit_and_score(
-    labelled: DataFrame, hours_worked: DataFrame, seed: int = 42, max_iter: int = 20
+    labelled: DataFrame, hours_worked: DataFrame, max_iter: int = 20
 ) -> tuple[PipelineModel, DataFrame]:
     """Train on periods before 2024 and score 2024's contributions.
 
+    The fit (L-BFGS on scaled features) is deterministic, so reruns on the same
+    input return the same scores.
+
     ``labelled`` are the recomputed-lateness rows; ``hours_worked`` maps each
     contribution id to its weekly hours (one row per id).
     """

@@ -190,12 +190,12 @@ def contributions_preview(spark: SparkSession, raw_dir: str, n: int = 10) -> Dat
 
 
 # ------------------------------------------------------------------ model
-def late_payment_model(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+def late_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Train on pre-2024 payment history, save the model, write and return 2024 late probabilities."""
     from benefitlake.operators.pension.late_model import fit_and_score
 
     build = WarehouseBuild(spark, raw_dir, label="late_payment_model")
     hours = build.raw.contributions.select("contribution_id", "hours_worked").dropDuplicates(["contribution_id"])
-    model, scores = fit_and_score(build.contributions_due_date, hours, seed)
+    model, scores = fit_and_score(build.contributions_due_date, hours)
     model.write().overwrite().save(build.warehouse.path("models/late_payment"))
     return build.warehouse.replace(scores, "pension_gold/late_payment_scores")
