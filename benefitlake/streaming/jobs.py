@@ -3,7 +3,9 @@
 The raw folder is watched for the table's file (``<table>.parquet``, or any
 ``<table>*.parquet`` when ``pattern`` says so).  Sinks, result tables and
 checkpoints live in the job's warehouse folder; calling a job again with the
-same warehouse resumes from its checkpoint.
+same warehouse resumes from its checkpoint.  ``max_files_per_trigger`` caps
+the files of one micro-batch; by default a run takes everything that has
+landed, in as few batches as the source allows.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def contributions_stream(
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
     pattern: str = "contributions.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
 ) -> DataFrame:
@@ -71,7 +73,7 @@ def members_change_stream(
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
     pattern: str = "members.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
 ) -> DataFrame:
@@ -95,7 +97,7 @@ def applications_change_stream(
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
     pattern: str = "applications.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
 ) -> DataFrame:
@@ -123,7 +125,7 @@ def employer_compliance_stream(
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
     pattern: str = "contributions.parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running late-payment compliance per employer from the contribution stream."""
     wh = _warehouse(spark, warehouse, "employer_compliance_stream")

@@ -43,10 +43,10 @@ def test_contributions_stream_restart(spark, sf0001):
     # Make members and employers visible next to the landing files.
     for table in ("members", "employers"):
         os.symlink(os.path.join(sf0001, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
-    first = jobs.contributions_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet").count()
+    first = jobs.contributions_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet", max_files_per_trigger=1).count()
     _land(staged[1], "contributions", 1)
     _land(staged[2], "contributions", 2)
-    result = jobs.contributions_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet")
+    result = jobs.contributions_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet", max_files_per_trigger=1)
     assert 0 < first < result.count()
     compare_with_sql(result, sf0001, contrib_sql.CONTRIBUTIONS_ENRICHED_SQL)
 
@@ -57,13 +57,13 @@ def test_members_change_stream_out_of_order_and_restart(spark, sf0001):
     # Later slices land first: arrival order must not matter.
     _land(staged[3], "members", 0)
     _land(staged[1], "members", 1)
-    jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet")
+    jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet", max_files_per_trigger=1)
     _land(staged[0], "members", 2)
     _land(staged[2], "members", 3)
-    result = jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet")
+    result = jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet", max_files_per_trigger=1)
     compare_with_sql(result, sf0001, member_sql.MEMBERS_INCREMENTAL_SQL)
     before = sorted(spark_rows(result), key=str)
-    again = jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet")
+    again = jobs.members_change_stream(spark, folder, warehouse=wh, pattern="members-*.parquet", max_files_per_trigger=1)
     assert sorted(spark_rows(again), key=str) == before
 
 
@@ -90,8 +90,8 @@ def test_employer_compliance_stream_restart(spark, sf0001):
     folder, staged = _landing_copy(sf0001, "contributions", 3)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     _land(staged[0], "contributions", 0)
-    jobs.employer_compliance_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet")
+    jobs.employer_compliance_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet", max_files_per_trigger=1)
     _land(staged[1], "contributions", 1)
     _land(staged[2], "contributions", 2)
-    result = jobs.employer_compliance_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet")
+    result = jobs.employer_compliance_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet", max_files_per_trigger=1)
     compare_with_sql(result, sf0001, streams.EMPLOYER_COMPLIANCE_STREAM_SQL)
