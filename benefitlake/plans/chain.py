@@ -120,11 +120,16 @@ class TaskChain:
         )
         self.warehouse.append(entry, TABLES["log"])
 
-    def run(self) -> str:
-        """Run the three steps in order; returns the run id of the appended log rows."""
+    STEPS = ("members", "contributions", "summary")
+
+    def run(self, through: str = "summary") -> str:
+        """Run the steps in order up to and including ``through``.
+
+        Returns the run id of the appended log rows.
+        """
         self.create_tables()
         run_id = uuid.uuid4().hex
-        for step in ("members", "contributions", "summary"):
+        for step in self.STEPS[: self.STEPS.index(through) + 1]:
             try:
                 _, rows = self.warehouse.reload(self._step_frame(step), TABLES[step], self.schemas[step])
             except Exception as error:

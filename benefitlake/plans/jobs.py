@@ -132,7 +132,7 @@ def members_profiled(spark: SparkSession, raw_dir: str) -> DataFrame:
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="members_profiled")
-    chain.run()
+    chain.run(through="members")
     return chain.members_profiled()
 
 
@@ -140,7 +140,7 @@ def contributions_employment(spark: SparkSession, raw_dir: str) -> DataFrame:
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="contributions_employment")
-    chain.run()
+    chain.run(through="contributions")
     return chain.contributions_employment()
 
 
