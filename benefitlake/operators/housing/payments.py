@@ -187,3 +187,51 @@ LEFT JOIN m ON apps.cpr_number = m.cpr_number
 
 
 MEMBER_HOUSING_SUMMARY_SQL = _member_housing_summary_sql()
+
+
+
+def benefit_overpayment_check(applications: DataFrame, payments: DataFrame) -> DataFrame:
+    """Application months in which more was paid than the calculated benefit.
+
+    ``applications`` holds one row per application id.  Payments are summed
+    per (application, month) before the join, so the join meets one row per
+    application month.
+    """
+    monthly = (
+        payments.filter(F.col("application_id").isNotNull())
+        .groupBy("application_id", F.trunc("payment_date", "month").alias("payment_month"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("actual_amount").alias("amount_paid"))
+    )
+    benefits = applications.select("application_id", "cpr_number", "calculated_benefit")
+    joined = monthly.join(benefits, "application_id", "inner")
+    return joined.filter(F.col("amount_paid") > F.col("calculated_benefit")).select(
+        "application_id",
+        "cpr_number",
+        "payment_month",
+        "payments",
+        F.col("amount_paid").cast("decimal(28,2)").alias("amount_paid"),
+        "calculated_benefit",
+        (F.col("amount_paid") - F.col("calculated_benefit")).cast("decimal(29,2)").alias("excess"),
+    )
+
+
+def _benefit_overpayment_check_sql() -> str:
+    from benefitlake.operators.housing.applications import APPLICATIONS_INCREMENTAL_SQL
+
+    return f"""
+WITH a AS ({APPLICATIONS_INCREMENTAL_SQL}),
+m AS (
+  SELECT application_id, CAST(date_trunc('month', payment_date) AS DATE) AS payment_month,
+         count(*) AS n, sum(actual_amount) AS paid
+  FROM payments WHERE application_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.application_id, a.cpr_number, m.payment_month, CAST(m.n AS BIGINT) AS payments,
+       CAST(m.paid AS DECIMAL(28,2)) AS amount_paid, a.calculated_benefit,
+       CAST(m.paid - a.calculated_benefit AS DECIMAL(29,2)) AS excess
+FROM m JOIN a ON m.application_id = a.application_id
+WHERE m.paid > a.calculated_benefit
+"""
+
+
+# Reference SQL (DuckDB dialect) with default parameters.
+BENEFIT_OVERPAYMENT_CHECK_SQL = _benefit_overpayment_check_sql()

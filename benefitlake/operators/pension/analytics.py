@@ -245,3 +245,62 @@ EMPLOYER_MEMBER_SUMMARY_SQL = _ANALYTICS_SQL["employer_member_summary"]
 INDUSTRY_BENCHMARK_SQL = _ANALYTICS_SQL["industry_benchmark"]
 CONTRIBUTION_TRENDS_SQL = _ANALYTICS_SQL["contribution_trends"]
 EMPLOYER_MONTHLY_COMPLIANCE_SQL = _ANALYTICS_SQL["employer_monthly_compliance"]
+
+
+
+def member_contribution_gaps(contributions: DataFrame) -> DataFrame:
+    """Months each member was covered, and the months missing between first and last.
+
+    Contributions are reduced to distinct (member, month) pairs first, so the
+    window that finds gaps runs over at most one row per calendar month of a
+    member, however many contributions the member has.
+    """
+    start = period_start(F.col("contribution_period"))
+    months = (
+        contributions.select("cpr_number", start.alias("period_start"))
+        .filter(F.col("cpr_number").isNotNull() & F.col("period_start").isNotNull())
+        .distinct()
+        .withColumn("month_index", F.year("period_start") * 12 + F.month("period_start"))
+    )
+    previous = F.lag("month_index").over(Window.partitionBy("cpr_number").orderBy("month_index"))
+    gaps = months.withColumn("gap", F.col("month_index") - previous - 1)
+    per_member = gaps.groupBy("cpr_number").agg(
+        F.min("period_start").alias("first_period"),
+        F.max("period_start").alias("last_period"),
+        F.count(F.lit(1)).alias("months_with_contributions"),
+        (F.max("month_index") - F.min("month_index") + 1).cast("bigint").alias("expected_months"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap_months"),
+    )
+    return per_member.select(
+        "cpr_number",
+        "first_period",
+        "last_period",
+        "months_with_contributions",
+        "expected_months",
+        (F.col("expected_months") - F.col("months_with_contributions")).alias("missing_months"),
+        "longest_gap_months",
+    )
+
+
+def _member_contribution_gaps_sql() -> str:
+    from benefitlake.operators.pension.contributions import PERIOD_START_SQL
+
+    ps = PERIOD_START_SQL.format(p="contribution_period")
+    return f"""
+WITH m AS (
+  SELECT DISTINCT cpr_number, ps, year(ps) * 12 + month(ps) AS idx
+  FROM (SELECT cpr_number, {ps} AS ps FROM contributions)
+  WHERE cpr_number IS NOT NULL AND ps IS NOT NULL
+),
+g AS (SELECT *, idx - lag(idx) OVER (PARTITION BY cpr_number ORDER BY idx) - 1 AS gap FROM m)
+SELECT cpr_number, min(ps) AS first_period, max(ps) AS last_period,
+       CAST(count(*) AS BIGINT) AS months_with_contributions,
+       CAST(max(idx) - min(idx) + 1 AS BIGINT) AS expected_months,
+       CAST(max(idx) - min(idx) + 1 - count(*) AS BIGINT) AS missing_months,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_months
+FROM g GROUP BY cpr_number
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw contributions.
+MEMBER_CONTRIBUTION_GAPS_SQL = _member_contribution_gaps_sql()

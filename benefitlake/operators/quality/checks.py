@@ -162,6 +162,25 @@ def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
 
 
+
+def duplicate_count(df: DataFrame, key: str):
+    """Rows minus distinct keys, NULL counting as one key, as an aggregate column."""
+    distinct = F.count_distinct(key) + F.max(F.when(F.col(key).isNull(), 1).otherwise(0))
+    return F.count(F.lit(1)) - F.coalesce(distinct, F.lit(0))
+
+
+def null_any_count(*columns: str):
+    """Rows where any of the columns is NULL, as an aggregate column."""
+    condition = F.lit(False)
+    for c in columns:
+        condition = condition | F.col(c).isNull()
+    return F.count_if(condition)
+
+
+def out_of_range_count(column: str, lo, hi):
+    """Rows whose value lies outside [lo, hi]; the bounds and NULL pass."""
+    return F.count_if(F.coalesce((F.col(column) < lo) | (F.col(column) > hi), F.lit(False)))
+
 # Reference SQL (DuckDB dialect) with default parameters.
 def _built_tables_sql() -> dict[str, str]:
     from benefitlake.operators.housing.applications import APPLICATIONS_ENRICHED_SQL

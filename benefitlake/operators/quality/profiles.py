@@ -20,6 +20,7 @@ from benefitlake.functions.identity import (
     cvr_checksum_ok,
     cvr_format_ok,
 )
+from benefitlake.operators.quality.checks import duplicate_count, null_any_count, out_of_range_count
 
 # Cleaned tables and their keys, as profiled for reviewers.
 PROFILED_KEYS = (
@@ -61,12 +62,11 @@ def members_script_checks(members_clean: DataFrame, rows_written: int | None = N
     Duplicate ids are rows minus distinct ids, NULL counting as one id; missing
     names fail the build; ages outside 18-100 warn.
     """
-    distinct_ids = F.count_distinct("cpr_number") + F.max(F.when(F.col("cpr_number").isNull(), 1).otherwise(0))
     checks = members_clean.agg(
         F.count(F.lit(1)).alias("rows_written"),
-        (F.count(F.lit(1)) - F.coalesce(distinct_ids, F.lit(0))).alias("duplicate_ids"),
-        F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("missing_names"),
-        count_true((F.col("age") < 18) | (F.col("age") > 100)).alias("age_out_of_range"),
+        duplicate_count(members_clean, "cpr_number").alias("duplicate_ids"),
+        null_any_count("first_name", "last_name").alias("missing_names"),
+        out_of_range_count("age", 18, 100).alias("age_out_of_range"),
     )
     status = (
         F.when(F.col("missing_names") > 0, "FAIL")
@@ -86,9 +86,7 @@ def contributions_script_checks(contributions_due_date: DataFrame) -> DataFrame:
     """Row count, employer amounts outside 0-10,000 (a warning) and late rows of a build."""
     checks = contributions_due_date.agg(
         F.count(F.lit(1)).alias("rows_written"),
-        count_true((F.col("employer_amount") < 0) | (F.col("employer_amount") > 10000)).alias(
-            "employer_amount_out_of_range"
-        ),
+        out_of_range_count("employer_amount", 0, 10000).alias("employer_amount_out_of_range"),
         count_true(F.col("is_late")).alias("late_rows"),
     )
     return checks.select(

@@ -161,6 +161,19 @@ def days_late_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.days_late_quantiles(build.contributions_due_date)
 
 
+def member_contribution_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Covered and missing contribution months per member, from every stored contribution."""
+    return analytics.member_contribution_gaps(_raw(spark, raw_dir).contributions)
+
+
+def benefit_overpayment_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Application months paid above the calculated benefit, on the current application versions."""
+    from benefitlake.operators.housing.payments import benefit_overpayment_check as check
+
+    loads = IncrementalLoads(spark, raw_dir, label="benefit_overpayment_check")
+    return check(loads.applications(), loads.raw.payments)
+
+
 def member_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     from benefitlake.operators.housing.payments import member_housing_summary
 

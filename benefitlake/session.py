@@ -14,11 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are planned for.  Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions (a hot employer or the NULL
+# member id) and turns joins with a small measured side into broadcasts; the
+# advisory size keeps post-shuffle partitions near 256 MB.  Size
+# spark.sql.shuffle.partitions to the data (roughly shuffle bytes / 256 MB)
+# when building a session for a cluster.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 

@@ -9,6 +9,7 @@ import pytest
 from conftest import compare_with_sql, duck_rows, duckdb_connection, spark_rows
 
 from benefitlake.operators.governance import publish as publish_sql
+from benefitlake.operators.housing import payments as payments_sql
 from benefitlake.operators.monitoring import lineage as lineage_sql
 from benefitlake.operators.monitoring import logs as logs_sql
 from benefitlake.operators.overview import member_overview as overview_sql
@@ -53,6 +54,8 @@ CASES = [
     ("contribution_trends", analytics_sql.CONTRIBUTION_TRENDS_SQL),
     ("employer_monthly_compliance", analytics_sql.EMPLOYER_MONTHLY_COMPLIANCE_SQL),
     ("member_overview", overview_sql.MEMBER_OVERVIEW_SQL),
+    ("member_contribution_gaps", analytics_sql.MEMBER_CONTRIBUTION_GAPS_SQL),
+    ("benefit_overpayment_check", payments_sql.BENEFIT_OVERPAYMENT_CHECK_SQL),
     ("contributions_layout_write", contrib_sql.CONTRIBUTIONS_ENRICHED_SQL),
 ]
 
