@@ -66,7 +66,7 @@ def region(postal_code: Column) -> Column:
     return expr.otherwise("Unknown")
 
 
-def data_quality_score(*_: Column) -> Column:
+def data_quality_score() -> Column:
     """Sum of the weights of non-NULL fields, summed exactly, then as a double."""
     total = F.lit(0).cast("decimal(3,2)")
     for column, weight in QUALITY_WEIGHTS:

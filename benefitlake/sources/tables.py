@@ -90,23 +90,23 @@ class Warehouse:
         """Write bucketed rows: ``overwrite`` the table, ``append`` files, or replace
         only the buckets present (``dynamic``).
 
+        Each bucket is written by several tasks (shuffle partitions divided by
+        buckets), so a large bucket is never funnelled through one task.
+
         Dynamic overwrite writes new files to a hidden staging folder and swaps
         each covered bucket folder when the job commits, after every task has
         read the old files; a failed job leaves the table as it was.
         """
-        writer = df.repartition(BUCKET).write.partitionBy(BUCKET)
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.key_buckets)
+        files_per_bucket = max(1, tasks // self.key_buckets)
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != BUCKET]), F.lit(files_per_bucket))
+        writer = df.repartition(tasks, F.col(BUCKET), spread).write.partitionBy(BUCKET)
         if mode == "dynamic":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode(mode)
         writer.parquet(path)
 
-    def max_value(self, name: str, column: str):
-        """The high-water mark of a table, or None when it is missing or empty."""
-        if not self.exists(name):
-            return None
-        return self.read(name).agg(F.max(column)).first()[0]
-
     def upsert(self, batch: DataFrame, name: str, key: str) -> None:
         """Replace target rows whose key (NULL matching NULL) is in ``batch``; insert the rest.
 
@@ -181,9 +181,11 @@ class Warehouse:
         """Partition a table by an expression and cluster rows inside each folder.
 
         Rows are range-partitioned on the clustering columns, so one hot value is
-        split over several tasks and files instead of landing in one task.
+        split over several tasks and files instead of landing in one task; there
+        are at least as many ranges as input splits, so a range stays near the
+        size of a split however large the table.
         """
-        n = files_per_range or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = files_per_range or max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
         (
             df.withColumn(partition_name, partition_by)
             .repartitionByRange(n, *cluster_by)
