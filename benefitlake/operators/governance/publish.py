@@ -147,15 +147,23 @@ def default_requests(members: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def subject_access_export(tables: Mapping[str, DataFrame], requests: DataFrame, requests_bounded: bool = True) -> DataFrame:
+BROADCAST_REQUESTS_UP_TO = 100_000
+
+
+def subject_access_export(
+    tables: Mapping[str, DataFrame], requests: DataFrame, requests_bound: int | None = None
+) -> DataFrame:
     """Every row held on the requested persons, as (cpr_number, table_name, JSON record).
 
     Person tables are semi-joined on the id; payments through the applications
-    of each requested person, once per person.  A request list of bounded size
-    is broadcast, so no table is shuffled to find a few people.
+    of each requested person, once per person.  When the caller knows the
+    request list holds at most ``requests_bound`` ids (and that is at most
+    ``BROADCAST_REQUESTS_UP_TO``), the list is broadcast and no table is
+    shuffled to find a few people; otherwise Spark plans the semi-joins by
+    measured size.
     """
     wanted = requests.select("cpr_number").distinct()
-    if requests_bounded:
+    if requests_bound is not None and requests_bound <= BROADCAST_REQUESTS_UP_TO:
         wanted = F.broadcast(wanted)
     frames = []
     for name in SUBJECT_TABLES:

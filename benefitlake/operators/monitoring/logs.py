@@ -26,8 +26,9 @@ def task_run_history(
     """Recent runs of one database's tasks with durations and errors, newest first.
 
     The ``limit`` latest runs of the look-back are taken before the database
-    filter, as the history view of a scheduler does; the top-k keeps only
-    ``limit`` rows per task on the way, so it never sorts the whole history.
+    filter, as the history view of a scheduler does.  The top-k keeps only
+    ``limit`` rows per partition on the way, so the whole history is never
+    sorted.
     """
     since = shift_instant(lit_instant(run_ts), "day", -days)
     order = [F.col("scheduled_time").desc(), F.col("name").asc(), F.col("query_start_time").desc()]
