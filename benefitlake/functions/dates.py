@@ -69,3 +69,9 @@ def shift_instant(ts: Column, unit: str, amount: int) -> Column:
     """``ts`` moved by ``amount`` days, hours or minutes."""
     micros = {"day": MICROS_PER_DAY, "hour": 3_600_000_000, "minute": 60_000_000}[unit] * amount
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))
+
+
+def before(ts: Column, span: dt.timedelta) -> Column:
+    """``ts`` moved back by ``span`` (days, hours, minutes or any mix)."""
+    micros = span.days * MICROS_PER_DAY + span.seconds * 1_000_000 + span.microseconds
+    return F.timestamp_micros(F.unix_micros(ts) - F.lit(micros))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefitlake.defaults import RUN_TS
-from benefitlake.functions.dates import lit_instant, shift_instant, unit_boundaries, utc_day, utc_midnight
+from benefitlake.functions.dates import before, lit_instant, shift_instant, unit_boundaries, utc_day, utc_midnight
 
 
 def contains_ignore_case(text: Column, needle: str) -> Column:
@@ -22,15 +22,19 @@ def task_run_history(
     run_ts: dt.datetime = RUN_TS,
     days: int = 7,
     limit: int = 100,
+    look_back: dt.timedelta | None = None,
 ) -> DataFrame:
     """Recent runs of one database's tasks with durations and errors, newest first.
 
+    The look-back is ``days`` days, or ``look_back`` when given (an hour or ten
+    minutes when following a run that was just triggered).
+
     The ``limit`` latest runs of the look-back are taken before the database
     filter, as the history view of a scheduler does.  The top-k keeps only
     ``limit`` rows per partition on the way, so the whole history is never
     sorted.
     """
-    since = shift_instant(lit_instant(run_ts), "day", -days)
+    since = before(lit_instant(run_ts), look_back if look_back is not None else dt.timedelta(days=days))
     order = [F.col("scheduled_time").desc(), F.col("name").asc(), F.col("query_start_time").desc()]
     latest = task_history.filter(F.col("scheduled_time") >= since).orderBy(*order).limit(limit)
     return (

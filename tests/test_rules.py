@@ -252,3 +252,31 @@ def test_incremental_mark_is_strict_and_empty_target_loads_all(spark, tmp_path):
     incremental_upsert(wh, "m", second, "last_updated", "cpr_number", derive)
     cities = {r["cpr_number"]: r["city"] for r in wh.read("m").collect()}
     assert cities == {"010180-1234": "By", "020280-2222": "Moved"}
+
+
+def test_task_history_boundaries_and_short_look_back(spark):
+    from benefitlake.operators.monitoring.logs import run_intervals, task_run_history
+
+    run_ts = dt.datetime(2025, 1, 31, tzinfo=UTC)
+
+    def at(minutes, micros=0):
+        return run_ts - dt.timedelta(minutes=minutes) + dt.timedelta(microseconds=micros)
+
+    history = frame(spark, schemas.TASK_HISTORY, [
+        dict(name="t1", state="SUCCEEDED", database_name="PENSION_DB", query_text="q", scheduled_time=at(5),
+             query_start_time=at(5, 900_000), completed_time=at(5, 1_100_000)),
+        dict(name="t2", state="FAILED", database_name="PENSION_DB", query_text="q", scheduled_time=at(30),
+             query_start_time=at(30), completed_time=None, error_code="1", error_message="boom"),
+        dict(name="t3", state="SUCCEEDED", database_name="HOUSING_DB", query_text="q", scheduled_time=at(2)),
+    ])
+    recent = task_run_history(history, run_ts=run_ts, look_back=dt.timedelta(minutes=10)).collect()
+    assert [(r["task_name"], r["duration_seconds"]) for r in recent] == [("t1", 1)]
+    week = task_run_history(history, run_ts=run_ts).collect()
+    assert [r["task_name"] for r in week] == ["t1", "t2"] and week[1]["duration_seconds"] is None
+    log = frame(spark, schemas.TASK_LOG, [
+        dict(log_id=1, task_name="a", rows_processed=5, execution_time=at(120)),
+        dict(log_id=2, task_name="a", rows_processed=6, execution_time=at(59, 500_000)),
+        dict(log_id=3, task_name="a", rows_processed=7, execution_time=at(59, 500_000)),
+    ])
+    gaps = {r["rows_processed"]: r["since_last_run"] for r in run_intervals(log, unit="minute").collect()}
+    assert gaps == {5: None, 6: 61, 7: 0}
