@@ -28,22 +28,27 @@ def contributions_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def member_contribution_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lifetime value, lateness and risk band per member (full build)."""
     return WarehouseBuild(spark, raw_dir, label="member_contribution_summary").member_contribution_summary
 
 
 def employer_contribution_analytics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Volume, coverage and compliance per employer from the full build."""
     return WarehouseBuild(spark, raw_dir, label="employer_contribution_analytics").employer_contribution_analytics
 
 
 def applications_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace members_clean, then applications_enriched with applicant details and eligibility flags."""
     return WarehouseBuild(spark, raw_dir, label="applications_enriched").applications_enriched
 
 
 def housing_benefits_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment history and utilization per approved application."""
     return WarehouseBuild(spark, raw_dir, label="housing_benefits_summary").housing_benefits_summary
 
 
 def income_verification(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Declared against tax-reported income per application, with review flags."""
     return WarehouseBuild(spark, raw_dir, label="income_verification").income_verification
 
 
@@ -53,15 +58,18 @@ def contributions_due_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def member_risk_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Script member summary: totals, late percent and risk band for every member."""
     return WarehouseBuild(spark, raw_dir, label="member_risk_summary").member_risk_summary
 
 
 def risk_category_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members, mean total and mean late percent per risk band of the script summary."""
     build = WarehouseBuild(spark, raw_dir, label="risk_category_stats")
     return summary_ops.risk_category_stats(build.member_risk_summary)
 
 
 def payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, sum, mean, first and last date and errors of payments per application."""
     from benefitlake.operators.housing.payments import payment_totals as totals
 
     build = WarehouseBuild(spark, raw_dir, label="payment_totals")
@@ -69,6 +77,7 @@ def payment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def application_analytics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applications, approvals, rejections, approval rate and processing days per application month."""
     from benefitlake.plans.incremental import IncrementalLoads
 
     loads = IncrementalLoads(spark, raw_dir, label="application_analytics")
@@ -76,6 +85,7 @@ def application_analytics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def portfolio_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the chain; members processed and their total contributions."""
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="portfolio_totals")
@@ -92,12 +102,14 @@ def members_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def contributions_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Two high-water-mark runs of contributions_enriched; the target after run two."""
     from benefitlake.plans.incremental import IncrementalLoads
 
     return IncrementalLoads(spark, raw_dir, label="contributions_incremental").contributions()
 
 
 def applications_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Two high-water-mark runs of applications_enriched; the target after run two."""
     from benefitlake.plans.incremental import IncrementalLoads
 
     return IncrementalLoads(spark, raw_dir, label="applications_incremental").applications()
@@ -112,6 +124,7 @@ def upsert_new_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ housing and income
 def member_housing_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applications, approvals and benefits paid per applicant."""
     from benefitlake.operators.housing.payments import member_housing_summary as summary
     from benefitlake.plans.incremental import IncrementalLoads
 
@@ -120,6 +133,7 @@ def member_housing_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def income_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applications and tax rows matched both ways by person and year."""
     from benefitlake.operators.income.verification import income_match as match
     from benefitlake.plans.incremental import IncrementalLoads
 
@@ -129,6 +143,7 @@ def income_match(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- scheduled chain
 def members_profiled(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the chain's member step; the profiled member table."""
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="members_profiled")
@@ -137,6 +152,7 @@ def members_profiled(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def contributions_employment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the chain's member and contribution steps; the dated contribution table."""
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="contributions_employment")
@@ -145,6 +161,7 @@ def contributions_employment(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def member_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the whole chain; career totals, current employer and trend per member."""
     from benefitlake.plans.chain import TaskChain
 
     chain = TaskChain(spark, raw_dir, label="member_career_summary")

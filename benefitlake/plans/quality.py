@@ -38,34 +38,42 @@ def _tables(spark: SparkSession, raw_dir: str, label: str) -> CheckedTables:
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL rows of each declared not-null column of the raw tables."""
     return checks.check_not_null(_tables(spark, raw_dir, "check_not_null"))
 
 
 def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated raw key values with their row counts."""
     return checks.check_unique(_tables(spark, raw_dir, "check_unique"))
 
 
 def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Values outside their allowed sets in the cleaned tables, with row counts."""
     return checks.check_accepted_values(_tables(spark, raw_dir, "check_accepted_values"))
 
 
 def check_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Child keys without a parent row in the cleaned tables, with row counts."""
     return checks.check_relationships(_tables(spark, raw_dir, "check_relationships"))
 
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every declared check with its failures and PASS or FAIL."""
     return checks.quality_report(spark, _tables(spark, raw_dir, "quality_report"))
 
 
 def key_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and distinct keys of each cleaned table."""
     return profiles.key_profile(_tables(spark, raw_dir, "key_profile"))
 
 
 def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows and NULL keys of each cleaned table."""
     return profiles.null_profile(_tables(spark, raw_dir, "null_profile"))
 
 
 def quality_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """members_clean against its completeness, validity, freshness and check targets."""
     tables = _tables(spark, raw_dir, "quality_scorecard")
     report = checks.quality_report(spark, tables)
     return profiles.quality_scorecard(tables["members_clean"], tables["members"], report, tables.build.run_ts)
@@ -84,12 +92,15 @@ def contributions_script_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cpr_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Format, date, birth-date and gender-digit audit of every person id."""
     return profiles.cpr_validation(WarehouseBuild(spark, raw_dir, label="cpr_validation").raw.members)
 
 
 def cvr_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Format and modulus-11 audit of every company id."""
     return profiles.cvr_validation(WarehouseBuild(spark, raw_dir, label="cvr_validation").raw.employers)
 
 
 def check_temporal(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applications approved before they were made or dated outside the plausible range."""
     return profiles.check_temporal(WarehouseBuild(spark, raw_dir, label="check_temporal").raw.applications)

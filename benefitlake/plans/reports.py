@@ -30,17 +30,20 @@ def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
 
 # ------------------------------------------------------------- governance
 def masked_members(spark: SparkSession, raw_dir: str, role: str = DEFAULT_READER_ROLE) -> DataFrame:
+    """members_clean with person id and address masked for the reader's role."""
     build = WarehouseBuild(spark, raw_dir, label="masked_members")
     masks = {"cpr_number": "cpr", "street_address": "address"}
     return publish.publish_masked_view(build.members_clean, masks, role, "members_clean_masked")
 
 
 def masked_contributions(spark: SparkSession, raw_dir: str, role: str = DEFAULT_READER_ROLE) -> DataFrame:
+    """contributions_enriched with person ids masked for the reader's role."""
     build = WarehouseBuild(spark, raw_dir, label="masked_contributions")
     return publish.publish_masked_view(build.contributions_enriched, {"cpr_number": "cpr"}, role, "contributions_enriched_masked")
 
 
 def masked_income_verification(spark: SparkSession, raw_dir: str, role: str = DEFAULT_READER_ROLE) -> DataFrame:
+    """income_verification with person ids masked for the reader's role."""
     build = WarehouseBuild(spark, raw_dir, label="masked_income_verification")
     return publish.publish_masked_view(build.income_verification, {"cpr_number": "cpr"}, role, "income_verification_masked")
 
@@ -60,6 +63,7 @@ def classified_members_write(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def sensitive_access_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Queries naming the person-id column in the domain databases, published as a view."""
     log = publish.sensitive_access_log(_raw(spark, raw_dir).query_history)
     log.createOrReplaceTempView("sensitive_data_access_log")
     return log
@@ -93,39 +97,48 @@ def row_access_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- log analytics
 def task_run_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recent task runs of one database with durations and errors."""
     return logs.task_run_history(_raw(spark, raw_dir).task_history)
 
 
 def run_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest run-log rows with the time since the task last ran."""
     return logs.run_intervals(_raw(spark, raw_dir).task_log)
 
 
 def project_run_history(spark: SparkSession, raw_dir: str, project: str = "PENSION_DB") -> DataFrame:
+    """A project's transformation runs with command, status and duration."""
     runs = logs.pipeline_runs_from_query_log(_raw(spark, raw_dir).query_history)
     return logs.project_run_history(runs, project)
 
 
 def daily_credit_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Credits per matching warehouse and UTC day, newest first."""
     return logs.daily_credit_usage(_raw(spark, raw_dir).metering)
 
 
 def failed_test_queries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failed data-test queries, newest first."""
     return logs.failed_test_queries(_raw(spark, raw_dir).query_history)
 
 
 def query_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest queries naming a table in the last hour, with seconds, bytes and credits."""
     return logs.query_performance(_raw(spark, raw_dir).query_history)
 
 
 def failed_tasks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failed task runs of the last day with error and statement."""
     return logs.failed_tasks(_raw(spark, raw_dir).task_history)
 
 
 def credit_quota_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month-to-date credits per day against the monthly quota, with alert marks."""
     return logs.credit_quota_alerts(_raw(spark, raw_dir).metering)
 
 
 def task_dependents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every product downstream of raw.members with its depth."""
     from benefitlake.operators.monitoring.lineage import downstream
 
     return downstream(spark, _raw(spark, raw_dir).lineage, "raw.members")
@@ -133,30 +146,36 @@ def task_dependents(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ pension analytics
 def employer_member_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members, employer-paid total, late payments and monthly mean per member, per employer."""
     loads = IncrementalLoads(spark, raw_dir, label="employer_member_summary")
     return analytics.employer_member_summary(loads.contributions(), dedupe_employers(loads.raw.employers), loads.run_ts)
 
 
 def industry_benchmark(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Employers, value and pooled late rate per industry and size band."""
     build = WarehouseBuild(spark, raw_dir, label="industry_benchmark")
     return analytics.industry_benchmark(build.employer_contribution_analytics, build.run_ts)
 
 
 def contribution_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, value, late rate and change on the previous period, per contribution period."""
     loads = IncrementalLoads(spark, raw_dir, label="contribution_trends")
     return analytics.contribution_trends(loads.contributions())
 
 
 def employer_monthly_compliance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments, late payments and worst lateness per employer and period."""
     loads = IncrementalLoads(spark, raw_dir, label="employer_monthly_compliance")
     return analytics.employer_monthly_compliance(loads.contributions())
 
 
 def approx_members_per_employer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count and estimated distinct members per employer over every contribution."""
     return analytics.approx_members_per_employer(_raw(spark, raw_dir).contributions)
 
 
 def days_late_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median and 90th percentile of days late per employer (recomputed lateness)."""
     build = WarehouseBuild(spark, raw_dir, label="days_late_quantiles")
     return analytics.days_late_quantiles(build.contributions_due_date)
 
@@ -175,6 +194,7 @@ def benefit_overpayment_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def member_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per member across pension, housing and income checks."""
     from benefitlake.operators.housing.payments import member_housing_summary
 
     loads = IncrementalLoads(spark, raw_dir, label="member_overview")
