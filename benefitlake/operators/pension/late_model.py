@@ -133,3 +133,40 @@ def area_under_roc(scores: DataFrame, labels: DataFrame) -> float:
     joined = scores.join(labels, "contribution_id")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="label", numBins=10000)
     return evaluator.evaluate(joined)
+
+
+def employer_late_risk_ranking(scores: DataFrame, labelled: DataFrame, employers: DataFrame) -> DataFrame:
+    """Employers by mean predicted late probability of their scored contributions.
+
+    Beside the prediction stand the employer's late rate in the training years
+    and in the scored year, so a reader sees whether the model's ranking
+    follows the employer's history or its latest behaviour.  Scores are
+    reduced per employer before meeting the employer table.
+    """
+    periods = _with_period(labelled)
+    per_contribution = scoring_rows(labelled).select("contribution_id", "cvr_number", "is_late")
+    scored = scores.join(per_contribution, "contribution_id").filter(F.col("cvr_number").isNotNull())
+    predicted = scored.groupBy("cvr_number").agg(
+        F.count(F.lit(1)).alias("scored_contributions"),
+        F.avg("late_probability").alias("mean_late_probability"),
+        F.avg(F.col("is_late").cast("double")).alias("scored_year_late_rate"),
+    )
+    history = (
+        periods.filter((F.col("period_start") < lit_date(TRAIN_BEFORE)) & F.col("cvr_number").isNotNull())
+        .groupBy("cvr_number")
+        .agg(F.avg(F.col("is_late").cast("double")).alias("training_late_rate"))
+    )
+    names = latest_per_key(employers, "cvr_number", ["num_employees"]).select("cvr_number", "company_name")
+    return (
+        predicted.join(history, "cvr_number", "left")
+        .join(names, "cvr_number", "left")
+        .select(
+            "cvr_number",
+            "company_name",
+            "scored_contributions",
+            "mean_late_probability",
+            "training_late_rate",
+            "scored_year_late_rate",
+        )
+        .orderBy(F.col("mean_late_probability").desc(), F.col("cvr_number"))
+    )

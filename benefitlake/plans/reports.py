@@ -232,3 +232,15 @@ def late_payment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     model, scores = fit_and_score(build.contributions_due_date, hours)
     model.write().overwrite().save(build.warehouse.path("models/late_payment"))
     return build.warehouse.replace(scores, "pension_gold/late_payment_scores")
+
+
+def employer_late_risk_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Employers ranked by the model's mean late probability for the scored year, beside observed rates."""
+    from benefitlake.operators.pension import late_model
+
+    build = WarehouseBuild(spark, raw_dir, label="employer_late_risk_ranking")
+    hours = build.raw.contributions.select("contribution_id", "hours_worked").dropDuplicates(["contribution_id"])
+    labelled = build.contributions_due_date
+    _, scores = late_model.fit_and_score(labelled, hours)
+    written = build.warehouse.replace(scores, "pension_gold/late_payment_scores")
+    return late_model.employer_late_risk_ranking(written, labelled, build.raw.employers)

@@ -35,3 +35,20 @@ def test_late_payment_model_auc_and_determinism(spark, sf001):
         scores.sort_values("contribution_id").reset_index(drop=True),
         again.sort_values("contribution_id").reset_index(drop=True),
     )
+
+
+def test_employer_ranking_follows_scores(spark, sf001):
+    ranking = reports.employer_late_risk_ranking(spark, sf001).toPandas()
+    assert ranking["cvr_number"].is_unique
+    assert ranking["mean_late_probability"].between(0, 1).all()
+    assert ranking["mean_late_probability"].is_monotonic_decreasing
+    build = WarehouseBuild(spark, sf001, label="ranking-check")
+    scored = (
+        build.contributions_due_date.filter("contribution_year = 2024 AND cvr_number IS NOT NULL")
+        .select("contribution_id")
+        .distinct()
+        .count()
+    )
+    assert ranking["scored_contributions"].sum() == scored
+    top, bottom = ranking.head(5), ranking.tail(5)
+    assert top["training_late_rate"].mean() > bottom["training_late_rate"].mean()
