@@ -155,6 +155,17 @@ class Warehouse:
         finally:
             batch.unpersist()
 
+    def compact(self, name: str, buckets: list[int] | None = None) -> None:
+        """Rewrite bucket folders into few files, after many small appends.
+
+        Only the given buckets (all by default) are rewritten, by dynamic
+        partition overwrite; rows and schema are unchanged.
+        """
+        table = self.spark.read.parquet(self.path(name))
+        if buckets is not None:
+            table = table.filter(F.col(BUCKET).isin(buckets))
+        self._write_buckets(table, self.path(name), mode="dynamic")
+
     @staticmethod
     def _combine(target: DataFrame, batch: DataFrame, key: str, version: str | None) -> DataFrame:
         if version is None:

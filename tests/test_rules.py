@@ -280,3 +280,25 @@ def test_task_history_boundaries_and_short_look_back(spark):
     ])
     gaps = {r["rows_processed"]: r["since_last_run"] for r in run_intervals(log, unit="minute").collect()}
     assert gaps == {5: None, 6: 61, 7: 0}
+
+
+def test_upsert_appends_new_keys_and_compaction_keeps_rows(spark, tmp_path):
+    import glob
+
+    from benefitlake.sources.tables import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), key_buckets=4)
+    first = members_clean(frame(spark, schemas.MEMBERS, [member(f"0101{i:02d}-0000") for i in range(20)]))
+    wh.upsert(first, "m", "cpr_number")
+    for batch in range(3):
+        extra = members_clean(frame(spark, schemas.MEMBERS, [member(f"0202{batch:02d}-{j:04d}") for j in range(5)]))
+        wh.upsert(extra, "m", "cpr_number")
+    changed = members_clean(frame(spark, schemas.MEMBERS, [member("010103-0000", city="Moved")]))
+    wh.upsert(changed, "m", "cpr_number")
+    before = sorted(tuple(r) for r in wh.read("m").collect())
+    assert len(before) == 35
+    assert {r["city"] for r in wh.read("m").filter("cpr_number = '010103-0000'").collect()} == {"Moved"}
+    files_before = len(glob.glob(str(tmp_path / "wh" / "m" / "*" / "*.parquet")))
+    wh.compact("m")
+    assert sorted(tuple(r) for r in wh.read("m").collect()) == before
+    assert len(glob.glob(str(tmp_path / "wh" / "m" / "*" / "*.parquet"))) <= files_before
