@@ -51,6 +51,48 @@ RELATIONSHIP_CHECKS = (
 )
 
 
+# The full declared suite over raw, SILVER and GOLD tables: 96 checks.
+_SIZES = ("Micro", "Small", "Medium", "Large")
+FULL_NOT_NULL_CHECKS = NOT_NULL_CHECKS + tuple(
+    (table, column)
+    for table, columns in (
+        ("members_clean", "cpr_number first_name last_name full_name gender birth_date age postal_code city "
+                          "is_active is_valid_record processed_at"),
+        ("contributions_enriched", "contribution_id cpr_number cvr_number contribution_period contribution_year "
+                                   "contribution_month employer_amount employee_amount total_amount payment_date "
+                                   "is_late days_late is_anomaly created_at processed_at"),
+        ("member_risk_summary", "cpr_number full_name total_contributed_amount total_contributions "
+                                "late_contributions_count late_payment_rate first_contribution_period "
+                                "last_contribution_period payment_risk_category processed_at"),
+        ("employer_member_summary", "cvr_number company_name industry_name total_members_contributing "
+                                    "total_employer_contributions avg_monthly_contribution_per_member "
+                                    "total_late_payments processed_at"),
+        ("applications_enriched", "application_id cpr_number application_date status annual_income monthly_rent "
+                                  "household_size dwelling_size_m2 processed_at"),
+        ("member_housing_summary", "cpr_number full_name total_applications approved_applications "
+                                   "rejected_applications approval_rate processed_at"),
+        ("income_match", "cpr_number full_name tax_year income_match_status processed_at"),
+    )
+    for column in columns.split()
+)
+FULL_UNIQUE_CHECKS = UNIQUE_CHECKS + (
+    ("members_clean", "cpr_number"),
+    ("contributions_enriched", "contribution_id"),
+    ("member_risk_summary", "cpr_number"),
+    ("employer_member_summary", "cvr_number"),
+    ("applications_enriched", "application_id"),
+    ("member_housing_summary", "cpr_number"),
+)
+FULL_ACCEPTED_VALUE_CHECKS = ACCEPTED_VALUE_CHECKS + (
+    ("member_risk_summary", "payment_risk_category", ("Low Risk", "Medium Risk", "High Risk")),
+    ("employer_member_summary", "size_category", _SIZES),
+    ("income_match", "income_match_status", ("Match", "Discrepancy", "No SKAT Data", "No Application Data")),
+)
+FULL_RELATIONSHIP_CHECKS = RELATIONSHIP_CHECKS[:3] + (
+    ("income_match", "cpr_number", "members_clean", "cpr_number"),
+    RELATIONSHIP_CHECKS[4],
+)
+
 def _status(failures):
     return F.when(failures == 0, "PASS").otherwise("FAIL")
 
@@ -124,17 +166,24 @@ def check_relationships(tables: Mapping[str, DataFrame], checks=RELATIONSHIP_CHE
     return _union(frames)
 
 
-def _suite(spark: SparkSession) -> DataFrame:
+def _suite(spark: SparkSession, not_null, unique, accepted, relationships) -> DataFrame:
     rows = (
-        [("not_null", t, c) for t, c in NOT_NULL_CHECKS]
-        + [("unique", t, c) for t, c in UNIQUE_CHECKS]
-        + [("accepted_values", t, c) for t, c, _ in ACCEPTED_VALUE_CHECKS]
-        + [("relationships", t, c) for t, c, _, _ in RELATIONSHIP_CHECKS]
+        [("not_null", t, c) for t, c in not_null]
+        + [("unique", t, c) for t, c in unique]
+        + [("accepted_values", t, c) for t, c, _ in accepted]
+        + [("relationships", t, c) for t, c, _, _ in relationships]
     )
     return spark.createDataFrame(rows, "check_type string, table_name string, column_name string")
 
 
-def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    not_null=NOT_NULL_CHECKS,
+    unique=UNIQUE_CHECKS,
+    accepted=ACCEPTED_VALUE_CHECKS,
+    relationships=RELATIONSHIP_CHECKS,
+) -> DataFrame:
     """One row per declared check with its violating rows and PASS or FAIL.
 
     Failures are NULL rows, rows whose key repeats (all of them), rows with a
@@ -143,20 +192,20 @@ def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     """
     failures = _union(
         [
-            check_not_null(tables).select(F.lit("not_null").alias("check_type"), "table_name", "column_name",
+            check_not_null(tables, not_null).select(F.lit("not_null").alias("check_type"), "table_name", "column_name",
                                           F.col("null_rows").alias("failures")),
-            check_unique(tables).groupBy("table_name", "column_name").agg(F.sum("occurrences").alias("failures"))
+            check_unique(tables, unique).groupBy("table_name", "column_name").agg(F.sum("occurrences").alias("failures"))
             .select(F.lit("unique").alias("check_type"), "table_name", "column_name", "failures"),
-            check_accepted_values(tables).groupBy("table_name", "column_name").agg(F.sum("rows").alias("failures"))
+            check_accepted_values(tables, accepted).groupBy("table_name", "column_name").agg(F.sum("rows").alias("failures"))
             .select(F.lit("accepted_values").alias("check_type"), "table_name", "column_name", "failures"),
-            check_relationships(tables)
+            check_relationships(tables, relationships)
             .groupBy(F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"))
             .agg(F.sum("orphan_rows").alias("failures"))
             .select(F.lit("relationships").alias("check_type"), "table_name", "column_name", "failures"),
         ]
     )
     keys = ["check_type", "table_name", "column_name"]
-    report = _suite(spark).join(failures, keys, "left")
+    report = _suite(spark, not_null, unique, accepted, relationships).join(failures, keys, "left")
     failures_col = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return report.select(*keys, failures_col.alias("failures"), _status(failures_col).alias("status"))
 
@@ -188,11 +237,20 @@ def _built_tables_sql() -> dict[str, str]:
     from benefitlake.operators.pension.contributions import CONTRIBUTIONS_ENRICHED_SQL
     from benefitlake.operators.pension.members import MEMBERS_CLEAN_SQL
 
+    from benefitlake.operators.housing.payments import MEMBER_HOUSING_SUMMARY_SQL
+    from benefitlake.operators.income.verification import INCOME_MATCH_SQL
+    from benefitlake.operators.pension.analytics import EMPLOYER_MEMBER_SUMMARY_SQL
+    from benefitlake.operators.pension.summaries import MEMBER_RISK_SUMMARY_SQL
+
     built = {
         "members_clean": MEMBERS_CLEAN_SQL,
         "contributions_enriched": CONTRIBUTIONS_ENRICHED_SQL,
         "applications_enriched": APPLICATIONS_ENRICHED_SQL,
         "income_verification": INCOME_VERIFICATION_SQL,
+        "member_risk_summary": MEMBER_RISK_SUMMARY_SQL,
+        "employer_member_summary": EMPLOYER_MEMBER_SUMMARY_SQL,
+        "member_housing_summary": MEMBER_HOUSING_SUMMARY_SQL,
+        "income_match": INCOME_MATCH_SQL,
     }
     return {name: f"({sql})" for name, sql in built.items()}
 
@@ -232,26 +290,31 @@ CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _quality_report_sql() -> str:
+def _quality_report_sql(
+    not_null=NOT_NULL_CHECKS,
+    unique=UNIQUE_CHECKS,
+    accepted=ACCEPTED_VALUE_CHECKS,
+    relationships=RELATIONSHIP_CHECKS,
+) -> str:
     parts = [
         f"SELECT 'not_null' AS check_type, '{t}' AS table_name, '{c}' AS column_name, "
-        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {t}"
-        for t, c in NOT_NULL_CHECKS
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {_source(t)} AS src"
+        for t, c in not_null
     ]
     parts += [
         f"SELECT 'unique', '{t}', '{c}', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
-        f"(SELECT count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
-        for t, c in UNIQUE_CHECKS
+        f"(SELECT count(*) AS n FROM {_source(t)} AS src WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+        for t, c in unique
     ]
     parts += [
         f"SELECT 'accepted_values', '{t}', '{c}', CAST(count(*) AS BIGINT) FROM {_source(t)} AS src "
         f"WHERE {c} IS NOT NULL AND {c} NOT IN ({_quoted(allowed)})"
-        for t, c, allowed in ACCEPTED_VALUE_CHECKS
+        for t, c, allowed in accepted
     ]
     parts += [
         f"SELECT 'relationships', '{ct}', '{cc}', CAST(count(*) AS BIGINT) FROM {_source(ct)} AS ch "
         f"WHERE ch.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {_source(pt)} AS pa WHERE pa.{pc} = ch.{cc})"
-        for ct, cc, pt, pc in RELATIONSHIP_CHECKS
+        for ct, cc, pt, pc in relationships
     ]
     union = "\nUNION ALL\n".join(parts)
     return (
@@ -261,3 +324,6 @@ def _quality_report_sql() -> str:
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+DECLARED_CHECKS_REPORT_SQL = _quality_report_sql(
+    FULL_NOT_NULL_CHECKS, FULL_UNIQUE_CHECKS, FULL_ACCEPTED_VALUE_CHECKS, FULL_RELATIONSHIP_CHECKS
+)

@@ -34,7 +34,10 @@ TABLES = {
     "applications_enriched": "housing_silver/applications_enriched",
     "housing_benefits_summary": "housing_gold/housing_benefits_summary",
     "income_verification": "integration_silver/income_verification",
-    "member_contribution_summary_script": "pension_gold/member_risk_summary",
+    # The script variant writes tables of the same names in its own layer, so a
+    # build that holds both variants keeps both.
+    "contributions_enriched_script": "pension_script/contributions_enriched",
+    "member_contribution_summary_script": "pension_script/member_contribution_summary",
     "members_profiled": "pension_chain/members",
     "contributions_employment": "pension_chain/contributions",
     "member_career_summary": "pension_chain/member_summary",
@@ -114,7 +117,7 @@ class WarehouseBuild:
         df = contrib_ops.contributions_due_date(
             self.raw.contributions, self.members_clean, self.raw.employers, self.run_ts, self.grace_days
         )
-        written, count = self.warehouse.overwrite_counted(df, TABLES["contributions_enriched"])
+        written, count = self.warehouse.overwrite_counted(df, TABLES["contributions_enriched_script"])
         self.row_counts["contributions_due_date"] = count
         return written
 

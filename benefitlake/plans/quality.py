@@ -10,27 +10,58 @@ from benefitlake.operators.quality import checks, profiles
 from benefitlake.plans.build import WarehouseBuild
 
 RAW_TABLES = ("members", "employers", "contributions", "applications", "employments", "tax_income", "payments")
-BUILT_TABLES = ("members_clean", "contributions_enriched", "applications_enriched", "income_verification")
+BUILT_TABLES = (
+    "members_clean",
+    "contributions_enriched",
+    "applications_enriched",
+    "income_verification",
+    "member_risk_summary",
+)
+MAINTAINED_TABLES = ("employer_member_summary", "member_housing_summary", "income_match")
 
 
 class CheckedTables(Mapping):
-    """Raw tables and full builds by name; each built table is written once, on first use."""
+    """Raw tables, full builds and incrementally maintained summaries by name.
+
+    Each built table is written once, on first use.
+    """
 
     def __init__(self, build: WarehouseBuild):
         self.build = build
+        self._maintained: dict[str, DataFrame] = {}
+
+    def _maintained_table(self, name: str) -> DataFrame:
+        if name not in self._maintained:
+            from benefitlake.operators.housing.payments import member_housing_summary
+            from benefitlake.operators.income.verification import income_match
+            from benefitlake.operators.pension.analytics import employer_member_summary
+            from benefitlake.plans.incremental import IncrementalLoads, dedupe_employers
+
+            loads = IncrementalLoads(self.build.spark, self.build.raw.raw_dir, warehouse=self.build.warehouse.path("maintained"))
+            raw = self.build.raw
+            if name == "employer_member_summary":
+                df = employer_member_summary(loads.contributions(), dedupe_employers(raw.employers), loads.run_ts)
+            elif name == "member_housing_summary":
+                df = member_housing_summary(loads.applications(), raw.payments, loads.members(), loads.run_ts)
+            else:
+                df = income_match(loads.applications(), raw.tax_income, loads.members(), loads.run_ts)
+            self._maintained[name] = self.build.warehouse.replace(df, f"checked/{name}")
+        return self._maintained[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return getattr(self.build.raw, name)
         if name in BUILT_TABLES:
             return getattr(self.build, name)
+        if name in MAINTAINED_TABLES:
+            return self._maintained_table(name)
         raise KeyError(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(RAW_TABLES + BUILT_TABLES)
+        return iter(RAW_TABLES + BUILT_TABLES + MAINTAINED_TABLES)
 
     def __len__(self) -> int:
-        return len(RAW_TABLES) + len(BUILT_TABLES)
+        return len(RAW_TABLES) + len(BUILT_TABLES) + len(MAINTAINED_TABLES)
 
 
 def _tables(spark: SparkSession, raw_dir: str, label: str) -> CheckedTables:
@@ -62,6 +93,18 @@ def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.quality_report(spark, _tables(spark, raw_dir, "quality_report"))
 
 
+def declared_checks_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All 96 declared checks over raw, cleaned and summary tables, one row each."""
+    return checks.quality_report(
+        spark,
+        _tables(spark, raw_dir, "declared_checks_report"),
+        checks.FULL_NOT_NULL_CHECKS,
+        checks.FULL_UNIQUE_CHECKS,
+        checks.FULL_ACCEPTED_VALUE_CHECKS,
+        checks.FULL_RELATIONSHIP_CHECKS,
+    )
+
+
 def key_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows and distinct keys of each cleaned table."""
     return profiles.key_profile(_tables(spark, raw_dir, "key_profile"))

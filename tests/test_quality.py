@@ -15,6 +15,7 @@ CASES = [
     ("check_accepted_values", checks_sql.CHECK_ACCEPTED_VALUES_SQL),
     ("check_relationships", checks_sql.CHECK_RELATIONSHIPS_SQL),
     ("quality_report", checks_sql.QUALITY_REPORT_SQL),
+    ("declared_checks_report", checks_sql.DECLARED_CHECKS_REPORT_SQL),
     ("key_profile", profiles_sql.KEY_PROFILE_SQL),
     ("null_profile", profiles_sql.NULL_PROFILE_SQL),
     ("members_script_checks", profiles_sql.MEMBERS_SCRIPT_CHECKS_SQL),
