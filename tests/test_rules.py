@@ -302,3 +302,35 @@ def test_upsert_appends_new_keys_and_compaction_keeps_rows(spark, tmp_path):
     wh.compact("m")
     assert sorted(tuple(r) for r in wh.read("m").collect()) == before
     assert len(glob.glob(str(tmp_path / "wh" / "m" / "*" / "*.parquet"))) <= files_before
+
+
+def test_income_match_never_pairs_null_keys(spark):
+    from benefitlake.operators.income.verification import income_match
+
+    apps = frame(spark, schemas.APPLICATIONS, [
+        dict(application_id=1, cpr_number="010180-1234", application_date=D(2023, 3, 1), annual_income=Decimal("100"),
+             last_updated=TS),
+        dict(application_id=2, cpr_number=None, application_date=D(2023, 3, 1), annual_income=Decimal("100"),
+             last_updated=TS),
+        dict(application_id=3, cpr_number="020280-2222", application_date=D(2023, 3, 1), annual_income=Decimal("150"),
+             last_updated=TS),
+    ])
+    tax = frame(spark, schemas.TAX_INCOME, [
+        dict(cpr_number="010180-1234", tax_year=2023, annual_income=Decimal("95")),
+        dict(cpr_number=None, tax_year=2023, annual_income=Decimal("100")),
+        dict(cpr_number="010180-1234", tax_year=None, annual_income=Decimal("100")),
+        dict(cpr_number="020280-2222", tax_year=2023, annual_income=Decimal("0")),
+        dict(cpr_number="030380-3333", tax_year=2022, annual_income=Decimal("10")),
+    ])
+    members = members_clean(frame(spark, schemas.MEMBERS, [member("010180-1234")]))
+    rows = income_match(apps, tax, members).collect()
+    statuses = sorted((r["cpr_number"] or "", r["tax_year"] or 0, r["income_match_status"]) for r in rows)
+    assert statuses == [
+        ("", 2023, "No Application Data"),
+        ("", 2023, "No SKAT Data"),
+        ("010180-1234", 0, "No Application Data"),
+        ("010180-1234", 2023, "Match"),
+        ("020280-2222", 2023, "Discrepancy"),
+        ("030380-3333", 2022, "No Application Data"),
+    ]
+    assert {r["full_name"] for r in rows if r["cpr_number"] == "010180-1234"} == {"Ann Lee"}
