@@ -334,3 +334,26 @@ def test_income_match_never_pairs_null_keys(spark):
         ("030380-3333", 2022, "No Application Data"),
     ]
     assert {r["full_name"] for r in rows if r["cpr_number"] == "010180-1234"} == {"Ann Lee"}
+
+
+def test_contribution_gaps_skip_malformed_periods(spark):
+    from benefitlake.operators.pension.analytics import member_contribution_gaps
+
+    rows = [
+        contribution(1, period="2023-11"),
+        contribution(2, period="2023-11"),
+        contribution(3, period="2024-02"),
+        contribution(4, period="2024-03"),
+        contribution(5, period="2024-13"),
+        contribution(6, period=" 2024-04"),
+        contribution(7, cpr=None, period="2024-01"),
+        contribution(8, cpr="020280-2222", period="2024-05"),
+    ]
+    out = {r["cpr_number"]: r for r in member_contribution_gaps(frame(spark, schemas.CONTRIBUTIONS, rows)).collect()}
+    assert set(out) == {"010180-1234", "020280-2222"}
+    first = out["010180-1234"]
+    assert (first["first_period"], first["last_period"]) == (D(2023, 11, 1), D(2024, 3, 1))
+    assert (first["months_with_contributions"], first["expected_months"], first["missing_months"]) == (3, 5, 2)
+    assert first["longest_gap_months"] == 2
+    single = out["020280-2222"]
+    assert (single["missing_months"], single["longest_gap_months"]) == (0, 0)
