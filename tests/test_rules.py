@@ -357,3 +357,25 @@ def test_contribution_gaps_skip_malformed_periods(spark):
     assert first["longest_gap_months"] == 2
     single = out["020280-2222"]
     assert (single["missing_months"], single["longest_gap_months"]) == (0, 0)
+
+
+def test_overpayment_sums_payments_per_month(spark):
+    from benefitlake.operators.housing.payments import benefit_overpayment_check
+
+    apps = frame(spark, schemas.APPLICATIONS, [
+        dict(application_id=1, cpr_number="010180-1234", application_date=D(2023, 1, 1),
+             calculated_benefit=Decimal("1000.00"), last_updated=TS),
+        dict(application_id=2, cpr_number="020280-2222", application_date=D(2023, 1, 1),
+             calculated_benefit=None, last_updated=TS),
+    ])
+    payments = frame(spark, schemas.PAYMENTS, [
+        dict(application_id=1, actual_amount=Decimal("600.00"), payment_date=D(2023, 2, 1)),
+        dict(application_id=1, actual_amount=Decimal("600.00"), payment_date=D(2023, 2, 20)),
+        dict(application_id=1, actual_amount=Decimal("1000.00"), payment_date=D(2023, 3, 1)),
+        dict(application_id=2, actual_amount=Decimal("5000.00"), payment_date=D(2023, 2, 1)),
+        dict(application_id=None, actual_amount=Decimal("9999.00"), payment_date=D(2023, 2, 1)),
+    ])
+    out = benefit_overpayment_check(apps, payments).collect()
+    assert [(r["application_id"], r["payment_month"], r["payments"], r["excess"]) for r in out] == [
+        (1, D(2023, 2, 1), 2, Decimal("200.00"))
+    ]
