@@ -6,10 +6,12 @@ result table. The operators themselves return texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlake.llm import line_dedup, simhash_dedup
+from benefitlake.llm import bpe, decontamination, line_dedup, simhash_dedup, token_files, toxicity
 from benefitlake.session import new_warehouse_root
 
 
@@ -17,6 +19,11 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a public tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many repeat an earlier document's, and a digest of the rest."""
     root = new_warehouse_root(spark, "line-dedup")
@@ -29,3 +36,46 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_warehouse_root(spark, "simhash-dedup")
     groups = simhash_dedup.duplicate_groups(_table(spark, sf_dir, "documents"), root)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_dataset(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, end: int = 2) -> DataFrame:
+    """Per document, read back from a token dataset: its first position, length and a checksum of its ids."""
+    root = new_warehouse_root(spark, "token-files")
+    tokens = token_files.encode(_table(spark, sf_dir, "documents"), tokenizer or _tokenizer("byte_bpe_50k.json"), end)
+    token_files.write_tokens(tokens, f"{root}/dataset", root)
+    return token_files.read_tokens(spark, f"{root}/dataset").select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its toxicity score. A fifth of the documents, by a hash of their id, is held out of training."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
+    model = toxicity.train(labelled, new_warehouse_root(spark, "toxicity"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def encoded_words(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: its number of word-level BPE tokens, and digests of their ids and of the decoded text."""
+    path = tokenizer or _tokenizer("word_bpe_49k.json")
+    tokens = bpe.decode(bpe.encode(_table(spark, sf_dir, "documents"), path), path)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many of its words stand in a benchmark item's phrase, and a digest of the items."""
+    found = decontamination.find_contamination(
+        _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), new_warehouse_root(spark, "decontamination")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -114,3 +114,13 @@ def duplicate_groups(docs: DataFrame, root: str, shingle: int = 3) -> DataFrame:
         "fingerprint", F.coalesce("component_id", "first").alias("component_id")
     )
     return prints.join(group, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, root: str, shingle: int = 3) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` stay; rows that share one are one document.
+    """
+    groups = duplicate_groups(docs.where("doc_id IS NOT NULL"), root, shingle)
+    extra = written(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_extra")).distinct(), f"{root}/extra")
+    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
