@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlake.llm import bpe, decontamination, line_dedup, simhash_dedup, token_files, toxicity
+from benefitlake.llm import bpe, decontamination, licenses, line_dedup, simhash_dedup, token_files, toxicity, vector_search
+from benefitlake.llm import personal_data as personal
 from benefitlake.session import new_warehouse_root
 
 
@@ -79,3 +80,29 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: well-formed personal data by kind, a digest of it, and all spans found."""
+    field = personal.train(personal.labelled_words(spark))
+    found = personal.find_personal_data(_table(spark, sf_dir, "documents"), field)
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal.KINDS)
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), new_warehouse_root(spark, "vector-search"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and place."""
+    return licenses.scan_licenses(_table(spark, sf_dir, "documents"))
