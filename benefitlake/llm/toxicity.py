@@ -22,6 +22,8 @@ from benefitlake.llm.texts import encoded, slices, written
 
 BITS = 20
 LENGTHS = (3, 4, 5, 6)
+# Characters whose n-grams are hashed at once, which bounds memory for any text.
+BLOCK = 1 << 19
 
 
 @dataclass
@@ -43,17 +45,21 @@ def features(texts: list[bytes], used: np.ndarray | None = None) -> tuple[np.nda
     plain = [b" %b " % b" ".join(t.lower().split()) for t in texts]
     flat = np.frombuffer(b"".join(plain), "u1")
     owner = np.repeat(np.arange(len(texts), dtype="i4"), [len(p) for p in plain])
-    hashed, found = np.zeros(len(flat), "u8"), [np.zeros(0, "i8")]
-    for n in range(1, max(LENGTHS) + 1):
-        if len(flat) < n:
-            break
-        hashed = hashed[: len(flat) - n + 1] * np.uint64(0x100000001B3) + flat[n - 1 :] + np.uint64(1)
-        if n in LENGTHS:
-            column = ((hashed ^ hashed >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)).astype("i8")
-            keep = owner[: len(column)] == owner[n - 1 :]
-            if used is not None:
-                keep &= used[column]
-            found.append(owner[: len(column)][keep].astype("i8") << BITS | column[keep])
+    found = [np.zeros(0, "i8")]
+    for start in range(0, len(flat), BLOCK):
+        # Every n-gram that begins in this block.
+        part, home = flat[start : start + BLOCK + max(LENGTHS) - 1], owner[start : start + BLOCK + max(LENGTHS) - 1]
+        hashed, block = np.zeros(len(part), "u8"), []
+        for n in range(1, min(max(LENGTHS), len(part)) + 1):
+            hashed = hashed[: len(part) - n + 1] * np.uint64(0x100000001B3) + part[n - 1 :] + np.uint64(1)
+            if n in LENGTHS:
+                mixed = (hashed[:BLOCK] ^ hashed[:BLOCK] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+                column = (mixed >> np.uint64(64 - BITS)).astype("i8")
+                keep = home[: len(column)] == home[n - 1 : n - 1 + len(column)]
+                if used is not None:
+                    keep &= used[column]
+                block.append(home[: len(column)][keep].astype("i8") << BITS | column[keep])
+        found.append(np.unique(np.concatenate(block)) if block else found[0])
     both = np.unique(np.concatenate(found))
     return both >> BITS, both & (1 << BITS) - 1
 
@@ -89,7 +95,7 @@ def train(labelled: DataFrame, root: str, most: int = 10_000, chance: float = 3.
     shared = sample.sparkSession.sparkContext.broadcast(weights != 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BLOCK):
             text, column = features(encoded(batch.column("text")), shared.value)
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column, pa.int32()))
@@ -107,7 +113,7 @@ def train(labelled: DataFrame, root: str, most: int = 10_000, chance: float = 3.
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other texts of a task hold each column."""
     total = np.zeros((2, 1 << BITS), "i8")
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", BLOCK):
         text, column = features(encoded(batch.column("text")))
         toxic = batch.column("toxic").to_numpy()[text]
         for label in (0, 1):
@@ -166,7 +172,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", BLOCK):
             scores = shared.value.score(encoded(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(scores)], ["doc_id", "score"])
 
@@ -178,7 +184,7 @@ def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", BLOCK):
             yield batch.filter(pa.array(shared.value.score(encoded(batch.column("text"))) < limit))
 
     return docs.mapInArrow(run, docs.schema)
