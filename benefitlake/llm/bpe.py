@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from benefitlake.llm.pieces import WHITE, PieceIds
+from benefitlake.llm.pieces import WHITE, PieceIds, byte_symbols
 from benefitlake.llm.texts import slices
 
 NONE = np.iinfo("i4").max
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 bytes stand for themselves; the others follow from U+0100 on.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    rest = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
-
-
 @dataclass
 class Vocabulary:
     """Merge table and token strings of a word-level BPE file."""
@@ -133,7 +124,8 @@ class Encoder:
         self.ids = PieceIds(self._encode)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.ids([self._pieces(t) for t in texts])
+        pieces = [self._pieces(t) for t in texts]
+        return self.ids(list(chain.from_iterable(pieces)), np.array([len(p) for p in pieces], "i8"))
 
     def _pieces(self, text: str) -> list:
         if self.special and any(s in text for s in self.vocabulary.special):
@@ -181,7 +173,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             flat, sizes = tokens([t or "" for t in batch.column("text").to_pylist()])
             ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])

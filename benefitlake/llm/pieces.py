@@ -18,7 +18,7 @@ class PieceIds:
     bounds memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 1_200_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
         self.encode, self.most = encode, most
         self._clear()
 
@@ -26,20 +26,33 @@ class PieceIds:
         self.number: dict[Hashable, int] = {}
         self.ids, self.starts, self.sizes = np.zeros(0, "i4"), np.zeros(0, "i8"), np.zeros(0, "i8")
 
-    def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the number of ids of each text."""
+    def __call__(self, pieces: list, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and the number of ids of each text.
+
+        ``pieces`` holds the pieces of all texts, ``counts`` how many belong to each.
+        """
         if len(self.number) > self.most:
             self._clear()
         number = self.number
-        new = [p for p in dict.fromkeys(p for pieces in texts for p in pieces) if p not in number]
+        new = [p for p in dict.fromkeys(pieces) if p not in number]
         if new:
             ids, sizes = self.encode(new)
             number.update(zip(new, range(len(number), len(number) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
-        used = np.fromiter((number[p] for pieces in texts for p in pieces), "i8")
+        used = np.fromiter(map(number.__getitem__, pieces), "i8", len(pieces))
         sizes = self.sizes[used]
         ends = np.cumsum(sizes)
         flat = self.ids[np.repeat(self.starts[used] - ends + sizes, sizes) + np.arange(sizes.sum())]
-        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
+        ends = np.concatenate([[0], ends])[np.cumsum([0, *counts])]
         return flat, np.diff(ends)
+
+
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves; the others follow from U+0100 on.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]

@@ -16,17 +16,21 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from benefitlake.llm.pieces import PieceIds
+from benefitlake.llm.pieces import PieceIds, byte_symbols
 from benefitlake.llm.texts import slices, written
 
+# How byte-level tokenizers cut a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = (
     "part int, block int, before long, doc_id array<long>, n_tokens array<int>, control binary, data binary"
 )
@@ -54,42 +58,53 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, each distinct blank-led piece once.
+    """Encodes texts with a byte-level tokenizer, each distinct piece and word once.
 
     Byte-level patterns never match across a blank between two other characters,
-    so the pieces cut before such blanks are independent. New pieces go through
-    the tokenizer in one string, and the byte lengths of the tokens tell them
-    apart again.
+    so the pieces cut before such blanks are independent. New pieces are cut into
+    words by the same pattern, and new words go through the tokenizer's model.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
-        self.special = special
+        self.model = Tokenizer(self.tokenizer.model)
+        self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
         self.cut = re.compile(r"(?<=\S)(?= \S)")
-        size = self.tokenizer.get_vocab_size()
-        self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], "i8")
+        self.words = regex.compile(WORDS)
+        self.symbols = dict(enumerate(byte_symbols()))
         self.ids = PieceIds(self._encode)
+        self.word_ids = PieceIds(self._merge, 200_000)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.ids([[t] if any(s in t for s in self.special) else self.cut.split(t) for t in texts])
+        pieces = [[t] if any(s in t for s in self.special) else self.cut.split(t) for t in texts]
+        return self.ids(list(chain.from_iterable(pieces)), np.array([len(p) for p in pieces], "i8"))
 
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Pieces that begin or end with more white space than one blank, or hold a special token, go alone.
-        alone = [i for i, p in enumerate(pieces) if p[:1] != " " or p[-1:].isspace() or any(s in p for s in self.special)]
-        rest = sorted({*range(len(pieces))} - {*alone})
-        found: list[np.ndarray] = [np.zeros(0, "i4")] * len(pieces)
-        for i, e in zip(alone, self.tokenizer.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False)):
-            found[i] = np.array(e.ids, "i4")
-        for at in range(0, len(rest), 20_000):
-            part = rest[at : at + 20_000]
-            ids = np.array(self.tokenizer.encode("".join(pieces[i] for i in part), add_special_tokens=False).ids, "i4")
-            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(pieces[i].encode()) for i in part])) + 1
-            for i, x in zip(part, np.split(ids, ends[:-1])):
-                found[i] = x
-        return np.concatenate(found), np.array([len(x) for x in found], "i8")
+        # Pieces without a leading blank, with white space at the end or with a special token go through the whole tokenizer.
+        whole = np.array([p[:1] != " " or p[-1:].isspace() or any(s in p for s in self.special) for p in pieces])
+        rest = [p for p, w in zip(pieces, whole) if not w]
+        words = self.words.findall("".join(rest))
+        ends = np.searchsorted(np.cumsum([len(w) for w in words]), np.cumsum([len(p) for p in rest])) + 1
+        parts = [self.word_ids(words, np.diff(ends, prepend=0)), _laid(self.tokenizer, [p for p, w in zip(pieces, whole) if w])]
+        # Put both kinds back in the order of the pieces.
+        sizes = np.zeros(len(pieces), "i8")
+        sizes[~whole], sizes[whole] = parts[0][1], parts[1][1]
+        flat = np.empty(sizes.sum(), "i4")
+        alone = np.repeat(whole, sizes)
+        flat[~alone], flat[alone] = parts[0][0], parts[1][0]
+        return flat, sizes
+
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _laid(self.model, [w.encode().decode("latin-1").translate(self.symbols) for w in words])
+
+
+def _laid(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the texts laid end to end, and the number of ids of each."""
+    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    sizes = np.array([len(x) for x in ids], "i8")
+    return np.fromiter(chain.from_iterable(ids), "i4", sizes.sum()), sizes
 
 
 @lru_cache(1)
@@ -105,7 +120,7 @@ def encode(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             flat, sizes = ids([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum(sizes)
             flat = np.insert(flat, ends, end).astype("<u4")

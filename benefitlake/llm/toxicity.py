@@ -64,7 +64,7 @@ def features(texts: list[bytes], used: np.ndarray | None = None) -> tuple[np.nda
     return both >> BITS, both & (1 << BITS) - 1
 
 
-def train(labelled: DataFrame, root: str, most: int = 10_000, chance: float = 3.0) -> Model:
+def train(labelled: DataFrame, root: str, most: int = 6_000, chance: float = 3.0) -> Model:
     """Fit on about ``most`` of the ``labelled`` rows (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     A larger table is sampled by a hash of ``doc_id``; copies of a text count
