@@ -164,21 +164,35 @@ def _read(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _strings(flat: np.ndarray, ends: np.ndarray, names: pa.Array) -> pa.Array:
+    """The token strings of each text, joined by blanks."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(pa.array(flat))), " ")
+
+
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the token ids (``ids``) of each row's whole text; null reads as empty.
 
     ``tokenizer`` is the path of the vocabulary file, read where the job starts.
+    With ``decoded``, ``text`` holds what ``decode`` makes of the ids, from the
+    same pass over the documents.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_read(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(shared.value)
+        names = pa.array(tokens.vocabulary.tokens)
         for batch in slices(batches, "text", 4 << 20):
             flat, sizes = tokens([t or "" for t in batch.column("text").to_pylist()])
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            columns = {
+                "doc_id": batch.column("doc_id").cast(pa.int64()),
+                "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())),
+            }
+            if decoded:
+                columns["text"] = _strings(flat, ends, names)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -195,11 +209,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
                 part = batch.slice(start, 1000)
                 ids = part.column("ids")
                 sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                strings = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), names.take(ids.flatten())
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ids"), pc.binary_join(strings, " ")], ["doc_id", "ids", "text"]
-                )
+                text = _strings(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]), names)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, text], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -48,10 +48,11 @@ class LineRuns:
         new = keys
         for run in (run for level in self.levels for run in level):
             new = new.join(self.spark.table(run).hint("merge"), KEY, "left_anti")
-        run = self._write(new.select(*KEY, "owner"))
+        new = new.select(*KEY, "owner")
+        run = self._write(new)
         self._add(run, 0)
         # A line goes unless this batch brought it first and its document owns it.
-        own = self.spark.read.parquet(self._path(run)).withColumn("new", F.lit(True))
+        own = self.spark.read.schema(new.schema).parquet(self._path(run)).withColumn("new", F.lit(True))
         shared = (
             keys.select(*KEY, "last").join(own, KEY, "left")
             .where("new IS NULL OR owner < last").select(*KEY, "owner")

@@ -18,7 +18,7 @@ class PieceIds:
     bounds memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
         self.encode, self.most = encode, most
         self._clear()
 

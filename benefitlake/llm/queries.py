@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_words(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per document: its number of word-level BPE tokens, and digests of their ids and of the decoded text."""
     path = tokenizer or _tokenizer("word_bpe_49k.json")
-    tokens = bpe.decode(bpe.encode(_table(spark, sf_dir, "documents"), path), path)
+    tokens = bpe.encode(_table(spark, sf_dir, "documents"), path, decoded=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

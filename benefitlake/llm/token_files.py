@@ -74,8 +74,8 @@ class Encoder:
         self.cut = re.compile(r"(?<=\S)(?= \S)")
         self.words = regex.compile(WORDS)
         self.symbols = dict(enumerate(byte_symbols()))
-        self.ids = PieceIds(self._encode)
-        self.word_ids = PieceIds(self._merge, 200_000)
+        self.ids = PieceIds(self._encode, 200_000)
+        self.word_ids = PieceIds(self._merge, 100_000)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [[t] if any(s in t for s in self.special) else self.cut.split(t) for t in texts]
@@ -102,7 +102,8 @@ class Encoder:
 
 def _laid(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts laid end to end, and the number of ids of each."""
-    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    parts = (texts[i : i + 5000] for i in range(0, len(texts), 5000))
+    ids = [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
     sizes = np.array([len(x) for x in ids], "i8")
     return np.fromiter(chain.from_iterable(ids), "i4", sizes.sum()), sizes
 
@@ -114,21 +115,25 @@ def encoder(tokenizer: str) -> Encoder:
 
 
 def encode(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """``doc_id`` and token ids (``ids``, little-endian 32-bit) of each text, with ``end`` after the last; null reads as empty."""
+    """``doc_id`` and the packed token ids of each whole text, with ``end`` after the last; null reads as empty.
+
+    ``n`` counts the ids behind the ``control`` and ``data`` bytes.
+    """
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(shared.value)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             flat, sizes = ids([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum(sizes)
-            flat = np.insert(flat, ends, end).astype("<u4")
+            packed = [pack(np.append(ids, end)) for ids in np.split(flat, np.cumsum(sizes)[:-1])]
+            control, data = zip(*packed)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), _cut(flat, ends + np.arange(1, len(ends) + 1))], ["doc_id", "ids"]
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes + 1, pa.int32()), pa.array(control), pa.array(data)],
+                ["doc_id", "n", "control", "data"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n int, control binary, data binary")
 
 
 def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -140,14 +145,14 @@ def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def write_tokens(tokens: DataFrame, path: str, root: str, block: int = 1 << 18) -> None:
-    """Write ``doc_id`` and ``ids`` rows as a token dataset in ascending ``doc_id`` order.
+    """Write the packed documents of ``encode`` as a token dataset in ascending ``doc_id`` order.
 
     Rows without an id come first; rows that share one are ordered by content.
     ``root`` holds the packed ids until every token is counted. A block has about
     ``block`` tokens, or one longer document.
     """
     spark = tokens.sparkSession
-    packed = written(tokens.mapInArrow(_narrow, "doc_id long, n int, control binary, data binary"), f"{root}/packed")
+    packed = written(tokens, f"{root}/packed")
     counts = packed.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranked = [r.id for r in counts.orderBy(F.desc("n"), "id").select("id").toLocalIterator()]
     spark.createDataFrame([(ranked,)], "ids array<long>").write.parquet(f"{path}/ranks")
@@ -188,16 +193,6 @@ def _arrow_block() -> pa.Schema:
     )
 
 
-def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [np.frombuffer(x or b"", "<u4") for x in batch.column("ids").to_pylist()]
-        control, data = zip(*map(pack, ids)) if ids else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int32()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-            ["doc_id", "n", "control", "data"],
-        )
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens of a task by id; a task returns at most one row for each id of the vocabulary."""
     total = np.zeros(1, "i8")
