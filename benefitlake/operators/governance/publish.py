@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from benefitlake.defaults import RUN_TS
 from benefitlake.functions.dates import lit_instant, shift_instant
-from benefitlake.functions.masking import MASKED_ADDRESS, MASKED_CPR, mask_address, mask_cpr
+from benefitlake.functions.masking import MASKED_ADDRESS, MASKED_CPR, effective_role, mask_address, mask_cpr
 
 Mask = str  # "cpr" or "address"
 
@@ -30,9 +30,13 @@ def masked(df: DataFrame, masks: Mapping[str, Mask], role: str) -> DataFrame:
 
 
 def publish_masked_view(df: DataFrame, masks: Mapping[str, Mask], role: str, view: str) -> DataFrame:
-    """Publish the masked rows as a session view named ``<view>_<role>`` and return them."""
+    """Publish the masked rows as a session view named ``<view>_<role>`` and return them.
+
+    The name carries the role whose masks apply, so an unknown role can only
+    publish the analyst's view.
+    """
     out = masked(df, masks, role)
-    out.createOrReplaceTempView(f"{view}_{role}")
+    out.createOrReplaceTempView(f"{view}_{effective_role(role)}")
     return out
 
 
@@ -147,24 +151,14 @@ def default_requests(members: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-BROADCAST_REQUESTS_UP_TO = 100_000
-
-
-def subject_access_export(
-    tables: Mapping[str, DataFrame], requests: DataFrame, requests_bound: int | None = None
-) -> DataFrame:
+def subject_access_export(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
     """Every row held on the requested persons, as (cpr_number, table_name, JSON record).
 
     Person tables are semi-joined on the id; payments through the applications
-    of each requested person, once per person.  When the caller knows the
-    request list holds at most ``requests_bound`` ids (and that is at most
-    ``BROADCAST_REQUESTS_UP_TO``), the list is broadcast and no table is
-    shuffled to find a few people; otherwise Spark plans the semi-joins by
-    measured size.
+    of each requested person, once per person.  Spark plans the semi-joins by
+    the measured size of the request list.
     """
     wanted = requests.select("cpr_number").distinct()
-    if requests_bound is not None and requests_bound <= BROADCAST_REQUESTS_UP_TO:
-        wanted = F.broadcast(wanted)
     frames = []
     for name in SUBJECT_TABLES:
         df = tables[name]
@@ -190,7 +184,12 @@ def subject_access_export(
 
 
 def row_access_filter(df: DataFrame, access: DataFrame, user: str, role: str, department: str) -> DataFrame:
-    """Rows of ``df`` whose ``department`` is one of ``user``'s; admins see every row."""
+    """Rows of ``df`` whose ``department`` is one of ``user``'s; admins see every row.
+
+    ``access`` lists ``user_name`` and ``department_id``. Pass the organisation's
+    own access table: one derived from past queries grants every department that
+    a user has ever queried.
+    """
     if role.lower() == "admin":
         return df
     allowed = access.filter(F.col("user_name") == user).select(F.col("department_id").alias(department)).distinct()

@@ -71,19 +71,20 @@ def income_verification(
     )
 
 
-def _join_key(cpr: Column, year: Column, side: int) -> Column:
+def _join_key(cpr: Column, year: Column, side: int, *rest: str) -> Column:
     """Join key whose NULL parts never match and are spread over many partitions.
 
     Rows with a NULL person or year cannot match; giving each a side tag and a
-    random salt keeps a mass of such rows from landing in one task of the full
-    outer join, which adaptive skew handling does not split.
+    salt keeps a mass of such rows from landing in one task of the full outer
+    join, which adaptive skew handling does not split.  The salt is a hash of the
+    row's columns (``rest`` too), so a repeated task deals its rows out alike.
     """
     missing = cpr.isNull() | year.isNull()
     return F.struct(
         F.when(missing, F.lit(side)).otherwise(F.lit(0)).alias("tag"),
         cpr.alias("cpr"),
         year.alias("year"),
-        F.when(missing, (F.rand(17) * 1024).cast("int")).otherwise(F.lit(0)).alias("salt"),
+        F.when(missing, F.pmod(F.xxhash64(cpr, year, *rest), F.lit(1024)).cast("int")).otherwise(F.lit(0)).alias("salt"),
     )
 
 
@@ -101,14 +102,14 @@ def income_match(
         F.year("application_date").cast("bigint").alias("app_year"),
         F.col("annual_income").alias("application_annual_income"),
         F.lit(True).alias("has_application"),
-    ).withColumn("k", _join_key(F.col("app_cpr"), F.col("app_year"), 1))
+    ).withColumn("k", _join_key(F.col("app_cpr"), F.col("app_year"), 1, "application_annual_income"))
     tax = tax_income.select(
         F.col("cpr_number").alias("tax_cpr"),
         "tax_year",
         F.col("annual_income").alias("skat_annual_income"),
         "tax_paid",
         F.lit(True).alias("has_tax"),
-    ).withColumn("k", _join_key(F.col("tax_cpr"), F.col("tax_year"), 2))
+    ).withColumn("k", _join_key(F.col("tax_cpr"), F.col("tax_year"), 2, "skat_annual_income", "tax_paid"))
     joined = apps.join(tax, "k", "full_outer")
     matched = joined.select(
         F.when(F.col("has_application"), F.col("app_cpr")).otherwise(F.col("tax_cpr")).alias("cpr_number"),

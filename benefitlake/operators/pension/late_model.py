@@ -140,10 +140,10 @@ def employer_late_risk_ranking(scores: DataFrame, labelled: DataFrame, employers
 
     Beside the prediction stand the employer's late rate in the training years
     and in the scored year, so a reader sees whether the model's ranking
-    follows the employer's history or its latest behaviour.  Scores are
+    follows the employer's history or its latest behaviour.  Both rates count a
+    contribution once, however many member rows share its id.  Scores are
     reduced per employer before meeting the employer table.
     """
-    periods = _with_period(labelled)
     per_contribution = scoring_rows(labelled).select("contribution_id", "cvr_number", "is_late")
     scored = scores.join(per_contribution, "contribution_id").filter(F.col("cvr_number").isNotNull())
     predicted = scored.groupBy("cvr_number").agg(
@@ -152,7 +152,10 @@ def employer_late_risk_ranking(scores: DataFrame, labelled: DataFrame, employers
         F.avg(F.col("is_late").cast("double")).alias("scored_year_late_rate"),
     )
     history = (
-        periods.filter((F.col("period_start") < lit_date(TRAIN_BEFORE)) & F.col("cvr_number").isNotNull())
+        latest_per_key(
+            training_rows(labelled).select("contribution_id", "cvr_number", "is_late"), "contribution_id", ["cvr_number"]
+        )
+        .filter(F.col("cvr_number").isNotNull())
         .groupBy("cvr_number")
         .agg(F.avg(F.col("is_late").cast("double")).alias("training_late_rate"))
     )

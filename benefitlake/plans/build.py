@@ -10,6 +10,7 @@ at most a re-read of Parquet files, and GOLD jobs never recompute SILVER joins.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from benefitlake.session import ensure_utc, new_warehouse_root
 from benefitlake.sources.raw import RawTables
 from benefitlake.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Table locations inside a warehouse folder, by domain and layer.
 TABLES = {
     "members_clean": "pension_silver/members_clean",
@@ -67,7 +70,9 @@ class WarehouseBuild:
         self.as_of = as_of
         self.run_ts = run_ts
         self.grace_days = grace_days
+        # What the script builds report: rows written, and values worth a look.
         self.row_counts: dict[str, int] = {}
+        self.warning_counts: dict[str, int] = {}
 
     def _replace(self, df: DataFrame, table: str) -> DataFrame:
         return self.warehouse.replace(df, TABLES[table])
@@ -119,6 +124,11 @@ class WarehouseBuild:
         )
         written, count = self.warehouse.overwrite_counted(df, TABLES["contributions_enriched_script"])
         self.row_counts["contributions_due_date"] = count
+        odd = written.where("employer_amount < 0 OR employer_amount > 10000").count()
+        self.warning_counts["contributions_due_date"] = odd
+        log.info("contributions_due_date: %d rows", count)
+        if odd:
+            log.warning("contributions_due_date: %d employer amounts outside 0 to 10,000", odd)
         return written
 
     @cached_property
@@ -126,6 +136,7 @@ class WarehouseBuild:
         df = summary_ops.member_risk_summary(self.members_clean, self.contributions_due_date, self.run_ts)
         written, count = self.warehouse.overwrite_counted(df, TABLES["member_contribution_summary_script"])
         self.row_counts["member_risk_summary"] = count
+        log.info("member_risk_summary: %d rows", count)
         return written
 
     # ------------------------------------------------------------ order

@@ -1,7 +1,7 @@
 """Incremental loads: high-water-mark filters and keyed upserts of SILVER tables.
 
 Each run reads only source rows whose version column is strictly greater than
-the target's current maximum (every row when the target is missing or empty),
+the mark that the last finished run left (every row before the first one),
 derives the SILVER columns, keeps the newest row per key and upserts it.
 Rows that arrive at or below the mark after a run are not loaded; a full
 refresh (:mod:`benefitlake.plans.build`) picks them up.
@@ -41,11 +41,20 @@ TABLES = {
 }
 
 
-def high_water_mark(warehouse: Warehouse, table: str, column: str) -> int | None:
-    """Greatest ``column`` of the target in microseconds, or None for a missing or empty target."""
-    if not warehouse.exists(table):
-        return None
-    return warehouse.read(table).agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+def high_water_mark(warehouse: Warehouse, table: str) -> int | None:
+    """The mark that the last finished run left, in microseconds; None before the first one."""
+    mark = f"{table}_mark"
+    return warehouse.read(mark).first()[0] if warehouse.exists(mark) else None
+
+
+def commit_mark(warehouse: Warehouse, table: str, column: str) -> None:
+    """Record the target's greatest ``column`` once its upsert is complete.
+
+    A run that dies between the writes of its upsert leaves the old mark, so the
+    next run reads the same rows again and replaces what was already stored.
+    """
+    latest = warehouse.read(table).agg(F.max(F.unix_micros(F.col(column))).alias("mark"))
+    warehouse.replace(latest.coalesce(1), f"{table}_mark")
 
 
 def newer_than(source: DataFrame, column: str, mark: int | None) -> DataFrame:
@@ -64,13 +73,14 @@ def incremental_upsert(
     dedupe_before_derive: bool = False,
 ) -> None:
     """One incremental run: filter by the mark, derive, keep the newest per key, upsert."""
-    batch = newer_than(source, version, high_water_mark(warehouse, table, version))
+    batch = newer_than(source, version, high_water_mark(warehouse, table))
     if dedupe_before_derive:
         batch = latest_per_key(batch, key, [version])
         derived = derive(batch)
     else:
         derived = latest_per_key(derive(batch), key, [version])
     warehouse.upsert(derived, table, key)
+    commit_mark(warehouse, table, version)
 
 
 def dedupe_employers(employers: DataFrame) -> DataFrame:

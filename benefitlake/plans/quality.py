@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,15 +31,21 @@ class CheckedTables(Mapping):
         self.build = build
         self._maintained: dict[str, DataFrame] = {}
 
+    @cached_property
+    def _loads(self):
+        """The incremental loads behind every maintained table; each runs once."""
+        from benefitlake.plans.incremental import IncrementalLoads
+
+        return IncrementalLoads(self.build.spark, self.build.raw.raw_dir, warehouse=self.build.warehouse.path("maintained"))
+
     def _maintained_table(self, name: str) -> DataFrame:
         if name not in self._maintained:
             from benefitlake.operators.housing.payments import member_housing_summary
             from benefitlake.operators.income.verification import income_match
             from benefitlake.operators.pension.analytics import employer_member_summary
-            from benefitlake.plans.incremental import IncrementalLoads, dedupe_employers
+            from benefitlake.plans.incremental import dedupe_employers
 
-            loads = IncrementalLoads(self.build.spark, self.build.raw.raw_dir, warehouse=self.build.warehouse.path("maintained"))
-            raw = self.build.raw
+            loads, raw = self._loads, self.build.raw
             if name == "employer_member_summary":
                 df = employer_member_summary(loads.contributions(), dedupe_employers(raw.employers), loads.run_ts)
             elif name == "member_housing_summary":

@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benefitlake.defaults import MEMBERS_CUTOFF
+from benefitlake.functions.dates import lit_instant
 from benefitlake.operators.governance import publish
+from benefitlake.operators.housing import lapses
 from benefitlake.operators.monitoring import logs
 from benefitlake.operators.overview.member_overview import member_overview as overview
-from benefitlake.operators.pension import analytics
+from benefitlake.operators.pension import analytics, history
 from benefitlake.operators.pension.contributions import ENRICHED_COLUMNS
 from benefitlake.plans.build import WarehouseBuild
 from benefitlake.plans.incremental import IncrementalLoads, dedupe_employers
-from benefitlake.session import ensure_utc
+from benefitlake.session import ensure_utc, new_warehouse_root
 from benefitlake.sources.raw import RawTables
-from benefitlake.sources.tables import PERIOD_PARTITION
+from benefitlake.sources.tables import PERIOD_PARTITION, Warehouse
 
 DEFAULT_READER_ROLE = "analyst"
 
@@ -73,7 +76,7 @@ def subject_access_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Export everything held on the 100 smallest person ids."""
     raw = _raw(spark, raw_dir)
     tables = {name: getattr(raw, name) for name in (*publish.SUBJECT_TABLES, "payments")}
-    return publish.subject_access_export(tables, publish.default_requests(raw.members, 100), requests_bound=100)
+    return publish.subject_access_export(tables, publish.default_requests(raw.members, 100))
 
 
 def row_access_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -244,3 +247,27 @@ def employer_late_risk_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, scores = late_model.fit_and_score(labelled, hours)
     written = build.warehouse.replace(scores, "pension_gold/late_payment_scores")
     return late_model.employer_late_risk_ranking(written, labelled, build.raw.employers)
+
+
+def member_history(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each member's record with its validity period.
+
+    With a ``warehouse`` folder the rows join the history kept there. Without
+    one, the history is built in a new folder by two runs, as two nightly loads would.
+    """
+    ensure_utc(spark)
+    members = RawTables(spark, raw_dir).members
+    store = Warehouse(spark, warehouse or new_warehouse_root(spark, "member_history"))
+    if warehouse is None:
+        first = F.col("last_updated") < lit_instant(MEMBERS_CUTOFF)
+        history.record_versions(store, members.where(first))
+        members = members.where(~first)
+    history.record_versions(store, members)
+    return history.member_history(store)
+
+
+def member_benefit_interaction(spark: SparkSession, raw_dir: str, lapse_months: int = lapses.LAPSE_MONTHS) -> DataFrame:
+    """Months in which people receive housing benefit, and whether their pension contributions lapsed."""
+    ensure_utc(spark)
+    raw = RawTables(spark, raw_dir)
+    return lapses.member_benefit_interaction(raw.applications, raw.payments, raw.contributions, lapse_months)

@@ -39,8 +39,11 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            # No folder, or one without files: nothing was stored yet. Any other error is the caller's to see.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     # ------------------------------------------------------------ full tables
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -137,6 +140,9 @@ class Warehouse:
         path = self.path(name)
         if not self.exists(name):
             self._write_buckets(batch, path, mode="overwrite")
+            # A partitioned write of no rows leaves no file; this one holds the schema.
+            empty = self.spark.createDataFrame([], batch.drop(BUCKET).schema)
+            empty.coalesce(1).write.mode("append").parquet(f"{path}/{BUCKET}=0")
             return
         target = self.spark.read.parquet(path)
         if any(c not in target.columns for c in batch.columns):
@@ -191,7 +197,8 @@ class Warehouse:
     ) -> None:
         """Partition a table by an expression and cluster rows inside each folder.
 
-        Rows are range-partitioned on the clustering columns, so one hot value is
+        Rows are range-partitioned on the folder and the clustering columns and
+        sorted by them, which the writer keeps within each file. One hot value is
         split over several tasks and files instead of landing in one task; there
         are at least as many ranges as input splits, so a range stays near the
         size of a split however large the table.
@@ -199,8 +206,8 @@ class Warehouse:
         n = files_per_range or max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
         (
             df.withColumn(partition_name, partition_by)
-            .repartitionByRange(n, *cluster_by)
-            .sortWithinPartitions(*cluster_by)
+            .repartitionByRange(n, partition_name, *cluster_by)
+            .sortWithinPartitions(partition_name, *cluster_by)
             .write.mode("overwrite")
             .partitionBy(partition_name)
             .parquet(self.path(name))
