@@ -60,13 +60,23 @@ def risk_band_from_rate(late, n):
     )
 
 
+MEMBER_KEYS = ["cpr_number", "member_name", "member_age"]
+
+
+def _period_text(month: str):
+    """The stored form, YYYY-MM, of a month kept as the number YYYYMM."""
+    return F.when(F.col(month).isNotNull(), F.format_string("%04d-%02d", F.floor(F.col(month) / 100), F.col(month) % 100))
+
+
 def member_contribution_summary(
     contributions_enriched: DataFrame, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS
 ) -> DataFrame:
     """Lifetime value, lateness, anomalies and recent value per (member id, name, age).
 
     Orphan contributions form their own groups; members without contributions
-    are absent.  Periods are compared as stored strings.
+    are absent.  Periods are compared as stored strings: the valid ones, whose
+    order is that of their months, as numbers, so the facts are grouped by hash
+    instead of being sorted; the few malformed ones in a grouping of their own.
     """
     start = period_start(F.col("contribution_period"))
     recent_from = F.add_months(lit_date(as_of), -6)
@@ -74,26 +84,29 @@ def member_contribution_summary(
     late = count_true(F.col("is_late"))
     n = F.count(F.lit(1))
     days = F.when(F.col("is_late"), F.col("days_late")).otherwise(F.lit(0))
-    grouped = contributions_enriched.groupBy("cpr_number", "member_name", "member_age").agg(
+    month = F.year(start) * 100 + F.month(start)
+    malformed = contributions_enriched.where(start.isNull() & F.col("contribution_period").isNotNull())
+    odd = malformed.groupBy(*MEMBER_KEYS).agg(
+        F.min("contribution_period").alias("first_odd"), F.max("contribution_period").alias("last_odd")
+    )
+    grouped = contributions_enriched.groupBy(*MEMBER_KEYS).agg(
         n.alias("total_contributions"),
         F.sum("total_amount").alias("lifetime_contribution_value"),
         mean(F.col("total_amount")).alias("avg_contribution_amount"),
-        F.min("contribution_period").alias("first_contribution_period"),
-        F.max("contribution_period").alias("last_contribution_period"),
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
         late.alias("late_payment_count"),
         mean(days).alias("avg_days_late"),
         count_true(F.col("is_anomaly")).alias("anomaly_count"),
         F.sum(F.when(start >= recent_from, F.col("total_amount")).otherwise(zero)).alias("recent_6m_contributions"),
     )
-    return grouped.select(
-        "cpr_number",
-        "member_name",
-        "member_age",
+    return join_on_keys_null_safe(grouped, odd, MEMBER_KEYS).select(
+        *MEMBER_KEYS,
         "total_contributions",
         "lifetime_contribution_value",
         "avg_contribution_amount",
-        "first_contribution_period",
-        "last_contribution_period",
+        F.least(_period_text("first_month"), "first_odd").alias("first_contribution_period"),
+        F.greatest(_period_text("last_month"), "last_odd").alias("last_contribution_period"),
         "late_payment_count",
         "avg_days_late",
         ratio(F.col("late_payment_count"), F.col("total_contributions")).alias("late_payment_rate"),

@@ -148,7 +148,8 @@ class IncrementalLoads:
 
     # ---------------------------------------------------- contributions
     def contributions_run(self, source: DataFrame) -> None:
-        members = self.members()
+        """One run over the members as last loaded."""
+        members = self.warehouse.read(TABLES["members"]).select(MEMBERS_CLEAN_COLUMNS)
         employers = dedupe_employers(self.raw.employers)
 
         def derive(batch: DataFrame) -> DataFrame:
@@ -162,6 +163,7 @@ class IncrementalLoads:
     def _load_contributions(self) -> None:
         if "contributions" in self._loaded:
             return
+        self._load_members()
         contributions = self.raw.contributions
         self.contributions_run(self._before_cutoff(contributions, "created_at", "contributions"))
         self.contributions_run(contributions)
@@ -174,7 +176,8 @@ class IncrementalLoads:
 
     # ----------------------------------------------------- applications
     def applications_run(self, source: DataFrame) -> None:
-        members = self.members()
+        """One run over the members as last loaded."""
+        members = self.warehouse.read(TABLES["members"]).select(MEMBERS_CLEAN_COLUMNS)
 
         def derive(batch: DataFrame) -> DataFrame:
             return applications_enriched(batch, members, self.run_ts)
@@ -187,6 +190,7 @@ class IncrementalLoads:
     def _load_applications(self) -> None:
         if "applications" in self._loaded:
             return
+        self._load_members()
         applications = self.raw.applications
         self.applications_run(self._before_cutoff(applications, "last_updated", "applications"))
         self.applications_run(applications)
@@ -207,4 +211,3 @@ class IncrementalLoads:
         self.members_run(self._before_cutoff(members, "last_updated", "members"), drop_columns=(new_column,))
         self.members_run(members)
         return self.warehouse.read(TABLES["members"]).select(MEMBERS_CLEAN_COLUMNS)
-

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from benefitlake.defaults import MEMBERS_CUTOFF
 from benefitlake.functions.dates import lit_instant
 from benefitlake.operators.governance import publish
-from benefitlake.operators.housing import lapses
+from benefitlake.operators.housing import forecast, lapses, signals
 from benefitlake.operators.monitoring import logs
 from benefitlake.operators.overview.member_overview import member_overview as overview
-from benefitlake.operators.pension import analytics, history
+from benefitlake.operators.pension import analytics, behaviour, coverage, history
 from benefitlake.operators.pension.contributions import ENRICHED_COLUMNS
 from benefitlake.plans.build import WarehouseBuild
 from benefitlake.plans.incremental import IncrementalLoads, dedupe_employers
@@ -271,3 +271,39 @@ def member_benefit_interaction(spark: SparkSession, raw_dir: str, lapse_months:
     ensure_utc(spark)
     raw = RawTables(spark, raw_dir)
     return lapses.member_benefit_interaction(raw.applications, raw.payments, raw.contributions, lapse_months)
+
+
+# --------------------------------------------- payers, coverage and budget
+def unusual_contributions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contributions more than half off the median of the member's preceding year."""
+    return behaviour.unusual_contributions(_raw(spark, raw_dir).contributions)
+
+
+def payment_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members grouped by how late, how regularly and in what amounts they are paid for."""
+    shares = behaviour.payment_shares(_raw(spark, raw_dir).contributions)
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "payment_patterns"))
+    return behaviour.payment_patterns(warehouse.replace(shares, "pension_gold/payment_shares"))
+
+
+def member_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Members, contributors and value by age group, region and gender, with subtotals."""
+    raw = _raw(spark, raw_dir)
+    return coverage.member_demographics(raw.members, raw.contributions)
+
+
+def employment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Declared employments without contributions, and contributions without a declared employment."""
+    raw = _raw(spark, raw_dir)
+    return coverage.employment_reconciliation(raw.employments, raw.contributions)
+
+
+def application_fraud_signals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applications with a doubtful income, an unknown applicant or a benefit paid twice in a month."""
+    raw = _raw(spark, raw_dir)
+    return signals.application_fraud_signals(raw.applications, raw.members, raw.payments, raw.tax_income)
+
+
+def benefit_budget_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected housing benefit of the next twelve months, beside what was paid."""
+    return forecast.benefit_budget_forecast(_raw(spark, raw_dir).payments)
