@@ -9,11 +9,14 @@ lists can be built around centroids.
 * A vector joins every list whose centroid is nearly as close as the closest
   one, so a neighbour across a boundary is still found.
 * Centroids are searched over an in-memory neighbour graph.
-* A query reads the lists whose distance is within a ratio of its closest one.
+* A query selects the lists whose distance is within a ratio of its closest one.
+* Lists that come from the same halvings lie side by side on a shelf. A shelf
+  holds a vector once and gives a query one result, however many of its lists
+  they share; so a query costs as many partial results as it reads shelves.
 
 Equal vectors are indexed once, with as many of their smallest ids as a result
-can show. Lists and queries are dealt out in bounded parts, so no task holds a
-whole popular list.
+can show. Shelves and queries are dealt out in bounded parts, so no task holds
+a whole popular shelf.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ from pyspark.sql import functions as F
 
 from benefitlake.llm.texts import written
 
-PART = 4096
+# Neighbouring lists on a shelf, and the bytes of vectors that one part of a shelf holds.
+SHELF = 16
+PART = 16 << 20
 
 
 @dataclass
@@ -132,22 +137,23 @@ def nearest(
     points = np.stack(chosen["embedding"]) if len(chosen) else np.stack([held.first()["embedding"]])
     centroids = Centroids.fit(points, max(1, min(count // list_size, len(points) // 8)), reach)
 
-    listed = written(_listed(held, "ids array<long>", centroids, ratios[0], most[0], reach), f"{root}/lists")
+    listed = written(_shelved(held, centroids, ratios[0], most[0], reach), f"{root}/shelves")
     asked = usable(queries).select(F.array("vec_id").alias("ids"), "embedding")
-    asked = written(_listed(asked, "ids array<long>", centroids, ratios[1], most[1], 0.0), f"{root}/queries")
-    # Lists and their queries meet in parts of about PART rows each.
+    asked = written(_shelved(asked, centroids, ratios[1], most[1], 0.0), f"{root}/queries")
+    # Shelves and their queries meet in parts of about PART bytes each.
+    part = max(1, PART // (8 * points.shape[1]))
     sizes = [
-        t.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name)) for t, name in ((listed, "across"), (asked, "down"))
+        t.groupBy("shelf").agg(F.ceil(F.count("*") / part).cast("int").alias(name)) for t, name in ((listed, "across"), (asked, "down"))
     ]
-    grid = sizes[0].join(sizes[1], "list")
+    grid = sizes[0].join(sizes[1], "shelf")
     own = lambda parts: F.pmod(F.xxhash64("ids"), F.col(parts)).cast("int")
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    left = listed.join(grid, "list").select("list", own("across").alias("x"), each("down").alias("y"), "ids", "embedding")
-    right = asked.join(grid, "list").select("list", own("down").alias("y"), each("across").alias("x"), "ids", "embedding")
-    key = ["list", "x", "y"]
+    left = listed.join(grid, "shelf").select("shelf", own("across").alias("x"), each("down").alias("y"), "ids", "embedding")
+    right = asked.join(grid, "shelf").select("shelf", own("down").alias("y"), each("across").alias("x"), "ids", "embedding")
+    key = ["shelf", "x", "y"]
 
-    def compare(lists: pa.Table, queries: pa.Table) -> pa.Table:
-        return _best(lists, queries, k)
+    def compare(shelf: pa.Table, queries: pa.Table) -> pa.Table:
+        return _best(shelf, queries, k)
 
     found = left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -163,8 +169,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def _listed(vectors: DataFrame, ids: str, centroids: Centroids, ratio: float, most: int, reach: float) -> DataFrame:
-    """One row for each vector and list it belongs to."""
+def _shelved(vectors: DataFrame, centroids: Centroids, ratio: float, most: int, reach: float) -> DataFrame:
+    """One row for each vector and shelf that holds a list it belongs to."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,22 +179,23 @@ def _listed(vectors: DataFrame, ids: str, centroids: Centroids, ratio: float, mo
                 part = batch.slice(start, 1024)
                 plain = _matrix(part.column("embedding"))
                 row, number = shared.value.lists(level(plain, reach), ratio, most)
+                row, shelf = np.unique([row, number // SHELF], axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number, pa.int32()), part.column("ids").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
-                    ["list", "ids", "embedding"],
+                    [pa.array(shelf, pa.int32()), part.column("ids").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
+                    ["shelf", "ids", "embedding"],
                 )
 
-    return vectors.select("ids", "embedding").mapInArrow(run, f"list int, {ids}, embedding array<double>")
+    return vectors.select("ids", "embedding").mapInArrow(run, "shelf int, ids array<long>, embedding array<double>")
 
 
-def _best(lists: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best vectors of one part of a list for each query."""
+def _best(shelf: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best vectors of one part of a shelf for each query."""
     out: list[tuple[int, int, float]] = []
-    if lists.num_rows and queries.num_rows:
-        points, ids = _matrix(lists.column("embedding")), lists.column("ids").to_pylist()
+    if shelf.num_rows and queries.num_rows:
+        points, ids = _matrix(shelf.column("embedding")), shelf.column("ids").to_pylist()
         asked, names = _matrix(queries.column("embedding")), queries.column("ids").to_pylist()
-        for at in range(0, len(asked), 256):
-            scores = asked[at : at + 256] @ points.T
+        for at in range(0, len(asked), 64):
+            scores = asked[at : at + 64] @ points.T
             kept = min(k + 8, len(points))
             for (name,), query, row in zip(names[at:], asked[at:], np.argpartition(-scores, kept - 1, axis=1)[:, :kept]):
                 # Summed row by row, so that equal vectors score alike wherever they lie.

@@ -112,17 +112,20 @@ def test_vector_search_recall_and_odd_vectors(spark):
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(4000, None), (4001, [0.0] * 16), (4002, [float("nan")] * 16), (4003, [None] * 16), (4004, [float("inf")] * 16)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = vector_search.nearest(vectors, vectors.where("vec_id % 40 = 0"), new_warehouse_root(spark, "test-vectors"), k=10).collect()
-    got = {}
-    for r in sorted(found, key=lambda r: (r.query_id, r["rank"])):
-        got.setdefault(r.query_id, []).append(r.vec_id)
-    hits = 0
-    for query in range(0, 4000, 40):
-        score = (points * points[query]).sum(axis=1)
-        best = [i for i in np.lexsort((np.arange(4000), -score)) if i != query][:10]
-        hits += len({*best} & {*got[query]})
-        assert len(got[query]) == 10
-    assert hits >= 0.9 * 1000
+    # Lists of 400 fit on one shelf; lists of 20 take several.
+    for size in (400, 20):
+        root = new_warehouse_root(spark, "test-vectors")
+        found = vector_search.nearest(vectors, vectors.where("vec_id % 40 = 0"), root, k=10, list_size=size).collect()
+        got = {}
+        for r in sorted(found, key=lambda r: (r.query_id, r["rank"])):
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        hits = 0
+        for query in range(0, 4000, 40):
+            score = (points * points[query]).sum(axis=1)
+            best = [i for i in np.lexsort((np.arange(4000), -score)) if i != query][:10]
+            hits += len({*best} & {*got[query]})
+            assert len(got[query]) == 10
+        assert hits >= 0.9 * 1000
     assert vector_search.nearest(vectors.limit(0), vectors, new_warehouse_root(spark, "test-vectors")).count() == 0
 
 
