@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from benefitlake.llm.pieces import PieceIds, byte_symbols
 from benefitlake.llm.texts import slices, written
@@ -69,13 +70,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The model alone, on words laid end to end. Byte 0xFF, which no UTF-8 text holds, stands between them.
         self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = Split(byte_symbols()[0xFF], "isolated")
+        self.between = self.model.token_to_id(byte_symbols()[0xFF])
         self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
         self.cut = re.compile(r"(?<=\S)(?= \S)")
         self.words = regex.compile(WORDS)
         self.symbols = dict(enumerate(byte_symbols()))
-        self.ids = PieceIds(self._encode, 200_000)
-        self.word_ids = PieceIds(self._merge, 100_000)
+        self.ids = PieceIds(self._encode, 300_000)
+        self.word_ids = PieceIds(self._merge, 400_000)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [[t] if any(s in t for s in self.special) else self.cut.split(t) for t in texts]
@@ -97,7 +101,11 @@ class Encoder:
         return flat, sizes
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _laid(self.model, [w.encode().decode("latin-1").translate(self.symbols) for w in words])
+        parts = ("\udcff".join([*words[i : i + 5000], ""]) for i in range(0, len(words), 5000))
+        symbols = [p.encode(errors="surrogateescape").decode("latin-1").translate(self.symbols) for p in parts]
+        ids = np.concatenate([np.array(e.ids, "i4") for e in self.model.encode_batch_fast(symbols, add_special_tokens=False)])
+        last = ids == self.between
+        return ids[~last], np.diff(np.flatnonzero(last), prepend=-1) - 1
 
 
 def _laid(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
