@@ -160,7 +160,7 @@ def write_tokens(tokens: DataFrame, path: str, root: str, block: int = 1 << 18)
     ``block`` tokens, or one longer document.
     """
     spark = tokens.sparkSession
-    packed = written(tokens, f"{root}/packed")
+    packed = written(tokens, f"{root}/packed", compression="zstd")
     counts = packed.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranked = [r.id for r in counts.orderBy(F.desc("n"), "id").select("id").toLocalIterator()]
     spark.createDataFrame([(ranked,)], "ids array<long>").write.parquet(f"{path}/ranks")
@@ -190,7 +190,7 @@ def write_tokens(tokens: DataFrame, path: str, root: str, block: int = 1 << 18)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         packed.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n", "control", "data")
-        .mapInArrow(run, BLOCK).write.parquet(f"{path}/blocks")
+        .mapInArrow(run, BLOCK).write.option("compression", "zstd").parquet(f"{path}/blocks")
     )
 
 
