@@ -54,15 +54,19 @@ def task_run_history(
 
 
 def run_intervals(task_log: DataFrame, unit: str = "second", limit: int = 50) -> DataFrame:
-    """Latest run-log rows with the time since the same task's previous run."""
-    previous = F.lag("execution_time").over(Window.partitionBy("task_name").orderBy("execution_time", "log_id"))
-    with_gap = task_log.select(
-        "task_name",
-        "rows_processed",
-        "execution_time",
-        "log_id",
-        unit_boundaries(previous, F.col("execution_time"), unit).alias("since_last_run"),
+    """Latest run-log rows with the time since the same task's previous run.
+
+    The latest ``limit`` rows and their predecessors are among the newest
+    ``limit + 1`` of each task, which Spark picks out before it shuffles; so a task
+    that fills most of the log costs no more than another.
+    """
+    newest = Window.partitionBy("task_name").orderBy(F.desc("execution_time"), F.desc("log_id"))
+    recent = (
+        task_log.select("task_name", "rows_processed", "execution_time", "log_id", F.row_number().over(newest).alias("place"))
+        .where(F.col("place") <= limit + 1)
     )
+    previous = F.lead("execution_time").over(newest)
+    with_gap = recent.withColumn("since_last_run", unit_boundaries(previous, F.col("execution_time"), unit))
     return (
         with_gap.orderBy(F.col("execution_time").desc(), F.col("log_id").desc())
         .limit(limit)

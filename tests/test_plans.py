@@ -59,6 +59,12 @@ def test_look_back_filter_reaches_the_scan(spark, sf0001):
     assert "GreaterThanOrEqual(scheduled_time" in text and "EqualTo(state,FAILED)" in text
 
 
+def test_run_intervals_pick_newest_rows_before_the_shuffle(spark, sf0001):
+    text = plan_text(reports.run_intervals(spark, sf0001))
+    # The plan is printed from the result down to the scan.
+    assert "WindowGroupLimit" in text[text.rindex("Exchange hashpartitioning") :]
+
+
 def test_summary_reads_only_needed_columns(spark, sf0001):
     build = WarehouseBuild(spark, sf0001, label="plan-columns")
     from benefitlake.operators.pension.summaries import member_contribution_summary

@@ -280,6 +280,8 @@ def test_task_history_boundaries_and_short_look_back(spark):
     ])
     gaps = {r["rows_processed"]: r["since_last_run"] for r in run_intervals(log, unit="minute").collect()}
     assert gaps == {5: None, 6: 61, 7: 0}
+    # The oldest row returned still finds its predecessor, which is not returned itself.
+    assert [(r["rows_processed"], r["since_last_run"]) for r in run_intervals(log, "minute", 2).collect()] == [(7, 0), (6, 61)]
 
 
 def test_upsert_appends_new_keys_and_compaction_keeps_rows(spark, tmp_path):
