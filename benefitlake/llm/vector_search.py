@@ -8,8 +8,10 @@ lists can be built around centroids.
   along its main direction, which gives lists of like size.
 * A vector joins every list whose centroid is nearly as close as the closest
   one, so a neighbour across a boundary is still found.
-* Centroids are searched over an in-memory neighbour graph.
+* Centroids are searched over an in-memory neighbour graph; a search for many of
+  them compares them all.
 * A query selects the lists whose distance is within a ratio of its closest one.
+  How many it may read grows with the number of lists, so that recall holds.
 * Lists that come from the same halvings lie side by side on a shelf. A shelf
   holds a vector once and gives a query one result, however many of its lists
   they share; so a query costs as many partial results as it reads shelves.
@@ -34,6 +36,8 @@ from benefitlake.llm.texts import written
 # Neighbouring lists on a shelf, and the bytes of vectors that one part of a shelf holds.
 SHELF = 16
 PART = 16 << 20
+# A query may read at least this share of all lists.
+READ = 1 / 16
 
 
 @dataclass
@@ -56,9 +60,13 @@ class Centroids:
         return cls(points, np.concatenate([links, far], axis=1), reach)
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Centroid numbers and distances near each vector, nearest first, by beam search over the graph."""
+        """Centroid numbers and distances near each vector, nearest first: all compared, or by beam search over the graph."""
         rows, count = np.arange(len(vectors))[:, None], len(self.points)
         width = min(width, count)
+        if 8 * width >= count:
+            cost = _distance(vectors, self.points)
+            order = np.argsort(cost, axis=1, kind="stable")[:, :width]
+            return order, cost[rows, order]
         start = np.linspace(0, count - 1, width).astype(int)
         beam = np.broadcast_to(start, (len(vectors), width)).copy()
         cost = _distance(vectors, self.points[start])
@@ -124,7 +132,8 @@ def nearest(
     incomplete and non-finite vectors take no part. Ties go to the smaller
     ``vec_id``. The centroids are fitted on about ``sample`` vectors; every
     vector is indexed. ``ratios`` and ``most`` bound the lists that a vector
-    joins and that a query reads.
+    joins and that a query reads; where there are many lists, a query reads up to
+    the share ``READ`` of them.
     """
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
     held = usable(vectors).withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
@@ -139,7 +148,8 @@ def nearest(
 
     listed = written(_shelved(held, centroids, ratios[0], most[0], reach), f"{root}/shelves")
     asked = usable(queries).select(F.array("vec_id").alias("ids"), "embedding")
-    asked = written(_shelved(asked, centroids, ratios[1], most[1], 0.0), f"{root}/queries")
+    read = max(most[1], int(READ * len(centroids.points)))
+    asked = written(_shelved(asked, centroids, ratios[1], read, 0.0), f"{root}/queries")
     # Shelves and their queries meet in parts of about PART bytes each.
     part = max(1, PART // (8 * points.shape[1]))
     sizes = [

@@ -129,6 +129,17 @@ def test_vector_search_recall_and_odd_vectors(spark):
     assert vector_search.nearest(vectors.limit(0), vectors, new_warehouse_root(spark, "test-vectors")).count() == 0
 
 
+def test_vector_search_keeps_its_recall_over_many_lists(spark):
+    points = np.random.default_rng(8).normal(size=(20_000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    root = new_warehouse_root(spark, "test-vectors")
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), root, k=10, list_size=9).collect()
+    got = {(r.query_id, r.vec_id) for r in found}
+    best = {(q, i) for q in range(0, 20_000, 100) for i in np.argsort(-(points @ points[q]))[:11].tolist() if i != q}
+    assert len(got & best) >= 0.9 * len(best)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     def text(toxic):
