@@ -203,14 +203,19 @@ def _best(shelf: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     out: list[tuple[int, int, float]] = []
     if shelf.num_rows and queries.num_rows:
         points, ids = _matrix(shelf.column("embedding")), shelf.column("ids").to_pylist()
+        first, longest = np.array([i[0] for i in ids]), np.linalg.norm(points, axis=1).max()
         asked, names = _matrix(queries.column("embedding")), queries.column("ids").to_pylist()
         for at in range(0, len(asked), 64):
             scores = asked[at : at + 64] @ points.T
-            kept = min(k + 8, len(points))
-            for (name,), query, row in zip(names[at:], asked[at:], np.argpartition(-scores, kept - 1, axis=1)[:, :kept]):
+            # The query itself may be one of the best. Products differ from exact scores by rounding only.
+            kept = min(k + 1, len(points))
+            least = -np.partition(-scores, kept - 1, axis=1)[:, kept - 1]
+            for (name,), query, products, limit in zip(names[at:], asked[at:], scores, least):
+                row = np.flatnonzero(products >= limit - 1e-14 * len(query) * longest * np.linalg.norm(query))
                 # Summed row by row, so that equal vectors score alike wherever they lie.
                 exact = (points[row] * query).sum(axis=1)
-                near = sorted((-s, i) for s, r in zip(exact.tolist(), row.tolist()) for i in ids[r] if i != name)
+                order = np.lexsort([first[row], -exact])[:kept]
+                near = sorted((-s, i) for s, r in zip(exact[order].tolist(), row[order].tolist()) for i in ids[r] if i != name)
                 out += [(name, i, -s) for s, i in near[:k]]
     columns = list(zip(*out)) or [[], [], []]
     kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}

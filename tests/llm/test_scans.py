@@ -140,6 +140,14 @@ def test_vector_search_keeps_its_recall_over_many_lists(spark):
     assert len(got & best) >= 0.9 * len(best)
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    # Every vector scores 1 against the query, and no two are alike.
+    rows = [(i, [1.0, *(float(i >> b & 1) for b in range(9))]) for i in range(1, 400)] + [(0, [1.0] + [0.0] * 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, vectors.where("vec_id = 0"), new_warehouse_root(spark, "test-vectors"), k=5).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(i, i, 1.0) for i in range(1, 6)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     def text(toxic):
