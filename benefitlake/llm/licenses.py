@@ -47,8 +47,87 @@ TEMPLATES = [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at http://www.eclipse.org/legal/epl-2.0",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+        "for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at"),
+    (
+        "GFDL-1.3-or-later",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
+        "License, Version 1.3 or any later version published by the Free Software Foundation",
+    ),
 ]
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_ENDORSE = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+TEMPLATES += [("BSD-2-Clause", _BSD), ("BSD-3-Clause", _BSD + _ENDORSE)]
+
+for _id, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    _terms = f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    _by = "as published by the Free Software Foundation"
+    TEMPLATES += [
+        (f"{_id}-or-later", f"{_terms} {_by}; either version {_version} of the License, or (at your option) any later version."),
+        (f"{_id}-only", f"{_terms} {_by}; version {_version} of the License."),
+        (f"{_id}-only", f"{_terms} version {_version} {_by}."),
+        (_id, f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+    ]
+
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version in ("4.0 International", "3.0 Unported"):
+        _number = _version.split()[0]
+        TEMPLATES += [
+            (f"CC-{_id}-{_number}", f"This work is licensed under a Creative Commons {_name} {_version} License."),
+            (f"CC-{_id}-{_number}", f"Licensed under CC {_id} {_number}."),
+        ]
+# Some single sentences above belong to these families too.
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
+
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """Pairs of aligned positions, in order in both sequences."""
@@ -128,12 +207,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """One row for each notice: ``doc_id``, ``license``, ``coverage``, and its ``start`` and ``end`` word.
 
     A notice covers at least ``coverage`` of the template's words. Where notices
-    of several templates overlap, the one that aligns more words is returned.
+    of several templates overlap, the one that aligns more words is returned, and
+    of those the one with the higher coverage.
     Null and empty texts hold none. Templates without words are skipped.
     """
     number: dict[bytes, int] = {}
     rows = [(name, np.array([number.setdefault(w, len(number) + 1) for w in split_words(t.encode())])) for name, t in templates]
     rows = [(name, row) for name, row in rows if len(row)]
+    flat = np.concatenate([np.zeros(0, "i8"), *(row for _, row in rows)])
+    first = np.cumsum([0, *(len(row) for _, row in rows)])
+    least = np.array([coverage * len(row) - 1e-9 for _, row in rows])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -142,9 +225,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                 words = np.array([number.get(w, 0) for w in split_words(text)], "i4")
                 if not words.any():
                     continue
-                places = [(c * len(row), name, c, a, b) for name, row in rows for c, a, b in find_notices(words, row, coverage)]
+                # Only templates with enough of their words anywhere in the text can be covered.
+                held = np.zeros(len(number) + 1, bool)
+                held[words] = True
+                near = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(held[flat])])[first]) >= least)
+                places = [
+                    (round(c * len(row)), name, c, a, b)
+                    for name, row in (rows[i] for i in near) for c, a, b in find_notices(words, row, coverage)
+                ]
                 kept: list[tuple] = []
-                for place in sorted(places, key=lambda p: (-p[0], p[1], p[3])):
+                for place in sorted(places, key=lambda p: (-p[0], -p[2], p[1], p[3])):
                     if all(place[4] <= p[3] or place[3] >= p[4] for p in kept):
                         kept.append(place)
                 out += [(doc, *p[1:]) for p in sorted(kept, key=lambda p: p[3])]

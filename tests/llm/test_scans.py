@@ -91,6 +91,17 @@ def test_license_notices_survive_small_changes(spark):
     assert rows[0].start == 7 * 200 and rows[0].coverage == 1 and 0.9 < rows[1].coverage < 1
 
 
+def test_every_common_license_is_told_from_its_relatives(spark):
+    named = {name for name, _ in licenses.TEMPLATES}
+    assert named >= {
+        "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "GPL-2.0-only", "MPL-2.0",
+        "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "CC-BY-SA-4.0",
+    }
+    texts = ["# A small tool.\n# " + text.replace(". ", ".\n# ") + "\nimport os" for _, text in licenses.TEMPLATES]
+    found = sorted((r.doc_id, r.license, r.coverage) for r in licenses.scan_licenses(_docs(spark, texts)).collect())
+    assert found == [(i, name, 1.0) for i, (name, _) in enumerate(licenses.TEMPLATES)]
+
+
 def test_audit_names_every_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * (i % 90)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = fixity.archive_records(pages, per_file=150)
