@@ -6,7 +6,8 @@ and the gaps between them are aligned in the same way, where more words become
 unique. The share of template words aligned is the template's coverage.
 
 A text is scanned in overlapping stretches of twice the template's length. Only
-stretches with enough of the template's words to reach the coverage are aligned.
+stretches with enough of the template's words to reach the coverage are aligned. Where
+notices follow each other, so that no word is unique, shorter stretches are.
 """
 
 from __future__ import annotations
@@ -171,6 +172,38 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
+def _covered(words: np.ndarray, start: int, end: int, goal: list[int], need: int) -> tuple[int, int, int] | None:
+    """Number of aligned words, first and end word, if the stretch holds ``need`` words of the template in place."""
+    pairs = align(words[start:end].tolist(), goal)
+    # Words far from where their neighbours place them are chance matches.
+    middle = np.median([i - j for i, j in pairs]) if pairs else 0
+    pairs = [(i, j) for i, j in pairs if abs(i - j - middle) <= max(2, len(goal) // 4)]
+    return (len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1) if len(pairs) >= need else None
+
+
+def _first_of_many(
+    words: np.ndarray, start: int, end: int, goal: list[int], need: int, held: np.ndarray
+) -> tuple[int, int, int] | None:
+    """The first notice of a stretch in which repeated notices leave no word unique.
+
+    Stretches of the template's length are aligned that begin at one of its first words.
+    """
+    size, best, bag = len(goal), None, Counter(goal)
+    at = np.arange(start, end - need + 1)
+    full = held[np.minimum(at + size, end)] - held[at] >= need
+    for first in at[full & np.isin(words[at], goal[: size - need + 1])].tolist():
+        # A stretch that begins inside the notice before may cover just enough; the next ones cover more.
+        if best and first > best[1] + size - need:
+            break
+        last = min(first + size, end)
+        if (Counter(words[first:last].tolist()) & bag).total() < need:
+            continue
+        place = _covered(words, first, last, goal, need)
+        if place and (not best or place[0] > best[0]):
+            best = place
+    return best
+
+
 def find_notices(words: np.ndarray, template: np.ndarray, least: float) -> list[tuple[float, int, int]]:
     """Coverage, first and end word of every place where the text holds the template.
 
@@ -182,19 +215,16 @@ def find_notices(words: np.ndarray, template: np.ndarray, least: float) -> list[
     starts = np.arange(0, max(1, len(words) - size), size)
     ends = np.minimum(starts + 2 * size, len(words))
     goal = template.tolist()
-    for start, end in zip(starts, ends):
-        at = start
-        while held[end] - held[at] >= need:
-            stretch = words[at:end].tolist()
-            pairs = align(stretch, goal)
-            # Words far from where their neighbours place them are chance matches.
-            middle = np.median([i - j for i, j in pairs]) if pairs else 0
-            pairs = [(i, j) for i, j in pairs if abs(i - j - middle) <= max(2, size // 4)]
-            if len(pairs) < need:
-                break
-            place = (len(pairs) / size, int(at + pairs[0][0]), int(at + pairs[-1][0] + 1))
-            found.append(place)
-            at = place[2]
+    for stretch in zip(starts.tolist(), ends.tolist()):
+        open_ = [stretch]
+        while open_:
+            start, end = open_.pop()
+            if held[end] - held[start] < need:
+                continue
+            place = _covered(words, start, end, goal, need) or _first_of_many(words, start, end, goal, need, held)
+            if place:
+                found.append((place[0] / size, *place[1:]))
+                open_ += [(start, place[1]), (place[2], end)]
     # Overlapping stretches find a notice twice; the better alignment stays.
     kept: list[tuple[float, int, int]] = []
     for place in sorted(found, key=lambda p: (-p[0], p[1])):

@@ -102,6 +102,15 @@ def test_every_common_license_is_told_from_its_relatives(spark):
     assert found == [(i, name, 1.0) for i, (name, _) in enumerate(licenses.TEMPLATES)]
 
 
+def test_license_notices_that_follow_each_other_are_all_found():
+    for size in (5, 40):
+        notice = np.arange(1, size + 1)
+        for before in range(2 * size):
+            words = np.concatenate([np.zeros(before, int), *[notice] * 5, [0]])
+            places = [(1.0, before + i * size, before + (i + 1) * size) for i in range(5)]
+            assert licenses.find_notices(words, notice, 0.8) == places
+
+
 def test_audit_names_every_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * (i % 90)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = fixity.archive_records(pages, per_file=150)
