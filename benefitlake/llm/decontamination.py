@@ -16,13 +16,14 @@ size, so a benchmark of any length works; each block costs one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from benefitlake.llm.texts import encoded, slices, written
 
@@ -213,19 +214,34 @@ def find_contamination(
     one pass; a longer item is a block of its own. Passes before the last write
     the marks found so far below ``root``.
     """
+    return _searched(docs.select("doc_id", "text"), benchmark, root, width, block, _report, FOUND)
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, root: str, width: int = 10, block: int = 1_000_000) -> DataFrame:
+    """``docs`` with every span that ``find_contamination`` finds cut out of ``text``.
+
+    Each row is searched and cut by itself, whatever its ``doc_id``, and keeps all its columns.
+    """
+    return _searched(docs, benchmark, root, width, block, _cut, docs.schema)
+
+
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, root: str, width: int, block: int, finish: Callable, schema: StructType | str
+) -> DataFrame:
+    """What ``finish`` makes of each batch, its texts, and the marked words and items of each text."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text <> ''")
     blocks = -(-(items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block) or 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    docs = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("marks"), F.array().cast("array<string>").alias("items"))
+    docs = docs.select("*", F.lit(None).cast("binary").alias("_marks"), F.array().cast("array<string>").alias("_items"))
     for i in range(blocks):
         held = items.where(part == i).toLocalIterator()
         phrases = Phrases.build([(name, text.encode()) for name, text in held], width)
         if i == blocks - 1:
-            return docs.mapInArrow(_searcher(docs, phrases, last=True), FOUND)
-        docs = written(docs.mapInArrow(_searcher(docs, phrases, last=False), docs.schema), f"{root}/marks-{i}")
+            return docs.mapInArrow(_searcher(docs, phrases, finish), schema)
+        docs = written(docs.mapInArrow(_searcher(docs, phrases, _noted), docs.schema), f"{root}/marks-{i}")
 
 
-def _searcher(docs: DataFrame, phrases: Phrases, last: bool):
+def _searcher(docs: DataFrame, phrases: Phrases, finish: Callable):
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,50 +252,43 @@ def _searcher(docs: DataFrame, phrases: Phrases, last: bool):
             docs = [np.array([number(w, 0) for w in split_words(t)], "i4") for t in texts]
             hit, found = find_phrases(docs, phrases)
             hits = np.split(hit, np.cumsum([len(d) for d in docs])[:-1])
-            for h, old in zip(hits, batch.column("marks").to_pylist()):
+            for h, old in zip(hits, batch.column("_marks").to_pylist()):
                 if old:
                     h |= np.unpackbits(np.frombuffer(old, "u1"), count=len(h)).astype(bool)
             items = [
-                sorted({*old, *(phrases.names[i] for i in new)}) for old, new in zip(batch.column("items").to_pylist(), found)
+                sorted({*old, *(phrases.names[i] for i in new)}) for old, new in zip(batch.column("_items").to_pylist(), found)
             ]
-            if last:
-                spans = [[{"start": a, "end": b} for a, b in word_spans(t, h)] if h.any() else [] for t, h in zip(texts, hits)]
-                rows = {
-                    "doc_id": batch.column("doc_id").cast(pa.int64()),
-                    "n_words": pa.array([len(d) for d in docs], pa.int64()),
-                    "n_hit": pa.array([int(h.sum()) for h in hits], pa.int64()),
-                    "items": pa.array(items, pa.list_(pa.string())),
-                    "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                }
-            else:
-                rows = {
-                    "doc_id": batch.column("doc_id"),
-                    "text": batch.column("text"),
-                    "marks": pa.array([np.packbits(h).tobytes() for h in hits], pa.binary()),
-                    "items": pa.array(items, pa.list_(pa.string())),
-                }
-            yield pa.RecordBatch.from_arrays(list(rows.values()), list(rows))
+            yield finish(batch, texts, hits, items)
 
     return run
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, root: str, width: int = 10) -> DataFrame:
-    """``docs`` with every span found by ``find_contamination`` cut out of ``text``.
-
-    ``doc_id`` must be unique where it isn't null. Rows without one, and rows
-    without a hit, stay as they are.
-    """
-    found = find_contamination(docs.where("doc_id IS NOT NULL"), benchmark, root, width).where("n_hit > 0")
-    hit = written(found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")), f"{root}/spans")
-    # What stays between the spans; SQL positions count from 1.
-    ends = F.concat(F.array(F.lit(0)), F.col("_spans.end"))
-    starts = F.concat(F.col("_spans.start"), F.array(F.char_length("text")))
-    kept = F.transform(
-        F.arrays_zip(ends.alias("at"), starts.alias("to")),
-        lambda x: F.substring(F.col("text"), x["at"] + 1, x["to"] - x["at"]),
-    )
-    return (
-        docs.join(hit, F.col("doc_id") == F.col("_doc"), "left")
-        .withColumn("text", F.when(F.col("_doc").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))
-        .drop("_doc", "_spans")
-    )
+def _noted(batch: pa.RecordBatch, texts: list[bytes], hits: list[np.ndarray], items: list[list[str]]) -> pa.RecordBatch:
+    """The batch with the marks and items found so far."""
+    marks = pa.array([np.packbits(h).tobytes() for h in hits], pa.binary())
+    return pa.RecordBatch.from_arrays([*batch.columns[:-2], marks, pa.array(items, pa.list_(pa.string()))], batch.schema.names)
+
+
+def _report(batch: pa.RecordBatch, texts: list[bytes], hits: list[np.ndarray], items: list[list[str]]) -> pa.RecordBatch:
+    """A row of ``FOUND`` for each document."""
+    spans = [[{"start": a, "end": b} for a, b in word_spans(t, h)] if h.any() else [] for t, h in zip(texts, hits)]
+    rows = {
+        "doc_id": batch.column("doc_id").cast(pa.int64()),
+        "n_words": pa.array([len(h) for h in hits], pa.int64()),
+        "n_hit": pa.array([int(h.sum()) for h in hits], pa.int64()),
+        "items": pa.array(items, pa.list_(pa.string())),
+        "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+    }
+    return pa.RecordBatch.from_arrays(list(rows.values()), list(rows))
+
+
+def _cut(batch: pa.RecordBatch, texts: list[bytes], hits: list[np.ndarray], items: list[list[str]]) -> pa.RecordBatch:
+    """The batch with only what stands outside the marked spans of each text."""
+    kept = batch.column("text").to_pylist()
+    for i, hit in enumerate(hits):
+        if hit.any():
+            starts, ends = zip(*word_spans(texts[i], hit))
+            kept[i] = "".join(kept[i][a:b] for a, b in zip((0, *ends), (*starts, len(kept[i]))))
+    names = batch.schema.names[:-2]
+    columns = [pa.array(kept, c.type) if name == "text" else c for name, c in zip(names, batch.columns)]
+    return pa.RecordBatch.from_arrays(columns, names)

@@ -52,6 +52,16 @@ def test_contaminated_passages_are_cut(spark):
     assert kept == {0: "Été before. , after", 1: "clean text", 2: None}
 
 
+def test_passages_are_cut_from_rows_that_share_or_lack_an_id(spark):
+    one, two = "one two three four five", "six seven eight nine ten"
+    rows = [(1, f"a {one} b", "x"), (1, f"longer {two} c", "y"), (None, f"d {one}", "z"), (None, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    benchmark = spark.createDataFrame([(1, one), (2, two)], "item_id long, text string")
+    for block in (10**6, 10):
+        kept = decontamination.decontaminate(docs, benchmark, new_warehouse_root(spark, "test-leaks"), 5, block).collect()
+        assert sorted(map(tuple, kept), key=lambda r: r[2]) == [(None, None, "n"), (1, "a  b", "x"), (1, "longer  c", "y"), (None, "d ", "z")]
+
+
 def test_patterns_find_the_same_as_plain_regular_expressions():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
