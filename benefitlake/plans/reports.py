@@ -259,7 +259,8 @@ def member_history(spark: SparkSession, raw_dir: str, warehouse: str | None = No
     members = RawTables(spark, raw_dir).members
     store = Warehouse(spark, warehouse or new_warehouse_root(spark, "member_history"))
     if warehouse is None:
-        first = F.col("last_updated") < lit_instant(MEMBERS_CUTOFF)
+        # Rows without a time come with the second run.
+        first = F.coalesce(F.col("last_updated") < lit_instant(MEMBERS_CUTOFF), F.lit(False))
         history.record_versions(store, members.where(first))
         members = members.where(~first)
     history.record_versions(store, members)

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 from conftest import compare_with_sql
+from pyspark.sql import functions as F
 
 from benefitlake.operators.governance.publish import publish_masked_view
 from benefitlake.operators.housing.lapses import MEMBER_BENEFIT_INTERACTION_SQL
@@ -99,6 +100,14 @@ def test_member_history_takes_late_and_repeated_versions(spark, sf0001):
     assert found == {("a", "x", 1, 3, False), ("a", "z", 3, 5, False), ("a", "y", 5, None, True), ("b", "x", 2, None, True)}
 
 
+def test_member_history_keeps_rows_without_a_time(spark, sf0001, tmp_path):
+    members = spark.read.parquet(f"{sf0001}/members.parquet").limit(20)
+    untimed = F.when(F.col("cpr_number") != members.agg(F.min("cpr_number")).first()[0], F.col("last_updated"))
+    members.withColumn("last_updated", untimed).write.parquet(f"{tmp_path}/members.parquet")
+    ids = {r.cpr_number for r in spark.read.parquet(f"{tmp_path}/members.parquet").collect()}
+    assert {r.cpr_number for r in reports.member_history(spark, str(tmp_path)).collect()} == ids
+
+
 def test_member_history_and_benefit_months_match_sql(spark, sf001):
     history = reports.member_history(spark, sf001)
     compare_with_sql(history.select("cpr_number", "valid_from", "valid_to", "is_current"), sf001, MEMBER_HISTORY_SQL)
