@@ -140,15 +140,9 @@ SUBJECT_TABLES = ("members", "contributions", "employments", "applications", "ta
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def default_requests(members: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` smallest distinct person ids, as a request list."""
-    return (
-        members.select("cpr_number")
-        .filter(F.col("cpr_number").isNotNull())
-        .distinct()
-        .orderBy("cpr_number")
-        .limit(n)
-    )
+def default_requests(members: DataFrame) -> DataFrame:
+    """The person ids of all members, as a request list."""
+    return members.select("cpr_number").filter(F.col("cpr_number").isNotNull()).distinct()
 
 
 def subject_access_export(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:

@@ -73,10 +73,10 @@ def sensitive_access_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def subject_access_export(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Export everything held on the 100 smallest person ids."""
+    """Export everything held on every member."""
     raw = _raw(spark, raw_dir)
     tables = {name: getattr(raw, name) for name in (*publish.SUBJECT_TABLES, "payments")}
-    return publish.subject_access_export(tables, publish.default_requests(raw.members, 100))
+    return publish.subject_access_export(tables, publish.default_requests(raw.members))
 
 
 def row_access_filter(spark: SparkSession, raw_dir: str) -> DataFrame:

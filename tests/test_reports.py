@@ -144,7 +144,7 @@ def test_subject_access_export_matches_brute_force(spark, sf0001):
 
     got = [(c, t, json.loads(r)) for c, t, r in spark_rows(reports.subject_access_export(spark, sf0001))]
     members = pq.read_table(f"{sf0001}/members.parquet").to_pylist()
-    requested = sorted({m["cpr_number"] for m in members if m["cpr_number"] is not None})[:100]
+    requested = {m["cpr_number"] for m in members if m["cpr_number"] is not None}
     expected_counts: dict[tuple[str, str], int] = {}
     for table in ("members", "contributions", "employments", "applications", "tax_income"):
         for row in pq.read_table(f"{sf0001}/{table}.parquet").to_pylist():
