@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlake.llm import bpe, decontamination, licenses, line_dedup, simhash_dedup, token_files, toxicity, vector_search
+from benefitlake.llm import bpe, chat, decontamination, licenses, line_dedup, simhash_dedup, token_files, toxicity, vector_search
 from benefitlake.llm import personal_data as personal
 from benefitlake.session import new_warehouse_root
 
@@ -106,3 +106,17 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every license notice in the documents, with its coverage and place."""
     return licenses.scan_licenses(_table(spark, sf_dir, "documents"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Per conversation, read back from its formatted text: its turns and the text that carries loss, as counts and digests."""
+    chats = chat.whole_chats(chat.format_chats(turns)).select(
+        "conv_id", chat.formatted_text(F.col("segments")).alias("text"), chat.trained_text(F.col("segments")).alias("trained")
+    )
+    read = chats.select("conv_id", "text", "trained", chat.read_turns(F.col("text")).alias("turns"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("text").cast("long").alias("formatted_chars"),
+    )
