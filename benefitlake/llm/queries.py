@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlake.llm import bpe, chat, decontamination, licenses, line_dedup, simhash_dedup, token_files, toxicity, vector_search
+from benefitlake.llm import (
+    bpe, chat, decontamination, licenses, line_dedup, runs, simhash_dedup, token_files, toxicity, vector_search,
+)
 from benefitlake.llm import personal_data as personal
 from benefitlake.session import new_warehouse_root
 
@@ -120,3 +122,20 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.char_length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one that repeats most often, and digests of all runs and of the text without them."""
+    def oftener(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    told = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = runs.find_runs(docs.select("doc_id", "text")).withColumn("best", F.aggregate("runs", none, oftener))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(told, lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
