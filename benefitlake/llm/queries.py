@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitlake.llm import (
-    bpe, chat, decontamination, licenses, line_dedup, runs, simhash_dedup, token_files, toxicity, vector_search,
+    bpe, chat, decontamination, licenses, line_dedup, manifest, runs, simhash_dedup, token_files, toxicity, vector_search,
 )
 from benefitlake.llm import personal_data as personal
 from benefitlake.session import new_warehouse_root
@@ -139,3 +139,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(told, lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def proven_records(records: DataFrame, root: str) -> DataFrame:
+    """Per record: whether its claimed digest ``claim`` leads to the dataset's root, along the proof of the original ``leaf``."""
+    proven = manifest.prove(records.withColumnRenamed("doc_id", "key"), root)
+    known = proven.withColumn("folded_root", manifest.folded(F.col("claim"), F.col("path")))
+    return known.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+        F.sha2(F.array_join(F.col("path.digest"), ""), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
