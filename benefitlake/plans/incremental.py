@@ -42,19 +42,12 @@ TABLES = {
 
 
 def high_water_mark(warehouse: Warehouse, table: str) -> int | None:
-    """The mark that the last finished run left, in microseconds; None before the first one."""
-    mark = f"{table}_mark"
-    return warehouse.read(mark).first()[0] if warehouse.exists(mark) else None
+    """The mark that the last finished run left, in microseconds; None before the first one.
 
-
-def commit_mark(warehouse: Warehouse, table: str, column: str) -> None:
-    """Record the target's greatest ``column`` once its upsert is complete.
-
-    A run that dies between the writes of its upsert leaves the old mark, so the
-    next run reads the same rows again and replaces what was already stored.
+    It is stored with the rows it covers, so a run that dies leaves both as they were.
     """
-    latest = warehouse.read(table).agg(F.max(F.unix_micros(F.col(column))).alias("mark"))
-    warehouse.replace(latest.coalesce(1), f"{table}_mark")
+    state = warehouse.state(table)
+    return state and state.mark
 
 
 def newer_than(source: DataFrame, column: str, mark: int | None) -> DataFrame:
@@ -79,8 +72,7 @@ def incremental_upsert(
         derived = derive(batch)
     else:
         derived = latest_per_key(derive(batch), key, [version])
-    warehouse.upsert(derived, table, key)
-    commit_mark(warehouse, table, version)
+    warehouse.upsert(derived, table, key, version)
 
 
 def dedupe_employers(employers: DataFrame) -> DataFrame:

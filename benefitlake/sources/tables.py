@@ -1,20 +1,35 @@
-"""Table storage on plain Parquet folders: replace, append, keyed upsert, layouts.
-
-A :class:`Warehouse` is a folder of tables, one sub-folder per table.  Full
-tables are replaced with ``mode("overwrite")``.  Keyed tables that are upserted
-are partitioned by a hash bucket of their key, so an upsert rewrites only the
-buckets its batch touches instead of the whole table.  Writers are
-single-writer: two jobs must not upsert the same table at once.
+"""Table storage on Parquet folders: atomic replace and append, keyed upserts, layouts.
+
+A :class:`Warehouse` is a folder of tables, one sub-folder per table. Each write
+makes a folder of its own inside it, its *layer*, and one small file,
+``current.json``, names the layers that make up the table. A write counts once
+that file has been swapped, which is a single rename: a job that dies before
+it leaves the table as it was, and readers never see half a write.
+
+An upsert writes its batch as a new layer and touches nothing else. Readers take
+each row from the newest layer that holds its key. When the newest layer reaches a
+tenth of the one below, both are merged, so a table has few layers and a row is
+rewritten seldom, however often small batches arrive.
+
+Writers are single-writer: two jobs must not write the same table at once. Layers
+no longer named stay on disk for readers that still use them;
+:meth:`Warehouse.unused_layers` lists them for a clean-up job.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKET = "_key_bucket"
+CURRENT = "current.json"
+MERGE_AT = 10
 PERIOD_PARTITION = "period_partition"
 EMPTY_PERIOD = "__empty__"
 
@@ -23,19 +38,99 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[key].eqNullSafe(right[key])
 
 
+@dataclass
+class Layer:
+    """One written folder of a table, with its schema (column labels included) and row count."""
+
+    folder: str
+    schema: dict
+    rows: int | None = None
+
+
+@dataclass
+class TableState:
+    """What a table consists of: its layers, oldest first, their key if upserted, and how far it was loaded."""
+
+    layers: list[Layer] = field(default_factory=list)
+    key: str | None = None
+    mark: int | None = None
+
+
 class Warehouse:
     """A folder of Parquet tables addressed by name."""
 
-    def __init__(self, spark: SparkSession, root: str, key_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_buckets = key_buckets
 
-    # ------------------------------------------------------------------ paths
+    # ------------------------------------------------------- current version
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _hadoop(self, path: str):
+        """A path of the storage system, and the file system that holds it."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(conf)
+
+    def state(self, name: str) -> TableState | None:
+        """The table's current layers; None for a table never written, or one written as a plain folder."""
+        path, files = self._hadoop(f"{self.path(name)}/{CURRENT}")
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            told = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return TableState([Layer(**layer) for layer in told["layers"]], told["key"], told["mark"])
+
+    def _publish(self, name: str, state: TableState) -> None:
+        """Make ``state`` the table's current version, in one rename."""
+        jvm = self.spark._jvm
+        current, files = self._hadoop(f"{self.path(name)}/{CURRENT}")
+        fresh, _ = self._hadoop(f"{self.path(name)}/.{uuid.uuid4().hex}.json")
+        stream = files.create(fresh)
+        try:
+            stream.write(json.dumps(asdict(state)).encode())
+        finally:
+            stream.close()
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        overwrite = self.spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), self.spark._jsc.hadoopConfiguration())
+        context.rename(files.makeQualified(fresh), files.makeQualified(current), overwrite)
+
+    def _write(self, df: DataFrame, name: str, count: bool = False) -> Layer:
+        """Write a frame into a folder of its own."""
+        layer = Layer(uuid.uuid4().hex, json.loads(df.schema.json()))
+        df.write.parquet(f"{self.path(name)}/{layer.folder}")
+        if count:
+            # Row counts come from the files' footers.
+            layer.rows = self._read_layer(name, layer).count()
+        return layer
+
+    def _read_layer(self, name: str, layer: Layer) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(layer.schema)).parquet(f"{self.path(name)}/{layer.folder}")
+
+    def _read_layers(self, name: str, layers: list[Layer], key: str | None) -> DataFrame:
+        """The rows of some layers: of rows with one key (NULL matching NULL), those of the newest layer."""
+        frames = [self._read_layer(name, layer) for layer in layers]
+        if key is not None:
+            for i in range(len(frames) - 1):
+                newer = reduce(DataFrame.union, [f.select(key) for f in frames[i + 1 :]])
+                frames[i] = frames[i].join(newer, null_safe_key_match(frames[i], newer, key), "left_anti")
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+    def unused_layers(self, name: str) -> list[str]:
+        """Folders that the current version no longer names: replaced ones, and those of writes that died."""
+        state, (path, files) = self.state(name), self._hadoop(self.path(name))
+        used = {layer.folder for layer in state.layers} if state else set()
+        return [str(f.getPath()) for f in files.listStatus(path) if f.isDirectory() and f.getPath().getName() not in used]
+
     def exists(self, name: str) -> bool:
+        if self.state(name) is not None:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -47,23 +142,22 @@ class Warehouse:
 
     # ------------------------------------------------------------ full tables
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        if BUCKET in df.columns:
-            df = df.drop(BUCKET)
-        return df
+        """A table's current rows. ``schema`` declares the columns of a table written as a plain folder."""
+        state = self.state(name)
+        if state is not None:
+            return self._read_layers(name, state.layers, state.key)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Create or replace a full table and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name, df.schema)
+        """Create or replace a full table and return it as read back. ``df`` may read the table itself."""
+        self._publish(name, TableState([self._write(df, name)]))
+        return self.read(name)
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Create an empty typed table unless the table already exists."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+            self.replace(self.spark.createDataFrame([], schema), name)
 
     def reload(self, df: DataFrame, name: str, schema: StructType) -> tuple[DataFrame, int]:
         """Truncate and reload a fixed-schema table with the named columns of ``df``.
@@ -74,7 +168,9 @@ class Warehouse:
         return self.overwrite_counted(shaped, name)
 
     def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        """Add rows to a table."""
+        state = self.state(name) or TableState()
+        self._add(name, state, self._write(df, name, count=True))
 
     def overwrite_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Save a frame and return it read back with its row count.
@@ -86,106 +182,56 @@ class Warehouse:
         return written, written.count()
 
     # ----------------------------------------------------------- keyed tables
-    def _bucketed(self, df: DataFrame, key: str) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(self.key_buckets)).cast("int"))
-
-    def _write_buckets(self, df: DataFrame, path: str, mode: str) -> None:
-        """Write bucketed rows: ``overwrite`` the table, ``append`` files, or replace
-        only the buckets present (``dynamic``).
-
-        Each bucket is written by several tasks (shuffle partitions divided by
-        buckets), so a large bucket is never funnelled through one task.
-
-        Dynamic overwrite writes new files to a hidden staging folder and swaps
-        each covered bucket folder when the job commits, after every task has
-        read the old files; a failed job leaves the table as it was.
-        """
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.key_buckets)
-        files_per_bucket = max(1, tasks // self.key_buckets)
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != BUCKET]), F.lit(files_per_bucket))
-        writer = df.repartition(tasks, F.col(BUCKET), spread).write.partitionBy(BUCKET)
-        if mode == "dynamic":
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode(mode)
-        writer.parquet(path)
-
-    def upsert(self, batch: DataFrame, name: str, key: str) -> None:
+    def upsert(self, batch: DataFrame, name: str, key: str, version: str | None = None) -> None:
         """Replace target rows whose key (NULL matching NULL) is in ``batch``; insert the rest.
 
-        Nothing is deleted.  ``batch`` must hold one row per key.  Columns the
-        batch adds to the table are added to every row, old rows getting NULL;
-        such a batch rewrites every bucket so all files share one schema.
+        Nothing is deleted. ``batch`` must hold one row per key. Columns the batch
+        adds to the table are added to every row, old rows getting NULL. The
+        greatest time in the column ``version`` is kept as the table's ``mark``,
+        in the same step that makes the batch visible.
         """
-        self._merge(batch, name, key, version=None)
+        state = self.state(name) or TableState()
+        state.key = key
+        layer = self._write(batch, name, count=True)
+        if version is not None:
+            latest = self._read_layer(name, layer).agg(F.max(F.unix_micros(F.col(version)))).first()[0]
+            state.mark = max((m for m in (state.mark, latest) if m is not None), default=None)
+        self._add(name, state, layer)
 
     def upsert_newer(self, batch: DataFrame, name: str, key: str, version: str) -> None:
         """Upsert where a batch row wins only with a strictly greater ``version``.
 
         Target rows win ties, so replaying a batch, or a batch arriving out of
-        order, never lets an older or equal version overwrite a newer one.
+        order, never lets an older or equal version overwrite a newer one. Only
+        the two columns of the target are read.
         """
-        self._merge(batch, name, key, version=version)
-
-    def _merge(self, batch: DataFrame, name: str, key: str, version: str | None) -> None:
-        """Merge a batch holding one row per key into a bucketed table.
-
-        Only the key and bucket columns of the target are scanned to find the
-        buckets that hold a batch key already.  Batch rows of every other
-        bucket are new and are appended; the matched buckets alone are
-        rewritten, by dynamic partition overwrite.  A batch that adds columns
-        rewrites every bucket, so all files share one schema.
-        """
-        batch = self._bucketed(batch, key)
-        path = self.path(name)
-        if not self.exists(name):
-            self._write_buckets(batch, path, mode="overwrite")
-            # A partitioned write of no rows leaves no file; this one holds the schema.
-            empty = self.spark.createDataFrame([], batch.drop(BUCKET).schema)
-            empty.coalesce(1).write.mode("append").parquet(f"{path}/{BUCKET}=0")
-            return
-        target = self.spark.read.parquet(path)
-        if any(c not in target.columns for c in batch.columns):
-            self._write_buckets(self._combine(target, batch, key, version), path, mode="dynamic")
-            return
         batch = batch.persist()
         try:
-            keys = target.select(key, BUCKET)
-            matched = keys.join(batch.select(key), null_safe_key_match(keys, batch, key), "left_semi")
-            buckets = [r[0] for r in matched.select(BUCKET).distinct().collect()]
-            if buckets:
-                in_matched = F.col(BUCKET).isin(buckets)
-                merged = self._combine(target.filter(in_matched), batch.filter(in_matched), key, version)
-                self._write_buckets(merged.select(target.columns), path, mode="dynamic")
-            self._write_buckets(batch.filter(~F.col(BUCKET).isin(buckets)).select(target.columns), path, mode="append")
+            if self.exists(name):
+                stored = self.read(name).select(F.col(key).alias("stored_key"), F.col(version).alias("stored_version"))
+                stored = stored.join(batch.select(key), F.col("stored_key").eqNullSafe(F.col(key)), "left_semi")
+                older = F.coalesce(F.col("stored_version") >= F.col(version), F.col(version).isNull())
+                self.upsert(batch.join(stored, F.col("stored_key").eqNullSafe(F.col(key)) & older, "left_anti"), name, key)
+            else:
+                self.upsert(batch, name, key)
         finally:
             batch.unpersist()
 
-    def compact(self, name: str, buckets: list[int] | None = None) -> None:
-        """Rewrite bucket folders into few files, after many small appends.
-
-        Only the given buckets (all by default) are rewritten, by dynamic
-        partition overwrite; rows and schema are unchanged.
-        """
-        table = self.spark.read.parquet(self.path(name))
-        if buckets is not None:
-            table = table.filter(F.col(BUCKET).isin(buckets))
-        self._write_buckets(table, self.path(name), mode="dynamic")
-
-    @staticmethod
-    def _combine(target: DataFrame, batch: DataFrame, key: str, version: str | None) -> DataFrame:
-        if version is None:
-            kept = target.join(batch.select(key), null_safe_key_match(target, batch, key), "left_anti")
-            merged = kept.unionByName(batch, allowMissingColumns=True)
-        else:
-            both = target.withColumn("_from_target", F.lit(1)).unionByName(
-                batch.withColumn("_from_target", F.lit(0)), allowMissingColumns=True
-            )
-            merged = latest_per_key(both, key, [version, "_from_target"]).drop("_from_target")
-        columns = target.columns + [c for c in merged.columns if c not in target.columns]
-        return merged.select(columns)
-
-    # -------------------------------------------------------------- layouts
+    def _add(self, name: str, state: TableState, layer: Layer) -> None:
+        """Put a layer on top of a table, merging layers that have become too many, and make it current."""
+        known = {f["name"] for old in state.layers for f in old.schema["fields"]}
+        if layer.rows or not state.layers or any(f["name"] not in known for f in layer.schema["fields"]):
+            state.layers.append(layer)
+        while len(state.layers) > 1:
+            below, top = state.layers[-2:]
+            if below.rows is None:
+                below.rows = self._read_layer(name, below).count()
+            if top.rows * MERGE_AT < below.rows:
+                break
+            state.layers[-2:] = [self._write(self._read_layers(name, [below, top], state.key), name, count=True)]
+        self._publish(name, state)
+
+    # --------------------------------------------------------------- layouts
     def write_partitioned(
         self,
         df: DataFrame,

@@ -24,30 +24,55 @@ def _rows(spark, ids, day):
     return spark.createDataFrame([(i, day, stamp) for i in ids], "id string, day int, last_updated timestamp")
 
 
-def test_a_load_that_dies_between_its_writes_is_repeated_in_full(spark, monkeypatch):
-    store = Warehouse(spark, new_warehouse_root(spark, "test-recovery"), key_buckets=4)
+def test_a_load_killed_at_any_write_leaves_the_old_table(spark, monkeypatch):
+    store = Warehouse(spark, new_warehouse_root(spark, "test-recovery"))
     old = _rows(spark, [f"p{i}" for i in range(20)], 1)
     new = old.union(_rows(spark, [f"p{i}" for i in range(15, 60)], 2))
 
     def load(source):
         incremental_upsert(store, "people", source, "last_updated", "id", lambda batch: batch)
 
-    load(old)
-    write, calls = store._write_buckets, []
-
-    def failing(df, path, mode):
-        calls.append(mode)
-        if mode == "append":
-            raise OSError("storage went away")
-        write(df, path, mode)
+    def stored():
+        return {(r.id, r.day) for r in store.read("people").collect()}
 
-    monkeypatch.setattr(store, "_write_buckets", failing)
-    with pytest.raises(OSError):
-        load(new)
-    assert calls == ["dynamic", "append"]
-    monkeypatch.undo()
-    load(new)
-    assert {(r.id, r.day) for r in store.read("people").collect()} == {(f"p{i}", 1 if i < 15 else 2) for i in range(60)}
+    load(old)
+    before, mark = stored(), store.state("people").mark
+    killed = 0
+    while True:
+        calls = []
+
+        def dying(write):
+            def run(*args, **kwargs):
+                calls.append(write)
+                if len(calls) > killed:
+                    raise OSError("the machine went away")
+                return write(*args, **kwargs)
+
+            return run
+
+        with monkeypatch.context() as patch:
+            for step in ("_write", "_publish"):
+                patch.setattr(store, step, dying(getattr(store, step)))
+            try:
+                load(new)
+                break
+            except OSError:
+                killed += 1
+        assert stored() == before and store.state("people").mark == mark
+    # The batch, the merged layers and the swap of the pointer.
+    assert killed == 3
+    assert stored() == {(f"p{i}", 1 if i < 15 else 2) for i in range(60)} and store.state("people").mark > mark
+
+
+def test_a_table_can_be_rebuilt_from_itself(spark):
+    store = Warehouse(spark, new_warehouse_root(spark, "test-replace"))
+    store.replace(_rows(spark, ["a", "b"], 1), "people")
+    reader = store.read("people")
+    store.replace(store.read("people").where("id = 'a'"), "people")
+    store.append(_rows(spark, ["c"], 2), "people")
+    assert {r.id for r in store.read("people").collect()} == {"a", "c"}
+    # A reader that began before the change still finds its files.
+    assert {r.id for r in reader.collect()} == {"a", "b"}
 
 
 def test_an_empty_source_makes_an_empty_table(spark):
@@ -92,7 +117,7 @@ def test_member_history_takes_late_and_repeated_versions(spark, sf0001):
         return tuple(values.get(c) for c in schema.names)
 
     rows = [member("a", "x", 1), member("a", "y", 5), member("a", "z", 3), member("b", "x", 2), member(None, "x", 2)]
-    store = Warehouse(spark, new_warehouse_root(spark, "test-history"), key_buckets=3)
+    store = Warehouse(spark, new_warehouse_root(spark, "test-history"))
     for batch in (rows[:2], rows[2:], rows[:1]):
         nullable = spark.createDataFrame(batch, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema))
         record_versions(store, nullable)

@@ -284,26 +284,28 @@ def test_task_history_boundaries_and_short_look_back(spark):
     assert [(r["rows_processed"], r["since_last_run"]) for r in run_intervals(log, "minute", 2).collect()] == [(7, 0), (6, 61)]
 
 
-def test_upsert_appends_new_keys_and_compaction_keeps_rows(spark, tmp_path):
-    import glob
-
+def test_small_upserts_leave_the_large_layer_alone(spark, tmp_path):
     from benefitlake.sources.tables import Warehouse
 
-    wh = Warehouse(spark, str(tmp_path / "wh"), key_buckets=4)
-    first = members_clean(frame(spark, schemas.MEMBERS, [member(f"0101{i:02d}-0000") for i in range(20)]))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = members_clean(frame(spark, schemas.MEMBERS, [member(f"0101{i:02d}-{j:04d}") for i in range(20) for j in range(20)]))
     wh.upsert(first, "m", "cpr_number")
+    base = wh.state("m").layers[0].folder
     for batch in range(3):
         extra = members_clean(frame(spark, schemas.MEMBERS, [member(f"0202{batch:02d}-{j:04d}") for j in range(5)]))
         wh.upsert(extra, "m", "cpr_number")
-    changed = members_clean(frame(spark, schemas.MEMBERS, [member("010103-0000", city="Moved")]))
-    wh.upsert(changed, "m", "cpr_number")
-    before = sorted(tuple(r) for r in wh.read("m").collect())
-    assert len(before) == 35
-    assert {r["city"] for r in wh.read("m").filter("cpr_number = '010103-0000'").collect()} == {"Moved"}
-    files_before = len(glob.glob(str(tmp_path / "wh" / "m" / "*" / "*.parquet")))
-    wh.compact("m")
-    assert sorted(tuple(r) for r in wh.read("m").collect()) == before
-    assert len(glob.glob(str(tmp_path / "wh" / "m" / "*" / "*.parquet"))) <= files_before
+    moved = [member("010103-0000", city="Moved"), member(None, city="Moved")]
+    wh.upsert(members_clean(frame(spark, schemas.MEMBERS, moved)), "m", "cpr_number")
+    wh.upsert(members_clean(frame(spark, schemas.MEMBERS, [member(None, city="Back")])), "m", "cpr_number")
+    layers = wh.state("m").layers
+    # The large layer was never rewritten, and the small ones were merged among themselves.
+    assert layers[0].folder == base and 2 <= len(layers) <= 3
+    assert base not in str(wh.unused_layers("m")) and wh.unused_layers("m")
+    rows = wh.read("m").collect()
+    assert len(rows) == 416 == len({r["cpr_number"] for r in rows})
+    assert {r["cpr_number"]: r["city"] for r in rows if r["city"] in ("Moved", "Back")} == {"010103-0000": "Moved", None: "Back"}
+    wh.upsert(first, "m", "cpr_number")
+    assert len(wh.state("m").layers) == 1 and wh.read("m").count() == 416
 
 
 def test_income_match_never_pairs_null_keys(spark):
