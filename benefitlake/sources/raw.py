@@ -11,6 +11,12 @@ def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files, as Spark writes it, or as a single file."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+
+
 def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """Read one raw table from ``<raw_dir>/<table>.parquet`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table))

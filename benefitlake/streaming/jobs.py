@@ -1,8 +1,8 @@
 """Streaming jobs over a raw folder: each consumes what has landed and returns its result.
 
-The raw folder is watched for the table's file (``<table>.parquet``, or any
-``<table>*.parquet`` when ``pattern`` says so).  Sinks, result tables and
-checkpoints live in the job's warehouse folder; calling a job again with the
+A job follows ``<table>.parquet`` in the raw folder: one file, or a folder to which
+other jobs add files, as Spark writes its tables.  With ``pattern`` it follows all
+files of the raw folder whose names match.  Sinks, result tables and checkpoints live in the job's warehouse folder; calling a job again with the
 same warehouse resumes from its checkpoint.  ``max_files_per_trigger`` caps
 the files of one micro-batch; by default a run takes everything that has
 landed, in as few batches as the source allows.
@@ -21,15 +21,17 @@ from benefitlake.operators.pension.members import MEMBERS_CLEAN_COLUMNS, members
 from benefitlake.plans.build import WarehouseBuild
 from benefitlake.plans.incremental import IncrementalLoads
 from benefitlake.session import ensure_utc, new_warehouse_root
-from benefitlake.sources.schemas import APPLICATIONS, CONTRIBUTIONS, MEMBERS
+from benefitlake.sources.raw import is_folder, raw_path
+from benefitlake.sources.schemas import RAW_SCHEMAS
 from benefitlake.sources.tables import Warehouse
-from benefitlake.streaming import streams
+from benefitlake.streaming import arrears, streams
 
 STREAM_TABLES = {
     "contributions_sink": "stream/contributions_enriched",
     "members": "stream/members_clean",
     "applications": "stream/applications_enriched",
     "compliance": "stream/employer_compliance",
+    "expected_months": "stream/expected_months",
 }
 
 
@@ -44,11 +46,20 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
     return wh.path(f"_checkpoints/{name}")
 
 
+def _arriving(spark: SparkSession, raw_dir: str, table: str, pattern: str | None, most: int | None) -> DataFrame:
+    """The rows of a raw table as they arrive."""
+    folder = raw_dir
+    if pattern is None:
+        path = raw_path(raw_dir, table)
+        folder, pattern = (path, None) if is_folder(spark, path) else (raw_dir, f"{table}.parquet")
+    return streams.file_stream(spark, folder, RAW_SCHEMAS[table], pattern, most)
+
+
 def contributions_stream(
     spark: SparkSession,
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
-    pattern: str = "contributions.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
@@ -57,7 +68,7 @@ def contributions_stream(
     wh = _warehouse(spark, warehouse, "contributions_stream")
     build = WarehouseBuild(spark, raw_dir, warehouse=wh, as_of=as_of, run_ts=run_ts)
     members, employers = build.members_clean, build.raw.employers
-    source = streams.file_stream(spark, raw_dir, CONTRIBUTIONS, pattern, max_files_per_trigger)
+    source = _arriving(spark, raw_dir, "contributions", pattern, max_files_per_trigger)
     sink = wh.path(STREAM_TABLES["contributions_sink"])
     streams.contributions_stream(
         source,
@@ -72,14 +83,14 @@ def members_change_stream(
     spark: SparkSession,
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
-    pattern: str = "members.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
 ) -> DataFrame:
     """Keep members_clean current from member changes; the newest version per id wins."""
     wh = _warehouse(spark, warehouse, "members_change_stream")
-    source = streams.file_stream(spark, raw_dir, MEMBERS, pattern, max_files_per_trigger)
+    source = _arriving(spark, raw_dir, "members", pattern, max_files_per_trigger)
     streams.change_stream_upsert(
         source,
         lambda df: members_clean(df, as_of, run_ts),
@@ -96,7 +107,7 @@ def applications_change_stream(
     spark: SparkSession,
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
-    pattern: str = "applications.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     as_of: dt.date = AS_OF,
     run_ts: dt.datetime = RUN_TS,
@@ -107,7 +118,7 @@ def applications_change_stream(
     """
     wh = _warehouse(spark, warehouse, "applications_change_stream")
     members = IncrementalLoads(spark, raw_dir, warehouse=wh, as_of=as_of, run_ts=run_ts).members()
-    source = streams.file_stream(spark, raw_dir, APPLICATIONS, pattern, max_files_per_trigger)
+    source = _arriving(spark, raw_dir, "applications", pattern, max_files_per_trigger)
     streams.change_stream_upsert(
         source,
         lambda df: applications_enriched(df, members, run_ts),
@@ -124,13 +135,30 @@ def employer_compliance_stream(
     spark: SparkSession,
     raw_dir: str,
     warehouse: Warehouse | str | None = None,
-    pattern: str = "contributions.parquet",
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running late-payment compliance per employer from the contribution stream."""
     wh = _warehouse(spark, warehouse, "employer_compliance_stream")
-    source = streams.file_stream(spark, raw_dir, CONTRIBUTIONS, pattern, max_files_per_trigger)
+    source = _arriving(spark, raw_dir, "contributions", pattern, max_files_per_trigger)
     streams.employer_compliance_stream(
         source, wh, STREAM_TABLES["compliance"], _checkpoint(wh, "employer_compliance_stream")
     )
     return wh.read(STREAM_TABLES["compliance"]).select(streams.COMPLIANCE_COLUMNS)
+
+
+def missing_contribution_alerts(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse: Warehouse | str | None = None,
+    pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """People whose expected monthly contribution had not arrived by its due date, from the contribution stream."""
+    wh = _warehouse(spark, warehouse, "missing_contribution_alerts")
+    source = _arriving(spark, raw_dir, "contributions", pattern, max_files_per_trigger)
+    arrears.follow_expected_months(
+        source, wh, STREAM_TABLES["expected_months"], _checkpoint(wh, "missing_contribution_alerts")
+    )
+    return arrears.missing_contributions(wh.read(STREAM_TABLES["expected_months"]), as_of)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 import pyarrow.parquet as pq
 from conftest import compare_with_sql, spark_rows
+from pyspark.sql import functions as F
 
 from benefitlake.operators.housing import applications as app_sql
 from benefitlake.operators.pension import contributions as contrib_sql
 from benefitlake.operators.pension import members as member_sql
-from benefitlake.streaming import jobs, streams
+from benefitlake.streaming import arrears, jobs, streams
 from benefitlake.sources.tables import Warehouse
 
 
@@ -95,3 +98,49 @@ def test_employer_compliance_stream_restart(spark, sf0001):
     _land(staged[2], "contributions", 2)
     result = jobs.employer_compliance_stream(spark, folder, warehouse=wh, pattern="contributions-*.parquet", max_files_per_trigger=1)
     compare_with_sql(result, sf0001, streams.EMPLOYER_COMPLIANCE_STREAM_SQL)
+
+
+STREAMS = [
+    (jobs.contributions_stream, "contributions", contrib_sql.CONTRIBUTIONS_ENRICHED_SQL),
+    (jobs.members_change_stream, "members", member_sql.MEMBERS_INCREMENTAL_SQL),
+    (jobs.applications_change_stream, "applications", app_sql.APPLICATIONS_INCREMENTAL_SQL),
+    (jobs.employer_compliance_stream, "contributions", streams.EMPLOYER_COMPLIANCE_STREAM_SQL),
+    (jobs.missing_contribution_alerts, "contributions", arrears.MISSING_CONTRIBUTION_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, table, sql", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+def test_stream_follows_a_table_folder_across_a_restart(spark, sf0001, job, table, sql):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(sf0001):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+    stored = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+    halves = stored.randomSplit([0.5, 0.5], seed=3)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for half in halves:
+        half.repartition(2).write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
+        result = job(spark, folder, warehouse=wh, max_files_per_trigger=1)
+    compare_with_sql(result, sf0001, sql)
+
+
+def test_missing_contribution_alerts_from_one_file(spark, sf001):
+    assert compare_with_sql(jobs.missing_contribution_alerts(spark, sf001), sf001, arrears.MISSING_CONTRIBUTION_ALERTS_SQL)
+
+
+def test_alerts_hang_on_the_last_moment_of_the_due_day(spark):
+    # Made-up arrivals: (person, period, created_at, contribution_id, employer).
+    rows = [
+        ("paid", "2024-01", "2024-02-01 00:00:00", 1, "a"), ("paid", "2024-02", "2024-03-11 23:59:59.999999", 2, "b"),
+        ("late", "2024-01", "2024-02-01 00:00:00", 3, "a"), ("late", "2024-01", "2024-03-11 23:00:00", 4, None),
+        ("late", "2024-01", "2024-03-12 00:00:00", 5, "c"), ("late", "2024-02", "2024-03-12 00:00:00", 6, "a"),
+        ("odd", "2024-13", "2024-02-01 00:00:00", 7, "a"), (None, "2024-01", "2024-02-01 00:00:00", 8, "a"),
+    ]
+    columns = "cpr_number string, contribution_period string, created_at string, contribution_id long, cvr_number string"
+    table = spark.createDataFrame(rows + rows, columns).withColumn("created_at", F.col("created_at").cast("timestamp"))
+    alerts = arrears.missing_contributions(arrears.expected_months(table), dt.date(2024, 4, 12)).collect()
+    assert {tuple(map(str, r)) for r in alerts} == {
+        ("late", "2024-02-01", "2024-03-11", "None"), ("paid", "2024-03-01", "2024-04-11", "b"), ("late", "2024-03-01", "2024-04-11", "a"),
+    }
+    assert len(alerts) == 3
+    assert arrears.missing_contributions(arrears.expected_months(table), dt.date(2024, 3, 11)).count() == 0
