@@ -153,6 +153,20 @@ LINEAGE = _schema(
     ("created_at", TimestampNTZType()),
 )
 
+PIPELINE_HISTORY = _schema(
+    ("execution_id", LongType()),
+    ("project_name", StringType()),
+    ("command", StringType()),
+    ("status", StringType()),
+    ("start_time", TimestampType()),
+    ("end_time", TimestampType()),
+)
+
+USER_DEPARTMENT_ACCESS = _schema(
+    ("user_name", StringType()),
+    ("department_id", StringType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "members": MEMBERS,
     "employers": EMPLOYERS,
@@ -166,6 +180,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "query_history": QUERY_HISTORY,
     "metering": METERING,
     "lineage": LINEAGE,
+    "pipeline_history": PIPELINE_HISTORY,
+    "user_department_access": USER_DEPARTMENT_ACCESS,
 }
 
 # Fixed schema of the run log that the scheduled chain appends to.  The run id

@@ -56,7 +56,7 @@ def spark():
 
 TABLES = (
     "members employers contributions employments applications payments tax_income "
-    "task_history task_log query_history metering lineage"
+    "task_history task_log query_history metering lineage pipeline_history user_department_access"
 ).split()
 
 

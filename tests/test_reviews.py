@@ -1,13 +1,18 @@
 """Follow-up jobs against reference SQL and exact counts."""
 
+import datetime as dt
 import itertools
+import random
 
 import pytest
 from conftest import compare_with_sql, spark_rows
 from pyspark.sql import functions as F
 
-from benefitlake.operators.pension import reach, track_record
-from benefitlake.operators.quality import repairs
+from benefitlake.operators.governance import access
+from benefitlake.operators.housing import payment_checks
+from benefitlake.operators.monitoring import readiness
+from benefitlake.operators.pension import track_record
+from benefitlake.operators.quality import amounts, comparison, repairs
 from benefitlake.plans import nightly, refresh, reviews
 from benefitlake.session import new_warehouse_root
 from benefitlake.sources.tables import Warehouse
@@ -15,6 +20,11 @@ from benefitlake.sources.tables import Warehouse
 CASES = [
     (reviews.orphan_id_matches, repairs.ORPHAN_ID_MATCHES_SQL),
     (reviews.late_payment_features, track_record.LATE_PAYMENT_FEATURES_SQL),
+    (reviews.amount_range_checks, amounts.AMOUNT_RANGE_CHECKS_SQL),
+    (reviews.benefit_payment_anomalies, payment_checks.BENEFIT_PAYMENT_ANOMALIES_SQL),
+    (reviews.build_comparison, comparison.BUILD_COMPARISON_SQL),
+    (reviews.access_review, access.ACCESS_REVIEW_SQL),
+    (reviews.data_product_readiness, readiness.DATA_PRODUCT_READINESS_SQL),
 ]
 
 
@@ -73,3 +83,53 @@ def test_stale_lookups_are_replaced_once(spark, sf001):
             if name != "processed_at":
                 assert row[name] == old if new == "same" else str(row[name]) == str(new)
     assert spark_rows(refresh.stale_lookup_refresh(spark, sf001, warehouse=root)) == []
+
+
+def test_edges_on_cycles(spark):
+    rng = random.Random(6)
+    for size, count in ((12, 22), (30, 40), (5, 0)):
+        edges = {(f"n{rng.randrange(size):02d}", f"n{rng.randrange(size):02d}") for _ in range(count)}
+        reach = set(edges)
+        while more := {(a, d) for a, b in reach for c, d in edges if b == c} - reach:
+            reach |= more
+        table = spark.createDataFrame(sorted(edges), "source string, target string")
+        assert {tuple(r) for r in readiness.cyclic_edges(table).collect()} == {(a, b) for a, b in edges if (b, a) in reach}
+
+
+def test_audit_log_forgets_expired_entries_once(spark, sf001):
+    root = new_warehouse_root(spark, "test-retention")
+    log = spark.read.parquet(f"{sf001}/query_history.parquet")
+    stays = log.where("start_time >= timestamp'2025-01-11 00:00:00'")
+    first = reviews.audit_log_retention(spark, sf001, root)
+    assert compare_with_sql(first, sf001, access.AUDIT_LOG_RETENTION_SQL)
+    kept = Warehouse(spark, root).read(reviews.QUERY_LOG)
+    assert sorted(map(str, spark_rows(kept))) == sorted(map(str, spark_rows(stays)))
+    again = reviews.audit_log_retention(spark, sf001, root).collect()
+    assert sum(r.removed for r in again) == 0 and sum(r.kept for r in again) == stays.count()
+
+
+def test_an_entry_exactly_seven_years_old_stays(spark):
+    rows = [("2025-02-28 00:00:00",), ("2025-02-27 23:59:59.999999",)]
+    log = spark.createDataFrame(rows, "start_time string").select(F.col("start_time").cast("timestamp"))
+    report = access.retention_report(log, dt.datetime(2032, 2, 29)).collect()
+    assert [(r.removed, r.kept) for r in report] == [(1, 1)]
+
+
+def test_pseudonymised_copies_join_like_the_tables(spark, sf0001):
+    store = Warehouse(spark, new_warehouse_root(spark, "test-pseudonyms"))
+    counts = reviews.pseudonymised_copies(spark, sf0001, store, secret="one")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in access.PERSON_TABLES}
+    keys = access.pseudonym(F.col("cpr_number"), "one")
+    person = {r[0]: r[1] for r in tables["members"].select("cpr_number", keys).where("cpr_number IS NOT NULL").distinct().collect()}
+    assert len(set(person.values())) == len(person) and not set(person) & set(person.values())
+    held = {r.person_key: r for r in counts.collect()}
+    for name, table in tables.items():
+        copy = store.read(f"pseudonymised/{name}")
+        assert copy.columns == ["person_key" if c == "cpr_number" else c for c in table.columns] and copy.count() == table.count()
+        for cpr, rows in table.where("cpr_number IS NOT NULL").groupBy("cpr_number").count().collect():
+            if cpr in person:
+                assert held[person[cpr]][name] == rows
+    masked = store.read("pseudonymised/members").select("first_name", "last_name", "street_address").distinct().collect()
+    assert {value for row in masked for value in row} <= {None, access.MASKED}
+    other = tables["members"].select(access.pseudonym(F.col("cpr_number"), "two").alias("k")).where("k IS NOT NULL")
+    assert not {r.k for r in other.collect()} & set(held)
