@@ -140,9 +140,9 @@ SUBJECT_TABLES = ("members", "contributions", "employments", "applications", "ta
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def default_requests(members: DataFrame) -> DataFrame:
-    """The person ids of all members, as a request list."""
-    return members.select("cpr_number").filter(F.col("cpr_number").isNotNull()).distinct()
+def first_members(members: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` smallest person ids of the members, as a request list."""
+    return members.select("cpr_number").where("cpr_number IS NOT NULL").distinct().orderBy("cpr_number").limit(n)
 
 
 def subject_access_export(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
@@ -180,9 +180,7 @@ def subject_access_export(tables: Mapping[str, DataFrame], requests: DataFrame)
 def row_access_filter(df: DataFrame, access: DataFrame, user: str, role: str, department: str) -> DataFrame:
     """Rows of ``df`` whose ``department`` is one of ``user``'s; admins see every row.
 
-    ``access`` lists ``user_name`` and ``department_id``. Pass the organisation's
-    own access table: one derived from past queries grants every department that
-    a user has ever queried.
+    ``access`` lists ``user_name`` and ``department_id``. Names are compared exactly.
     """
     if role.lower() == "admin":
         return df
@@ -230,13 +228,9 @@ def _masked_sqls() -> tuple[str, str, str]:
 MASKED_MEMBERS_SQL, MASKED_CONTRIBUTIONS_SQL, MASKED_INCOME_VERIFICATION_SQL = _masked_sqls()
 
 ROW_ACCESS_FILTER_SQL = """
-WITH top AS (
-  SELECT user_name, role_name FROM query_history GROUP BY user_name, role_name
-  ORDER BY count(*) DESC, user_name, role_name LIMIT 1
-),
-allowed AS (
-  SELECT DISTINCT q.database_name FROM query_history q JOIN top ON q.user_name = top.user_name
+WITH widest AS (
+  SELECT user_name FROM user_department_access GROUP BY user_name ORDER BY count(DISTINCT department_id) DESC, user_name LIMIT 1
 )
-SELECT t.* FROM task_history t
-WHERE (SELECT lower(role_name) FROM top) = 'admin' OR t.database_name IN (SELECT database_name FROM allowed)
+SELECT * FROM task_history
+WHERE database_name IN (SELECT department_id FROM user_department_access WHERE user_name = (SELECT user_name FROM widest))
 """

@@ -91,23 +91,6 @@ def project_run_history(pipeline_runs: DataFrame, project: str) -> DataFrame:
     )
 
 
-def pipeline_runs_from_query_log(query_history: DataFrame) -> DataFrame:
-    """Transformation-tool runs as they appear in the query log.
-
-    A query whose text carries the tool's marker is one run: the project is
-    the database it ran in, the command ``dbt test`` or ``dbt run``.
-    """
-    text = F.lower(F.col("query_text"))
-    return query_history.filter(text.contains("dbt")).select(
-        F.col("query_id").alias("execution_id"),
-        F.col("database_name").alias("project_name"),
-        F.when(text.contains("dbt test"), "dbt test").otherwise("dbt run").alias("command"),
-        F.col("execution_status").alias("status"),
-        "start_time",
-        "end_time",
-    )
-
-
 def daily_credit_usage(metering: DataFrame, pattern: str = "BENEFITS_%") -> DataFrame:
     """Credits per matching warehouse and UTC day, newest day first."""
     return (
@@ -228,12 +211,9 @@ FROM g ORDER BY execution_time DESC, log_id DESC LIMIT 50
 """
 
 PROJECT_RUN_HISTORY_SQL = f"""
-SELECT query_id AS execution_id, database_name AS project_name,
-       CASE WHEN contains(lower(query_text), 'dbt test') THEN 'dbt test' ELSE 'dbt run' END AS command,
-       execution_status AS status, start_time, end_time,
+SELECT execution_id, project_name, command, status, start_time, end_time,
        CAST({_seconds('end_time')} - {_seconds('start_time')} AS BIGINT) AS duration_seconds
-FROM query_history
-WHERE contains(lower(query_text), 'dbt') AND database_name = 'PENSION_DB'
+FROM pipeline_history WHERE project_name = 'BENEFITS_PROJECT'
 ORDER BY start_time DESC, execution_id ASC
 """
 

@@ -115,6 +115,11 @@ class IncrementalLoads:
         }
         self._loaded: set[str] = set()
 
+    def as_loaded(self) -> IncrementalLoads:
+        """Take tables that the warehouse holds already as they are, instead of loading them again."""
+        self._loaded |= {name for name, table in TABLES.items() if high_water_mark(self.warehouse, table) is not None}
+        return self
+
     def _before_cutoff(self, df: DataFrame, column: str, name: str) -> DataFrame:
         return df.filter(F.col(column) < lit_instant(self.cutoffs[name]))
 

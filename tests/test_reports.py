@@ -144,7 +144,7 @@ def test_subject_access_export_matches_brute_force(spark, sf0001):
 
     got = [(c, t, json.loads(r)) for c, t, r in spark_rows(reports.subject_access_export(spark, sf0001))]
     members = pq.read_table(f"{sf0001}/members.parquet").to_pylist()
-    requested = {m["cpr_number"] for m in members if m["cpr_number"] is not None}
+    requested = set(sorted({m["cpr_number"] for m in members if m["cpr_number"] is not None})[:100])
     expected_counts: dict[tuple[str, str], int] = {}
     for table in ("members", "contributions", "employments", "applications", "tax_income"):
         for row in pq.read_table(f"{sf0001}/{table}.parquet").to_pylist():
@@ -191,3 +191,35 @@ def test_layout_prunes_periods(spark, sf0001):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "period_partition" in plan
     assert one.count() == build.contributions_enriched.filter("contribution_period = '2020-02'").count()
+
+
+def test_subject_access_export_takes_a_request_list(spark, sf0001):
+    wanted = sorted({r[0] for r in spark.read.parquet(f"{sf0001}/members.parquet").select("cpr_number").collect() if r[0]})[-3:]
+    listed = spark_rows(reports.subject_access_export(spark, sf0001, requests=[*wanted, "unknown"]))
+    table = spark.createDataFrame([(w,) for w in wanted * 2], "cpr_number string")
+    assert {row[0] for row in listed} == set(wanted)
+    assert sorted(spark_rows(reports.subject_access_export(spark, sf0001, table))) == sorted(listed)
+
+
+def test_reports_read_a_standing_warehouse(spark, sf0001, monkeypatch):
+    from benefitlake.plans.incremental import IncrementalLoads
+    from benefitlake.session import new_warehouse_root
+
+    root = new_warehouse_root(spark, "test-standing")
+    first = spark_rows(reports.contribution_trends(spark, sf0001, warehouse=root))
+
+    def no_load(*_):
+        raise AssertionError("a report started a load")
+
+    for step in ("members_run", "contributions_run", "applications_run"):
+        monkeypatch.setattr(IncrementalLoads, step, no_load)
+    assert spark_rows(reports.contribution_trends(spark, sf0001, warehouse=root)) == first
+    assert reports.employer_monthly_compliance(spark, sf0001, warehouse=root).count() > 0
+
+
+def test_log_reports_take_their_parameters(spark, sf0001):
+    assert reports.run_intervals(spark, sf0001, unit="minute", limit=3).count() == 3
+    marks = reports.credit_quota_alerts(spark, sf0001, quota=1)
+    assert marks.count() == reports.credit_quota_alerts(spark, sf0001).count()
+    root = spark.read.parquet(f"{sf0001}/lineage.parquet").where("target_product_id LIKE 'dp%'").first()["target_product_id"]
+    assert reports.task_dependents(spark, sf0001, root=root).where("depth = 0").first()[0] == root
