@@ -2,11 +2,11 @@
 
 Labels are the recomputed lateness of :func:`contributions_due_date`.  The model
 sees, for each contribution, only what is known before payment: its amounts,
-hours, calendar month and employer size, plus the historical late rates of its
-employer and member computed from the training years (smoothed towards the
-overall rate, so an employer or member with little history is not judged on a
-handful of rows).  History is aggregated per key and joined back, a shuffle
-of one row per key rather than of the facts; the model is a Spark ML pipeline
+hours, calendar month and employer size, plus the late rates of its employer and
+member (smoothed towards the overall rate, so an employer or member with little
+history is not judged on a handful of rows).  A training row sees only the record
+known before its own period began, so no answer is hidden in its features; a
+scored row sees that of all training years.  The model is a Spark ML pipeline
 (assembler, scaler, logistic regression), trained and applied on executors.
 """
 
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitlake.functions.dates import lit_date, period_start
+from benefitlake.operators.pension.track_record import late_payment_features
+from benefitlake.session import checkpoint_root
 from benefitlake.sources.tables import latest_per_key
 
 TRAIN_BEFORE = dt.date(2024, 1, 1)
@@ -65,21 +67,30 @@ def scoring_rows(labelled: DataFrame) -> DataFrame:
     return latest_per_key(rows, "contribution_id", ["member_age", "member_name", "employer_size", "employer_name"])
 
 
+def _rates(record: DataFrame, prefix: str, overall: float) -> DataFrame:
+    """Replace the counted rows and late rows of a record by a smoothed rate and the weight of its history."""
+    n, late = F.col(f"{prefix}_contributions"), F.col(f"{prefix}_late")
+    rate = (late + F.lit(PRIOR_WEIGHT * overall)) / (n + F.lit(PRIOR_WEIGHT))
+    return record.withColumns({f"{prefix}_late_rate": rate, f"{prefix}_history": F.log1p(n)}).drop(f"{prefix}_contributions", f"{prefix}_late")
+
+
 def _history(train: DataFrame, key: str, prefix: str, overall: float) -> DataFrame:
-    late = F.sum(F.col("is_late").cast("double"))
-    n = F.count(F.lit(1))
-    return (
-        train.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(((late + F.lit(PRIOR_WEIGHT * overall)) / (n + F.lit(PRIOR_WEIGHT))).alias(f"{prefix}_late_rate"),
-             F.log1p(n).alias(f"{prefix}_history"))
+    """The record of each employer or member over all training years."""
+    counted = train.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias(f"{prefix}_contributions"), F.count_if("is_late").alias(f"{prefix}_late")
     )
+    return _rates(counted, prefix, overall)
 
 
-def _features(rows: DataFrame, employer_history: DataFrame, member_history: DataFrame, overall: float) -> DataFrame:
-    joined = rows.join(employer_history, "cvr_number", "left").join(member_history, "cpr_number", "left")
+def _known_before(labelled: DataFrame, overall: float) -> DataFrame:
+    """The record of each contribution's employer and member as known before its period."""
+    record = late_payment_features(labelled).drop("cpr_number", "cvr_number", "period_start", "is_late")
+    return _rates(_rates(record, "employer", overall), "member", overall)
+
+
+def _features(rows: DataFrame, overall: float) -> DataFrame:
     size = F.coalesce(F.col("employer_size"), F.lit(""))
-    return joined.select(
+    return rows.select(
         "contribution_id",
         F.col("is_late").cast("double").alias("label"),
         F.coalesce(F.col("employer_late_rate"), F.lit(overall)).alias("employer_late_rate"),
@@ -110,8 +121,14 @@ def fit_and_score(
     labelled = labelled.join(hours_worked, "contribution_id", "left")
     train = training_rows(labelled)
     overall = train.agg(F.avg(F.col("is_late").cast("double"))).first()[0] or 0.0
-    employer_history = _history(train, "cvr_number", "employer", overall)
-    member_history = _history(train, "cpr_number", "member", overall)
+    scoring = (
+        scoring_rows(labelled)
+        .join(_history(train, "cvr_number", "employer", overall), "cvr_number", "left")
+        .join(_history(train, "cpr_number", "member", overall), "cpr_number", "left")
+    )
+    checkpoint_root(labelled.sparkSession)
+    # Written once, as the scaler and the regression each read it.
+    features = _features(train.join(_known_before(labelled, overall), "contribution_id"), overall).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -119,8 +136,8 @@ def fit_and_score(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001),
         ]
     )
-    model = pipeline.fit(_features(train, employer_history, member_history, overall))
-    scored = model.transform(_features(scoring_rows(labelled), employer_history, member_history, overall)).select(
+    model = pipeline.fit(features)
+    scored = model.transform(_features(scoring, overall)).select(
         "contribution_id", vector_to_array("probability")[1].alias("late_probability")
     )
     return model, scored

@@ -52,3 +52,18 @@ def test_employer_ranking_follows_scores(spark, sf001):
     assert ranking["scored_contributions"].sum() == scored
     top, bottom = ranking.head(5), ranking.tail(5)
     assert top["training_late_rate"].mean() > bottom["training_late_rate"].mean()
+
+
+def test_a_training_row_does_not_see_its_own_answer(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from benefitlake.operators.pension.late_model import _known_before
+
+    rows = WarehouseBuild(spark, sf0001, label="late-model-own").contributions_due_date
+    one = rows.where("contribution_year = 2022").agg(F.min("contribution_id")).first()[0]
+    # The one row becomes late, or on time again.
+    moved = F.when(F.col("contribution_id") == one, F.when(~F.col("is_late"), F.lit("2030-01-01")).cast("date")).otherwise(F.col("payment_date"))
+    before, after = (
+        _known_before(table, 0.1).where(F.col("contribution_id") == one).first() for table in (rows, rows.withColumn("payment_date", moved))
+    )
+    assert before == after and before is not None
