@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from benefitlake.llm.texts import encoded, slices, written
+from benefitlake.llm.texts import encoded, free_name, slices, written
 
 # Upper case to lower; every other ASCII character that is no letter or digit to a space.
 WORD_BYTES = bytes(
@@ -232,7 +232,9 @@ def _searched(
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text <> ''")
     blocks = -(-(items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block) or 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    docs = docs.select("*", F.lit(None).cast("binary").alias("_marks"), F.array().cast("array<string>").alias("_items"))
+    # The last two columns carry what earlier passes found.
+    marks, names = F.lit(None).cast("binary"), F.array().cast("array<string>")
+    docs = docs.select("*", marks.alias(free_name(docs, "marks")), names.alias(free_name(docs, "items")))
     for i in range(blocks):
         held = items.where(part == i).toLocalIterator()
         phrases = Phrases.build([(name, text.encode()) for name, text in held], width)
@@ -252,11 +254,11 @@ def _searcher(docs: DataFrame, phrases: Phrases, finish: Callable):
             docs = [np.array([number(w, 0) for w in split_words(t)], "i4") for t in texts]
             hit, found = find_phrases(docs, phrases)
             hits = np.split(hit, np.cumsum([len(d) for d in docs])[:-1])
-            for h, old in zip(hits, batch.column("_marks").to_pylist()):
+            for h, old in zip(hits, batch.columns[-2].to_pylist()):
                 if old:
                     h |= np.unpackbits(np.frombuffer(old, "u1"), count=len(h)).astype(bool)
             items = [
-                sorted({*old, *(phrases.names[i] for i in new)}) for old, new in zip(batch.column("_items").to_pylist(), found)
+                sorted({*old, *(phrases.names[i] for i in new)}) for old, new in zip(batch.columns[-1].to_pylist(), found)
             ]
             yield finish(batch, texts, hits, items)
 

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlake.llm.texts import BLANKS, lower_ascii, written
+from benefitlake.llm.texts import BLANKS, free_name, lower_ascii, written
 
 KEY = ["h1", "h2"]
 
@@ -108,14 +108,16 @@ def line_hashes(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, root: str, batches: int = 4, min_chars: int = 10, fanout: int = 3) -> DataFrame:
-    """``docs`` with repeated lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
+def dedup_lines(
+    docs: DataFrame, root: str, batches: int = 4, min_chars: int = 10, fanout: int = 3, counted: bool = True
+) -> DataFrame:
+    """``docs`` with repeated lines removed from ``text``, plus ``n_lines`` and ``n_dropped`` if ``counted``.
 
     Documents enter in ``batches`` ascending ranges of ``doc_id`` of about equal
     size. A line repeated inside one document stays. A null text reads as one
     empty line and becomes empty. Rows without a ``doc_id`` stay as they are and
     don't count as holders of a line; rows that share a ``doc_id`` count as one
-    document. Input columns named ``n_lines`` or ``n_dropped`` are replaced.
+    document. Counts replace input columns of their names.
     """
     spark = docs.sparkSession
     cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0]
@@ -125,23 +127,26 @@ def dedup_lines(docs: DataFrame, root: str, batches: int = 4, min_chars: int = 1
     lines.write.partitionBy("batch").parquet(f"{root}/lines")
     lines = spark.read.schema(lines.schema).parquet(f"{root}/lines")
     runs = LineRuns(spark, root, fanout)
-    dropped = reduce(
-        DataFrame.unionByName, [runs.absorb(lines.where(F.col("batch") == i).drop("batch")) for i in range(len(cuts) + 1)]
-    )
-    runs.close()
-    return without_lines(docs, dropped)
+    try:
+        dropped = reduce(
+            DataFrame.unionByName, [runs.absorb(lines.where(F.col("batch") == i).drop("batch")) for i in range(len(cuts) + 1)]
+        )
+    finally:
+        runs.close()
+    return without_lines(docs, dropped, counted)
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_lines(docs: DataFrame, dropped: DataFrame, counted: bool = True) -> DataFrame:
     """Remove the lines at the given positions, in one pass over each text."""
-    cut = dropped.groupBy(F.col("doc_id").alias("_cut_doc"), F.col("version").alias("_cut_version")).agg(
-        F.sort_array(F.collect_set("pos")).alias("_cut")
+    doc, version, at = (free_name(docs, name) for name in ("cut_doc", "cut_version", "cut"))
+    cut = dropped.groupBy(F.col("doc_id").alias(doc), F.col("version").alias(version)).agg(
+        F.sort_array(F.collect_set("pos")).alias(at)
     )
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n")
     # The stretches between dropped lines. The struct binds both arrays once for each text.
     kept = F.transform(
-        F.array(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), "_cut", F.array(F.size(lines))).alias("at"))),
+        F.array(F.struct(lines.alias("lines"), F.concat(F.array(F.lit(-1)), at, F.array(F.size(lines))).alias("at"))),
         lambda x: F.flatten(
             F.transform(
                 F.sequence(F.lit(1), F.size(x["at"]) - 1),
@@ -149,13 +154,9 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
             )
         ),
     )[0]
-    joined = docs.join(
-        cut, (F.col("doc_id") == F.col("_cut_doc")) & (F.xxhash64("text") == F.col("_cut_version")), "left"
-    )
-    return joined.withColumns(
-        {
-            "text": F.when(F.col("_cut").isNull(), text).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dropped": F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("long"),
-        }
-    ).drop("_cut_doc", "_cut_version", "_cut")
+    joined = docs.join(cut, (F.col("doc_id") == F.col(doc)) & (F.xxhash64("text") == F.col(version)), "left")
+    changes = {"text": F.when(F.col(at).isNull(), text).otherwise(F.array_join(kept, "\n"))}
+    if counted:
+        changes["n_lines"] = F.size(lines).cast("long")
+        changes["n_dropped"] = F.when(F.col(at).isNull(), 0).otherwise(F.size(at)).cast("long")
+    return joined.withColumns(changes).drop(doc, version, at)

@@ -15,8 +15,10 @@ words are outside any span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -258,6 +260,9 @@ def marked_stretches(text: str) -> list[list[re.Match]]:
 def add_spans(texts: list[str], base: list[list[tuple[int, int, str]]], field: Field) -> list[list[tuple[int, int, str]]]:
     """The pattern spans (``base``) of each text, and the field's where no pattern matched."""
     found = [list(spans) for spans in base]
+    # For each text, the starts of its pattern spans and the farthest end up to each of them.
+    starts = [sorted(s for s, *_ in spans) for spans in base]
+    ends = [list(accumulate((e for _, e, _ in sorted(spans)), max)) for spans in base]
     home = [(i, words) for i, t in enumerate(texts) for words in marked_stretches(t)]
     labelled = field.label([[w[0] for w in words] for _, words in home]) if home else []
     for (i, words), labels in zip(home, labelled):
@@ -266,7 +271,8 @@ def add_spans(texts: list[str], base: list[list[tuple[int, int, str]]], field: F
             if labels[a]:
                 start, end = words[a].start(), words[b - 1].end()
                 end -= len(texts[i][start:end]) - len(texts[i][start:end].rstrip(".,;:!?\"'"))
-                if all(end <= s or start >= e for s, e, _ in found[i]):
+                before = bisect_left(starts[i], end)
+                if not before or ends[i][before - 1] <= start:
                     found[i].append((start, end, LABELS[labels[a]]))
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in found]
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitlake.llm.components import connected_components
-from benefitlake.llm.texts import encoded, slices, written
+from benefitlake.llm.texts import encoded, free_name, slices, written
 
 MAX_BITS = 3
 SEGMENTS = 4
@@ -119,8 +119,11 @@ def duplicate_groups(docs: DataFrame, root: str, shingle: int = 3) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, root: str, shingle: int = 3) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay; rows that share one are one document.
+    Rows without a ``doc_id`` stay. Rows that share one are one document, which
+    goes only if all of them are near an earlier document.
     """
     groups = duplicate_groups(docs.where("doc_id IS NOT NULL"), root, shingle)
-    extra = written(groups.where("doc_id > component_id").select(F.col("doc_id").alias("_extra")).distinct(), f"{root}/extra")
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    extra = free_name(docs, "extra")
+    copies = groups.groupBy(F.col("doc_id").alias(extra)).agg(F.min(F.col("doc_id") > F.col("component_id")).alias("copy"))
+    copies = written(copies.where("copy").select(extra), f"{root}/extra")
+    return docs.join(copies, F.col("doc_id") == F.col(extra), "left_anti")

@@ -20,6 +20,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if a column of ``df`` has it, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, path: str, **options) -> DataFrame:
     """Write a step to shared storage and read it back, which cuts its lineage.
 

@@ -169,7 +169,7 @@ def write_tokens(tokens: DataFrame, path: str, root: str, block: int = 1 << 18)
     shared = spark.sparkContext.broadcast(rank)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, before = TaskContext.get().partitionId(), 0, 0
+        part, number, before, size = TaskContext.get().partitionId(), 0, 0, 0
         held: list[tuple[int, np.ndarray]] = []
 
         def full() -> pa.RecordBatch:
@@ -181,9 +181,10 @@ def write_tokens(tokens: DataFrame, path: str, root: str, block: int = 1 << 18)
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 held.append((row[0], unpack(row[2], row[3], row[1])))
-                if (size := sum(len(ids) for _, ids in held)) >= block:
+                size += row[1]
+                if size >= block:
                     yield full()
-                    held, number, before = [], number + 1, before + size
+                    held, number, before, size = [], number + 1, before + size, 0
         if held:
             yield full()
 
