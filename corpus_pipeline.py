@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that an earlier document holds too; every document stays."""
-    return _recounted(line_dedup.dedup_lines(docs, new_warehouse_root(spark, "line-dedup")), docs)
+    return _recounted(line_dedup.dedup_lines(docs, new_warehouse_root(spark, "line-dedup"), counted=False), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
