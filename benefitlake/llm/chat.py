@@ -49,17 +49,15 @@ def format_chats(turns: DataFrame, trained: str = "assistant", block: int = 256)
     repeated rows are turns of their own. Rows without a ``conv_id`` form one
     conversation.
     """
+    # Wrapped in a struct, null ids are equal to each other, so that joins reuse the grouping's partitions.
     numbered = turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / block), F.lit(UNNUMBERED)).alias("part"), "turn",
+        F.struct("conv_id").alias("chat"), F.coalesce(F.floor(F.col("turn") / block), F.lit(UNNUMBERED)).alias("part"), "turn",
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    collected = numbered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    blocks = collected.select("conv_id", "part", _messages("turns").alias("messages"))
-    edges = _neighbour_roles(numbered).select(
-        F.col("conv_id").alias("edge_conv"), F.col("part").alias("edge_part"), "role_before", "role_after"
-    )
-    joined = blocks.join(edges, F.col("conv_id").eqNullSafe(F.col("edge_conv")) & (F.col("part") == F.col("edge_part")), "left")
-    return joined.select("conv_id", "part", F.col("edge_part").isNull().alias("single"), _segments(trained).alias("segments"))
+    collected = numbered.groupBy("chat", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    blocks = collected.select("chat", "part", _messages("turns").alias("messages"))
+    joined = blocks.join(_neighbour_roles(numbered), ["chat", "part"], "left")
+    return joined.select("chat.conv_id", "part", F.col("several").isNull().alias("single"), _segments(trained).alias("segments"))
 
 
 def _messages(turns: str) -> Column:
@@ -79,11 +77,11 @@ def _messages(turns: str) -> Column:
 def _neighbour_roles(numbered: DataFrame) -> DataFrame:
     """For each block of a conversation that has several: the last role before it and the first one after it."""
     place = F.struct("turn", "role")
-    ends = numbered.groupBy("conv_id", "part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    order = Window.partitionBy("conv_id").orderBy("part")
+    ends = numbered.groupBy("chat", "part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    order = Window.partitionBy("chat").orderBy("part")
     return ends.select(
-        "conv_id", "part", F.lag("last.role").over(order).alias("role_before"), F.lead("first.role").over(order).alias("role_after")
-    ).where("role_before IS NOT NULL OR role_after IS NOT NULL")
+        "chat", "part", F.lag("last.role").over(order).alias("role_before"), F.lead("first.role").over(order).alias("role_after")
+    ).where("role_before IS NOT NULL OR role_after IS NOT NULL").withColumn("several", F.lit(True))
 
 
 def _segments(trained: str) -> Column:
