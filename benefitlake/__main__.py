@@ -15,13 +15,13 @@ import argparse
 import datetime as dt
 import inspect
 
-from benefitlake.plans import jobs, nightly, quality, refresh, reports, reviews
+from benefitlake.plans import jobs, nightly, quality, refresh, reports, reviews, standing_summaries
 from benefitlake.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, nightly, quality, refresh, reports, reviews, stream_jobs):
+    for module in (jobs, nightly, quality, refresh, reports, reviews, standing_summaries, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "raw_dir"]:

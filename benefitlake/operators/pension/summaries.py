@@ -25,6 +25,11 @@ from benefitlake.functions.aggregates import (
     round_ratio_half_away,
 )
 from benefitlake.functions.dates import lit_date, lit_instant, period_start
+from benefitlake.operators.pension.contributions import (
+    CONTRIBUTIONS_ENRICHED_SQL,
+    CONTRIBUTIONS_INCREMENTAL_SQL,
+    PERIOD_START_SQL,
+)
 
 
 def distinct_count_by(df: DataFrame, keys: list[str], column) -> DataFrame:
@@ -100,13 +105,22 @@ def member_contribution_summary(
         count_true(F.col("is_anomaly")).alias("anomaly_count"),
         F.sum(F.when(start >= recent_from, F.col("total_amount")).otherwise(zero)).alias("recent_6m_contributions"),
     )
-    return join_on_keys_null_safe(grouped, odd, MEMBER_KEYS).select(
+    periods = {
+        "first_contribution_period": F.least(_period_text("first_month"), "first_odd"),
+        "last_contribution_period": F.greatest(_period_text("last_month"), "last_odd"),
+    }
+    return member_summary_columns(join_on_keys_null_safe(grouped, odd, MEMBER_KEYS).withColumns(periods), run_ts)
+
+
+def member_summary_columns(grouped: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The summary's columns from the counts, sums and means of each member."""
+    return grouped.select(
         *MEMBER_KEYS,
         "total_contributions",
         "lifetime_contribution_value",
         "avg_contribution_amount",
-        F.least(_period_text("first_month"), "first_odd").alias("first_contribution_period"),
-        F.greatest(_period_text("last_month"), "last_odd").alias("last_contribution_period"),
+        "first_contribution_period",
+        "last_contribution_period",
         "late_payment_count",
         "avg_days_late",
         ratio(F.col("late_payment_count"), F.col("total_contributions")).alias("late_payment_rate"),
@@ -146,7 +160,11 @@ def employer_contribution_analytics(
     periods = distinct_count_by(facts, EMPLOYER_KEYS, F.col("contribution_period")).withColumnRenamed(
         "n", "periods_with_contributions"
     )
-    reduced = join_on_keys_null_safe(reduced, periods, EMPLOYER_KEYS)
+    return with_head_counts(join_on_keys_null_safe(reduced, periods, EMPLOYER_KEYS), employers, run_ts)
+
+
+def with_head_counts(reduced: DataFrame, employers: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The analytics' columns from the counts and sums of each employer and its current head counts."""
     head_counts = employers.groupBy("cvr_number", "num_employees").agg(F.count(F.lit(1)).alias("weight"))
     joined = reduced.join(head_counts, "cvr_number", "left")
     w = F.coalesce(F.col("weight"), F.lit(1))
@@ -246,10 +264,8 @@ def risk_category_stats(member_risk_summary: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the raw tables with default parameters,
 # joining first and aggregating afterwards.
-def _enriched_sql() -> str:
-    from benefitlake.operators.pension.contributions import CONTRIBUTIONS_ENRICHED_SQL, PERIOD_START_SQL
-
-    return f"SELECT *, {PERIOD_START_SQL.format(p='contribution_period')} AS ps FROM ({CONTRIBUTIONS_ENRICHED_SQL})"
+def _enriched_sql(loaded: str = CONTRIBUTIONS_ENRICHED_SQL) -> str:
+    return f"SELECT *, {PERIOD_START_SQL.format(p='contribution_period')} AS ps FROM ({loaded})"
 
 
 MEMBER_CONTRIBUTION_SUMMARY_SQL = f"""
@@ -314,6 +330,12 @@ SELECT cvr_number, employer_name, employer_industry, employer_size, num_employee
 FROM g
 """
 
+# The same summaries over contributions that were loaded in two runs.
+MEMBER_SUMMARY_UPDATE_SQL, EMPLOYER_ANALYTICS_UPDATE_SQL = (
+    sql.replace(_enriched_sql(), _enriched_sql(CONTRIBUTIONS_INCREMENTAL_SQL))
+    for sql in (MEMBER_CONTRIBUTION_SUMMARY_SQL, EMPLOYER_CONTRIBUTION_ANALYTICS_SQL)
+)
+
 
 def _member_risk_sql() -> str:
     from benefitlake.operators.pension.contributions import CONTRIBUTIONS_DUE_DATE_SQL

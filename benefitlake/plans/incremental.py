@@ -14,7 +14,7 @@ pushed predicate and does not depend on the Python process's time zone.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,14 +157,20 @@ class IncrementalLoads:
             dedupe_before_derive=True,
         )
 
+    def contribution_nights(self) -> Iterator[None]:
+        """Run the loads that are due, pausing after each one; one pause if the table is loaded already."""
+        if "contributions" not in self._loaded:
+            self._load_members()
+            contributions = self.raw.contributions
+            self.contributions_run(self._before_cutoff(contributions, "created_at", "contributions"))
+            yield
+            self.contributions_run(contributions)
+            self._loaded.add("contributions")
+        yield
+
     def _load_contributions(self) -> None:
-        if "contributions" in self._loaded:
-            return
-        self._load_members()
-        contributions = self.raw.contributions
-        self.contributions_run(self._before_cutoff(contributions, "created_at", "contributions"))
-        self.contributions_run(contributions)
-        self._loaded.add("contributions")
+        for _ in self.contribution_nights():
+            pass
 
     def contributions(self) -> DataFrame:
         """contributions_enriched kept current: one row per contribution id."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from benefitlake.functions.dates import lit_instant
 from benefitlake.operators.housing.payments import housing_benefits_summary
 from benefitlake.operators.income.verification import income_verification
-from benefitlake.operators.pension.summaries import employer_contribution_analytics, member_contribution_summary
 from benefitlake.plans.build import TABLES as BUILT
 from benefitlake.plans.incremental import TABLES, IncrementalLoads, high_water_mark, newer_than
+from benefitlake.plans.standing_summaries import update_employer_analytics, update_member_summary
 
 CUTOFFS = (dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 VERSIONS = {"members": "last_updated", "contributions": "created_at", "applications": "last_updated"}
@@ -20,8 +20,9 @@ REPORT = "run int, table_name string, new_rows bigint, row_count bigint"
 
 
 def load_night(loads: IncrementalLoads, before: dt.datetime | None = None) -> list[tuple[str, int | None, int]]:
-    """Load what is newer than the last completed load, then rebuild the summaries.
+    """Load what is newer than the last completed load, then bring the summaries up to date.
 
+    The pension summaries follow the contributions that changed; the others are rebuilt.
     Returns each table's name, the source rows taken (None for a summary) and its
     size. ``before`` hides source rows from that instant on. A load that failed
     left its mark where it was, so the next night takes its rows again.
@@ -37,10 +38,11 @@ def load_night(loads: IncrementalLoads, before: dt.datetime | None = None) -> li
             run(source)
         report.append((table.rsplit("/", 1)[1], taken, warehouse.read(table).count()))
 
-    contributions, applications = warehouse.read(TABLES["contributions"]), warehouse.read(TABLES["applications"])
+    members = update_member_summary(warehouse, loads.as_of, loads.run_ts)
+    employers = update_employer_analytics(warehouse, loads.raw.employers, loads.run_ts)
+    report += [("member_contribution_summary", None, members.count()), ("employer_contribution_analytics", None, employers.count())]
+    applications = warehouse.read(TABLES["applications"])
     summaries = {
-        "member_contribution_summary": member_contribution_summary(contributions, loads.as_of, loads.run_ts),
-        "employer_contribution_analytics": employer_contribution_analytics(contributions, loads.raw.employers, loads.run_ts),
         "housing_benefits_summary": housing_benefits_summary(applications, loads.raw.payments, loads.run_ts),
         "income_verification": income_verification(applications, loads.raw.tax_income, loads.run_ts),
     }

@@ -9,7 +9,9 @@ it leaves the table as it was, and readers never see half a write.
 An upsert writes its batch as a new layer and touches nothing else. Readers take
 each row from the newest layer that holds its key. When the newest layer reaches a
 tenth of the one below, both are merged, so a table has few layers and a row is
-rewritten seldom, however often small batches arrive.
+rewritten seldom, however often small batches arrive. Since layers are only ever
+added or merged, they also tell what changed: :meth:`Warehouse.changes` finds the
+rows written since a table had certain layers, so tables derived from it can follow.
 
 Writers are single-writer: two jobs must not write the same table at once. Layers
 no longer named stay on disk for readers that still use them;
@@ -22,6 +24,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +35,20 @@ CURRENT = "current.json"
 MERGE_AT = 10
 PERIOD_PARTITION = "period_partition"
 EMPTY_PERIOD = "__empty__"
+# Rows of a keyed table for which this column is true hide older rows of their key and are not read.
+DELETED = "_deleted"
 
 
 def null_safe_key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[key].eqNullSafe(right[key])
 
 
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``, NULL matching NULL; those whose key isn't with ``left_anti``."""
+    sought = keys.select(F.col(key).alias("_sought"))
+    return df.join(sought, F.col(key).eqNullSafe(F.col("_sought")), how)
+
+
 @dataclass
 class Layer:
     """One written folder of a table, with its schema (column labels included) and row count."""
@@ -49,11 +60,19 @@ class Layer:
 
 @dataclass
 class TableState:
-    """What a table consists of: its layers, oldest first, their key if upserted, and how far it was loaded."""
+    """What a table consists of: its layers, oldest first, their key if upserted, and how far it was loaded.
+
+    ``basis`` says what a derived table was computed from.
+    """
 
     layers: list[Layer] = field(default_factory=list)
     key: str | None = None
     mark: int | None = None
+    basis: dict | None = None
+
+    @property
+    def folders(self) -> list[str]:
+        return [layer.folder for layer in self.layers]
 
 
 class Warehouse:
@@ -83,7 +102,7 @@ class Warehouse:
             told = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return TableState([Layer(**layer) for layer in told["layers"]], told["key"], told["mark"])
+        return TableState([Layer(**layer) for layer in told["layers"]], told["key"], told["mark"], told.get("basis"))
 
     def _publish(self, name: str, state: TableState) -> None:
         """Make ``state`` the table's current version, in one rename."""
@@ -125,7 +144,7 @@ class Warehouse:
     def unused_layers(self, name: str) -> list[str]:
         """Folders that the current version no longer names: replaced ones, and those of writes that died."""
         state, (path, files) = self.state(name), self._hadoop(self.path(name))
-        used = {layer.folder for layer in state.layers} if state else set()
+        used = set(state.folders) if state else set()
         return [str(f.getPath()) for f in files.listStatus(path) if f.isDirectory() and f.getPath().getName() not in used]
 
     def exists(self, name: str) -> bool:
@@ -145,13 +164,17 @@ class Warehouse:
         """A table's current rows. ``schema`` declares the columns of a table written as a plain folder."""
         state = self.state(name)
         if state is not None:
-            return self._read_layers(name, state.layers, state.key)
+            rows = self._read_layers(name, state.layers, state.key)
+            return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Create or replace a full table and return it as read back. ``df`` may read the table itself."""
-        self._publish(name, TableState([self._write(df, name)]))
+    def replace(self, df: DataFrame, name: str, key: str | None = None, basis: dict | None = None) -> DataFrame:
+        """Create or replace a full table and return it as read back. ``df`` may read the table itself.
+
+        ``key`` is that of later upserts.
+        """
+        self._publish(name, TableState([self._write(df, name)], key, basis=basis))
         return self.read(name)
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
@@ -182,16 +205,18 @@ class Warehouse:
         return written, written.count()
 
     # ----------------------------------------------------------- keyed tables
-    def upsert(self, batch: DataFrame, name: str, key: str, version: str | None = None) -> None:
-        """Replace target rows whose key (NULL matching NULL) is in ``batch``; insert the rest.
+    def upsert(
+        self, batch: DataFrame, name: str, key: str, version: str | None = None, basis: dict | None = None
+    ) -> None:
+        """Replace all target rows whose key (NULL matching NULL) is in ``batch``; insert the rest.
 
-        Nothing is deleted. ``batch`` must hold one row per key. Columns the batch
-        adds to the table are added to every row, old rows getting NULL. The
+        Nothing is deleted, except by rows whose column ``DELETED`` is true. Columns the
+        batch adds to the table are added to every row, old rows getting NULL. The
         greatest time in the column ``version`` is kept as the table's ``mark``,
-        in the same step that makes the batch visible.
+        in the same step that makes the batch visible, and so is ``basis``.
         """
         state = self.state(name) or TableState()
-        state.key = key
+        state.key, state.basis = key, basis
         layer = self._write(batch, name, count=True)
         if version is not None:
             latest = self._read_layer(name, layer).agg(F.max(F.unix_micros(F.col(version)))).first()[0]
@@ -217,6 +242,24 @@ class Warehouse:
         finally:
             batch.unpersist()
 
+    def changes(self, name: str, since: list[str]) -> tuple[DataFrame, DataFrame] | None:
+        """Rows written to a keyed table since it had the layers ``since``, and the rows that these replaced.
+
+        After a merge, rows of the merged layers are in both. None if the table was
+        replaced or older layers were cleaned up; what follows it must then start anew.
+        """
+        state = self.state(name)
+        shared = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(state.folders, since))))
+        paths = [f"{self.path(name)}/{folder}" for folder in since[shared:]]
+        if state.key is None or not shared or shared == len(state.layers):
+            return None
+        if not all(files.exists(path) for path, files in map(self._hadoop, paths)):
+            return None
+        merged = [Layer(path.rsplit("/", 1)[1], json.loads(self.spark.read.parquet(path).schema.json())) for path in paths]
+        came = self._read_layers(name, state.layers[shared:], state.key)
+        before = self._read_layers(name, state.layers[:shared] + merged, state.key)
+        return came, rows_with_keys(before, came, state.key)
+
     def _add(self, name: str, state: TableState, layer: Layer) -> None:
         """Put a layer on top of a table, merging layers that have become too many, and make it current."""
         known = {f["name"] for old in state.layers for f in old.schema["fields"]}
