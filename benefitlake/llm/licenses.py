@@ -5,6 +5,10 @@ the two. The longest increasing subsequence of the anchors keeps those in order,
 and the gaps between them are aligned in the same way, where more words become
 unique. The share of template words aligned is the template's coverage.
 
+Related licenses differ in a name or a version only. The words by which a template
+differs from its relatives must therefore be aligned too, next to their neighbours,
+or the text holds another license.
+
 A text is scanned in overlapping stretches of twice the template's length. Only
 stretches with enough of the template's words to reach the coverage are aligned. Where
 notices follow each other, so that no word is unique, shorter stretches are.
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,13 +86,35 @@ TEMPLATES = [
         "for any purpose, including commercial applications, and to alter it and redistribute it freely",
     ),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at"),
-    (
-        "GFDL-1.3-or-later",
-        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
-        "License, Version 1.3 or any later version published by the Free Software Foundation",
-    ),
 ]
 
+# Titles and first words of whole license texts. They are long enough that a mere mention of a license doesn't cover them.
+_FSF = "Copyright (C) Free Software Foundation, Inc."
+TEMPLATES += [
+    ("GPL-1.0", f"GNU General Public License Version 1, February 1989 {_FSF}"),
+    ("GPL-2.0", f"GNU General Public License Version 2, June 1991 {_FSF}"),
+    ("GPL-3.0", f"GNU General Public License Version 3, 29 June 2007 {_FSF}"),
+    ("LGPL-2.0", f"GNU Library General Public License Version 2, June 1991 {_FSF}"),
+    ("LGPL-2.1", f"GNU Lesser General Public License Version 2.1, February 1999 {_FSF}"),
+    ("LGPL-3.0", f"GNU Lesser General Public License Version 3, 29 June 2007 {_FSF}"),
+    ("AGPL-3.0", f"GNU Affero General Public License Version 3, 19 November 2007 {_FSF}"),
+    ("GFDL-1.1", f"GNU Free Documentation License Version 1.1, March 2000 {_FSF}"),
+    ("GFDL-1.2", f"GNU Free Documentation License Version 1.2, November 2002 {_FSF}"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008 Free Software Foundation, Inc."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("Artistic-1.0", 'The "Artistic License" Preamble The intent of this document is to state the conditions under which a Package may be copied'),
+]
+
+for _version in ("1.1", "1.2", "1.3"):
+    TEMPLATES.append((
+        f"GFDL-{_version}-or-later",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
+        f"License, Version {_version} or any later version published by the Free Software Foundation",
+    ))
+
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
@@ -103,6 +129,7 @@ _ENDORSE = (
 TEMPLATES += [("BSD-2-Clause", _BSD), ("BSD-3-Clause", _BSD + _ENDORSE)]
 
 for _id, _name, _version in [
+    ("GPL-1.0", "General", "1"),
     ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
 ]:
@@ -172,17 +199,39 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
-def _covered(words: np.ndarray, start: int, end: int, goal: list[int], need: int) -> tuple[int, int, int] | None:
-    """Number of aligned words, first and end word, if the stretch holds ``need`` words of the template in place."""
+def telling_words(template: list[int], others: list[list[int]], least: float) -> list[set[int]]:
+    """For each other template whose text would pass for this one: the places of the words that it lacks."""
+    found, bag = [], Counter(template)
+    for other in others:
+        if (Counter(other) & bag).total() >= least * len(template):
+            lacking = set(range(len(template))) - {j for _, j in align(other, template)}
+            if 0 < len(lacking) <= (1 - least) * len(template):
+                found.append(lacking)
+    return found
+
+
+def _covered(
+    words: np.ndarray, start: int, end: int, goal: list[int], need: int, telling: Sequence[set[int]]
+) -> tuple[int, int, int] | None:
+    """Number of aligned words, first and end word, if the stretch holds ``need`` words of the template in place.
+
+    Of each set of ``telling`` words, the same share as of all words must be there.
+    """
     pairs = align(words[start:end].tolist(), goal)
     # Words far from where their neighbours place them are chance matches.
     middle = np.median([i - j for i, j in pairs]) if pairs else 0
     pairs = [(i, j) for i, j in pairs if abs(i - j - middle) <= max(2, len(goal) // 4)]
-    return (len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1) if len(pairs) >= need else None
+    if len(pairs) < need:
+        return None
+    if telling:
+        joined = {b for (i, j), (k, m) in zip(pairs, pairs[1:]) if k - i == m - j == 1 for b in (j, m)}
+        if any(len(places & joined) * len(goal) < need * len(places) for places in telling):
+            return None
+    return len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
 
 
 def _first_of_many(
-    words: np.ndarray, start: int, end: int, goal: list[int], need: int, held: np.ndarray
+    words: np.ndarray, start: int, end: int, goal: list[int], need: int, held: np.ndarray, telling: Sequence[set[int]]
 ) -> tuple[int, int, int] | None:
     """The first notice of a stretch in which repeated notices leave no word unique.
 
@@ -198,16 +247,19 @@ def _first_of_many(
         last = min(first + size, end)
         if (Counter(words[first:last].tolist()) & bag).total() < need:
             continue
-        place = _covered(words, first, last, goal, need)
+        place = _covered(words, first, last, goal, need, telling)
         if place and (not best or place[0] > best[0]):
             best = place
     return best
 
 
-def find_notices(words: np.ndarray, template: np.ndarray, least: float) -> list[tuple[float, int, int]]:
+def find_notices(
+    words: np.ndarray, template: np.ndarray, least: float, telling: Sequence[set[int]] = ()
+) -> list[tuple[float, int, int]]:
     """Coverage, first and end word of every place where the text holds the template.
 
     ``words`` and ``template`` are word numbers; words of no template are 0.
+    ``telling`` are the template's places that tell it from its relatives.
     """
     size, found = len(template), []
     need = int(np.ceil(least * size - 1e-9))
@@ -221,7 +273,7 @@ def find_notices(words: np.ndarray, template: np.ndarray, least: float) -> list[
             start, end = open_.pop()
             if held[end] - held[start] < need:
                 continue
-            place = _covered(words, start, end, goal, need) or _first_of_many(words, start, end, goal, need, held)
+            place = _covered(words, start, end, goal, need, telling) or _first_of_many(words, start, end, goal, need, held, telling)
             if place:
                 found.append((place[0] / size, *place[1:]))
                 open_ += [(start, place[1]), (place[2], end)]
@@ -246,6 +298,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     rows = [(name, row) for name, row in rows if len(row)]
     flat = np.concatenate([np.zeros(0, "i8"), *(row for _, row in rows)])
     first = np.cumsum([0, *(len(row) for _, row in rows)])
+    telling = [telling_words(row.tolist(), [r.tolist() for other, r in rows if other != name], coverage) for name, row in rows]
     least = np.array([coverage * len(row) - 1e-9 for _, row in rows])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +314,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                 near = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(held[flat])])[first]) >= least)
                 places = [
                     (round(c * len(row)), name, c, a, b)
-                    for name, row in (rows[i] for i in near) for c, a, b in find_notices(words, row, coverage)
+                    for i in near for name, row in [rows[i]] for c, a, b in find_notices(words, row, coverage, telling[i])
                 ]
                 kept: list[tuple] = []
                 for place in sorted(places, key=lambda p: (-p[0], -p[2], p[1], p[3])):

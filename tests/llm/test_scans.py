@@ -112,6 +112,20 @@ def test_every_common_license_is_told_from_its_relatives(spark):
     assert found == [(i, name, 1.0) for i, (name, _) in enumerate(licenses.TEMPLATES)]
 
 
+def test_other_versions_and_mere_mentions_are_no_notice(spark):
+    header = dict(licenses.TEMPLATES)["GPL-2.0-or-later"]
+    texts = [
+        header.replace("version 2", "version 1"),
+        header.replace("version 2", "version 7") + " 2 files follow.",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989\n\nCopyright (C) 1989 Free Software Foundation, Inc.\nPreamble",
+        "Secondary licenses are the GNU Lesser General Public License, Version 2.1, and later versions of it.",
+        header.replace("version 2", "version 3") + "\n" + header,
+    ]
+    rows = sorted(licenses.scan_licenses(_docs(spark, texts)).collect(), key=lambda r: (r.doc_id, r.start))
+    expected = [(0, "GPL-1.0-or-later"), (2, "GPL-1.0"), (4, "GPL-3.0-or-later"), (4, "GPL-2.0-or-later")]
+    assert [(r.doc_id, r.license) for r in rows] == expected
+
+
 def test_license_notices_that_follow_each_other_are_all_found():
     for size in (5, 40):
         notice = np.arange(1, size + 1)
