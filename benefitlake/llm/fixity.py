@@ -9,7 +9,7 @@ children of nodes that differ, so its cost follows the damage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefitlake.llm.texts import written
@@ -18,11 +18,10 @@ NODE = ["file", "level", "node"]
 
 
 def archive_records(pages: DataFrame, per_file: int = 1000) -> DataFrame:
-    """Web pages as archive records: ``file``, ``offset`` in bytes and ``record`` (binary).
+    """Web pages as archive records: ``file``, ``page_id`` and ``record`` (binary).
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``per_file`` consecutive ids
-    share a file, in order of id and content. Null urls and pages read as empty,
-    and rows without an id are left out.
+    share a file. Null urls and pages read as empty, and rows without an id are left out.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     head = F.concat(
@@ -31,18 +30,24 @@ def archive_records(pages: DataFrame, per_file: int = 1000) -> DataFrame:
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
-    before = Window.partitionBy("file").orderBy("page_id", F.sha2("record", 256)).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pages.where("page_id IS NOT NULL")
-        .select(F.floor(F.col("page_id") / per_file).alias("file"), "page_id", record.alias("record"))
-        .withColumn("offset", F.coalesce(F.sum(F.length("record").cast("long")).over(before), F.lit(0)))
-        .select("file", "offset", "record")
-    )
+    return pages.where("page_id IS NOT NULL").select(F.floor(F.col("page_id") / per_file).alias("file"), "page_id", record.alias("record"))
+
+
+def record_digest(record: Column) -> Column:
+    """Digest of a record's bytes; a null record hashes as empty."""
+    return F.sha2(F.coalesce(record, F.lit(b"")), 256)
 
 
 def hash_records(records: DataFrame) -> DataFrame:
-    """``file``, ``offset`` and ``digest`` of each record; a null record hashes as empty."""
-    return records.select("file", "offset", F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
+    """``digest`` and ``length`` of each record in its place, so that no later step moves the bytes."""
+    length = F.coalesce(F.length("record"), F.lit(0)).cast("long")
+    return records.withColumns({"digest": record_digest(F.col("record")), "length": length}).drop("record")
+
+
+def place_records(hashes: DataFrame) -> DataFrame:
+    """The ``offset`` of each hashed record in its file, where records lie in order of page id and digest."""
+    before = Window.partitionBy("file").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return hashes.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("page_id", "length")
 
 
 def merkle_tree(hashes: DataFrame, root: str, levels: int, span: int = 1 << 20, fanout: int = 16) -> DataFrame:
@@ -66,12 +71,12 @@ def _combined(parts: DataFrame, order: str) -> DataFrame:
 def audit(first: DataFrame, second: DataFrame, root: str, span: int = 1 << 20, fanout: int = 16) -> DataFrame:
     """Records that differ between two replicas: ``file``, ``offset`` and ``fault``.
 
-    Both tables have ``file``, ``offset`` and ``record``. The fault is ``changed``,
+    Both tables have ``file``, ``offset`` and ``digest``. The fault is ``changed``,
     ``missing`` (only the first replica has a record there) or ``extra`` (only the
     second has). Rows without a file or offset are left out.
     """
     sides = [
-        written(hash_records(t.where("file IS NOT NULL AND offset IS NOT NULL")), f"{root}/hashes-{i}")
+        written(t.where("file IS NOT NULL AND offset IS NOT NULL").select("file", "offset", "digest"), f"{root}/hashes-{i}")
         for i, t in enumerate((first, second))
     ]
     last = max(t.agg(F.max("offset")).first()[0] or 0 for t in sides)

@@ -1,5 +1,6 @@
 """Scans of texts, vectors and archives on made-up rows, against brute-force versions."""
 
+import hashlib
 import random
 import re
 
@@ -137,12 +138,17 @@ def test_license_notices_that_follow_each_other_are_all_found():
 
 def test_audit_names_every_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * (i % 90)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
-    records = fixity.archive_records(pages, per_file=150)
-    # A deliberately corrupted copy: one record changed, one gone, one more.
+    archive = fixity.archive_records(pages, per_file=150)
+    records = fixity.place_records(fixity.hash_records(archive)).select("file", "offset", "digest")
     place = records.where("file = 1").orderBy("offset").collect()
-    bad = F.when((F.col("file") == 1) & (F.col("offset") == place[3].offset), F.lit(b"?")).otherwise(F.col("record"))
-    copy = records.where((F.col("file") != 1) | (F.col("offset") != place[9].offset)).withColumn("record", bad)
-    copy = copy.union(spark.createDataFrame([(2, 10**7, bytearray(b"new"))], records.schema))
+    content = [bytes(r.record) for r in archive.where("file = 1").orderBy("page_id").collect()]
+    ends = np.cumsum([0, *map(len, content)]).tolist()
+    assert [(r.offset, r.digest) for r in place] == [(at, hashlib.sha256(c).hexdigest()) for at, c in zip(ends, content)]
+    # A deliberately corrupted copy: one record changed, one gone, one more.
+    changed = (F.col("file") == 1) & (F.col("offset") == place[3].offset)
+    bad = F.when(changed, fixity.record_digest(F.lit(b"?"))).otherwise(F.col("digest"))
+    copy = records.where((F.col("file") != 1) | (F.col("offset") != place[9].offset)).withColumn("digest", bad)
+    copy = copy.union(spark.createDataFrame([(2, 10**7, hashlib.sha256(b"new").hexdigest())], "file long, offset long, digest string"))
     found = fixity.audit(records, copy, new_warehouse_root(spark, "test-fixity"), span=1000, fanout=4)
     assert {tuple(r) for r in found.collect()} == {(1, place[3].offset, "changed"), (1, place[9].offset, "missing"), (2, 10**7, "extra")}
     assert fixity.audit(records, records, new_warehouse_root(spark, "test-fixity"), span=1000).count() == 0
