@@ -29,13 +29,16 @@ def one_error_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     whole (a character more or less), the same place (another character), or
     neighbouring places with the same character (two characters swapped).
     Both tables hold one column of distinct ids, named as the table.
+
+    Shorter texts are many times the ids they come from, so they are joined by
+    sorting: a broadcast would put all of them into the driver's memory.
     """
     one = one_character_less(left, "left")
     two = one_character_less(right, "right").withColumnsRenamed({"place": "other_place", "letter": "other_letter"})
     one_whole, two_whole = F.col("place") == 0, F.col("other_place") == 0
     swapped = (F.abs(F.col("place") - F.col("other_place")) == 1) & (F.col("letter") == F.col("other_letter"))
     error = one_whole | two_whole | (F.col("place") == F.col("other_place")) | swapped
-    return one.join(two, "near").where(error & (F.col("left") != F.col("right"))).select("left", "right").distinct()
+    return one.join(two.hint("merge"), "near").where(error & (F.col("left") != F.col("right"))).select("left", "right").distinct()
 
 
 def orphan_id_matches(contributions: DataFrame, applications: DataFrame, members: DataFrame) -> DataFrame:
@@ -50,14 +53,14 @@ def orphan_id_matches(contributions: DataFrame, applications: DataFrame, members
     ]
     known = members.select(F.col("cpr_number").alias("right")).where("right IS NOT NULL").distinct()
     used = counts[0].join(counts[1], "cpr_number", "full").fillna(0, ["contributions", "applications"])
-    orphans = used.join(known, F.col("cpr_number") == F.col("right"), "left_anti")
+    orphans = used.join(known.hint("merge"), F.col("cpr_number") == F.col("right"), "left_anti")
     pairs = one_error_apart(orphans.select(F.col("cpr_number").alias("left")), known)
-    number = pairs.groupBy(F.col("left").alias("cpr_number")).agg(F.count("*").alias("candidates"))
-    found = pairs.withColumnsRenamed({"left": "cpr_number", "right": "candidate_cpr_number"})
-    candidates = F.coalesce("candidates", F.lit(0))
-    return orphans.join(number, "cpr_number", "left").join(found, "cpr_number", "left").select(
-        "cpr_number", "candidate_cpr_number", candidates.alias("candidates"), (candidates == 1).alias("is_likely"),
-        "contributions", "applications",
+    # An id has few neighbours, so they fit in one row.
+    found = pairs.groupBy(F.col("left").alias("cpr_number")).agg(F.collect_list("right").alias("found"))
+    candidates = F.coalesce(F.size("found"), F.lit(0)).cast("bigint")
+    return orphans.join(found, "cpr_number", "left").withColumn("found", F.coalesce("found", F.array())).select(
+        "cpr_number", F.explode_outer("found").alias("candidate_cpr_number"), candidates.alias("candidates"),
+        (candidates == 1).alias("is_likely"), "contributions", "applications",
     )
 
 

@@ -46,6 +46,13 @@ def test_every_single_typing_error_is_found(spark):
     assert sorted(tuple(r) for r in pairs.collect()) == sorted((i, j) for i in ids for j in errors(i) if j in set(ids))
 
 
+def test_shorter_texts_are_not_broadcast(spark):
+    # Small tables would be broadcast if the join were left to estimates, which don't count the texts made from each id.
+    ids = [spark.createDataFrame([("ab",)], f"{side} string") for side in ("left", "right")]
+    plan = repairs.one_error_apart(*ids)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_member_trend_is_close_and_needs_only_the_sketches(spark, sf001, tmp_path):
     store = Warehouse(spark, new_warehouse_root(spark, "test-trend"))
     rows = spark.read.parquet(f"{sf001}/contributions.parquet").where("cvr_number IS NOT NULL AND cpr_number IS NOT NULL")
