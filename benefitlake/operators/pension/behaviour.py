@@ -30,10 +30,10 @@ def unusual_contributions(contributions: DataFrame, months: int = 12, least: int
     """Contributions more than half off the median of the same member's ``months`` months before.
 
     A contribution needs ``least`` earlier ones in that time to be judged. Amounts
-    are counted per member, month and value first, and each count is passed on to
-    the months that it precedes. A member with very many contributions thus
-    brings few rows, and medians merge from partial counts. Amounts are compared
-    as whole cents.
+    are counted per member, month and value first, so a member with very many
+    contributions brings few rows. A member's counts are then brought together
+    before each is passed on to the months that it precedes, so these copies are
+    never shuffled. Amounts are compared as whole cents.
     """
     rows = (
         distinct_contributions(contributions)
@@ -45,7 +45,7 @@ def unusual_contributions(contributions: DataFrame, months: int = 12, least: int
         )
     )
     usual = (
-        rows.groupBy("cpr_number", "month", "cents").agg(F.count(F.lit(1)).alias("n"))
+        rows.groupBy("cpr_number", "month", "cents").agg(F.count(F.lit(1)).alias("n")).repartition("cpr_number")
         .select("cpr_number", "cents", "n", F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month"))
         .groupBy("cpr_number", "month")
         .agg(F.sum("n").alias("predecessors"), F.percentile("cents", F.lit(0.5), F.col("n")).alias("usual"))

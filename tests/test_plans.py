@@ -109,3 +109,9 @@ def test_layout_keeps_exact_period_text(spark, sf0001):
     written = {r[0] for r in df.select("contribution_period").distinct().collect()}
     assert written == stored
     assert df.schema["contribution_period"].dataType.simpleString() == "string"
+
+
+def test_copies_for_later_months_are_not_shuffled(spark, sf0001):
+    text = plan_text(reports.unusual_contributions(spark, sf0001))
+    # From the medians down to where a member's counts are passed on to the months after them.
+    assert "Exchange" not in text[text.index("percentile(") : text.index("Generate explode")]
