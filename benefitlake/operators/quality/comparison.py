@@ -9,27 +9,34 @@ CONTRIBUTION_COLUMNS = ["total_amount", "is_late", "days_late", "is_anomaly", "a
 MEMBER_COLUMNS = ["total_contributions", "first_contribution_period", "last_contribution_period", "payment_risk_category"]
 
 
-def _values(build: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the set of values that each column holds, NULL being one. Numbers become decimals, so they compare by value."""
+def _rows(build: DataFrame, key: str, columns: list[str], side: str) -> DataFrame:
+    """Key and compared values of each row, the values as ``side``. Numbers become decimals, so they compare by value."""
     def value(column: str) -> Column:
         number = build.schema[column].dataType.simpleString().startswith(("decimal", "int", "bigint", "double"))
-        return F.struct((F.col(column).cast("decimal(38,4)") if number else F.col(column)).alias("value"))
+        return (F.col(column).cast("decimal(38,4)") if number else F.col(column)).alias(column)
 
-    return build.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.sort_array(F.collect_set(value(c))).alias(c) for c in columns])
+    return build.where(F.col(key).isNotNull()).select(key, F.struct(*map(value, columns)).alias(side))
 
 
 def compare_builds(name: str, sql: DataFrame, script: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per column: keys of both builds with equal and with different values, and keys of one build only."""
-    one = _values(sql, key, columns).withColumn("in_sql", F.lit(True))
-    two = _values(script, key, columns).withColumnsRenamed({key: "other_key", **{c: f"other_{c}" for c in columns}})
-    both = one.join(two.withColumn("in_script", F.lit(True)), F.col(key) == F.col("other_key"), "full")
-    shared = F.col("in_sql") & F.col("in_script")
+    """One row per column: keys of both builds with equal and with different values, and keys of one build only.
+
+    The rows of both builds meet in one grouping by key. A column's values are
+    compared as sets, NULL being a value.
+    """
+    rows = _rows(sql, key, columns, "sql").unionByName(_rows(script, key, columns, "script"), allowMissingColumns=True)
+    both = rows.groupBy(key).agg(F.collect_set("sql").alias("sql"), F.collect_set("script").alias("script"))
+    in_sql, in_script = F.size("sql") > 0, F.size("script") > 0
+
+    def values(side: str, column: str) -> Column:
+        return F.sort_array(F.array_distinct(F.transform(side, lambda row: F.struct(row[column].alias("value")))))
+
     counts = both.agg(*[
         F.struct(
             F.lit(name).alias("comparison"), F.lit(c).alias("column_name"),
-            F.count_if(shared & (F.col(c) == F.col(f"other_{c}"))).alias("equal_keys"),
-            F.count_if(shared & (F.col(c) != F.col(f"other_{c}"))).alias("different_keys"),
-            F.count_if(F.col("in_script").isNull()).alias("sql_only_keys"), F.count_if(F.col("in_sql").isNull()).alias("script_only_keys"),
+            F.count_if(in_sql & in_script & (values("sql", c) == values("script", c))).alias("equal_keys"),
+            F.count_if(in_sql & in_script & (values("sql", c) != values("script", c))).alias("different_keys"),
+            F.count_if(~in_script).alias("sql_only_keys"), F.count_if(~in_sql).alias("script_only_keys"),
         ).alias(c)
         for c in columns
     ])

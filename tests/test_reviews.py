@@ -53,6 +53,15 @@ def test_shorter_texts_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_builds_are_compared_in_one_grouping(spark):
+    one = spark.createDataFrame([(1, 5), (1, None), (2, 5), (3, 5)], "id int, value int")
+    two = spark.createDataFrame([(1, None), (1, 5), (1, 5), (2, 6), (4, 5)], "id int, value int")
+    result = comparison.compare_builds("builds", one, two, "id", ["value"])
+    assert spark_rows(result) == [("builds", "value", 1, 1, 1, 1)]
+    # A join would sort the rows of both builds in memory once more.
+    assert "Join" not in result._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_member_trend_is_close_and_needs_only_the_sketches(spark, sf001, tmp_path):
     store = Warehouse(spark, new_warehouse_root(spark, "test-trend"))
     rows = spark.read.parquet(f"{sf001}/contributions.parquet").where("cvr_number IS NOT NULL AND cpr_number IS NOT NULL")
