@@ -122,10 +122,14 @@ def check_unique(tables: Mapping[str, DataFrame], checks=UNIQUE_CHECKS) -> DataF
     frames = [
         tables[table]
         .filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("key_value"))
+        .groupBy(F.col(column).alias("key_value"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "key_value", "occurrences")
+        # Numbers take less memory than their text, so only repeated ones become text.
+        .select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.col("key_value").cast("string").alias("key_value"), "occurrences",
+        )
         for table, column in checks
     ]
     return _union(frames)

@@ -115,3 +115,10 @@ def test_copies_for_later_months_are_not_shuffled(spark, sf0001):
     text = plan_text(reports.unusual_contributions(spark, sf0001))
     # From the medians down to where a member's counts are passed on to the months after them.
     assert "Exchange" not in text[text.index("percentile(") : text.index("Generate explode")]
+
+
+def test_unique_numbers_are_counted_as_numbers(spark, sf0001):
+    from benefitlake.operators.quality.checks import check_unique
+
+    text = plan_text(check_unique({"contributions": read_raw(spark, sf0001, "contributions")}, [("contributions", "contribution_id")]))
+    assert "cast(" not in text[text.rindex("Exchange hashpartitioning") :]
