@@ -9,7 +9,8 @@ it leaves the table as it was, and readers never see half a write.
 An upsert writes its batch as a new layer and touches nothing else. Readers take
 each row from the newest layer that holds its key. When the newest layer reaches a
 tenth of the one below, both are merged, so a table has few layers and a row is
-rewritten seldom, however often small batches arrive. Since layers are only ever
+rewritten seldom, however often small batches arrive. Only rows that replace older
+ones count for that; new ones do from half of the layer below. Since layers are only ever
 added or merged, they also tell what changed: :meth:`Warehouse.changes` finds the
 rows written since a table had certain layers, so tables derived from it can follow.
 
@@ -33,6 +34,7 @@ from pyspark.sql.types import StructType
 
 CURRENT = "current.json"
 MERGE_AT = 10
+MERGE_NEW_AT = 2
 PERIOD_PARTITION = "period_partition"
 EMPTY_PERIOD = "__empty__"
 # Rows of a keyed table for which this column is true hide older rows of their key and are not read.
@@ -51,11 +53,15 @@ def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_se
 
 @dataclass
 class Layer:
-    """One written folder of a table, with its schema (column labels included) and row count."""
+    """One written folder of a table, with its schema (column labels included) and row count.
+
+    ``replaced`` counts the rows of older layers that hold one of its keys; None if that isn't known.
+    """
 
     folder: str
     schema: dict
     rows: int | None = None
+    replaced: int | None = None
 
 
 @dataclass
@@ -136,9 +142,12 @@ class Warehouse:
         """The rows of some layers: of rows with one key (NULL matching NULL), those of the newest layer."""
         frames = [self._read_layer(name, layer) for layer in layers]
         if key is not None:
+            keys = [frame.select(key) for frame in frames]
             for i in range(len(frames) - 1):
-                newer = reduce(DataFrame.union, [f.select(key) for f in frames[i + 1 :]])
-                frames[i] = frames[i].join(newer, null_safe_key_match(frames[i], newer, key), "left_anti")
+                replacing = [k for k, layer in zip(keys[i + 1 :], layers[i + 1 :]) if layer.replaced != 0]
+                if replacing:
+                    newer = reduce(DataFrame.union, replacing)
+                    frames[i] = frames[i].join(newer, null_safe_key_match(frames[i], newer, key), "left_anti")
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
     def unused_layers(self, name: str) -> list[str]:
@@ -221,6 +230,9 @@ class Warehouse:
         if version is not None:
             latest = self._read_layer(name, layer).agg(F.max(F.unix_micros(F.col(version)))).first()[0]
             state.mark = max((m for m in (state.mark, latest) if m is not None), default=None)
+        if state.layers and layer.rows:
+            stored = reduce(DataFrame.union, [self._read_layer(name, old).select(key) for old in state.layers])
+            layer.replaced = rows_with_keys(stored, self._read_layer(name, layer), key, "inner").count()
         self._add(name, state, layer)
 
     def upsert_newer(self, batch: DataFrame, name: str, key: str, version: str) -> None:
@@ -256,8 +268,13 @@ class Warehouse:
         if not all(files.exists(path) for path, files in map(self._hadoop, paths)):
             return None
         merged = [Layer(path.rsplit("/", 1)[1], json.loads(self.spark.read.parquet(path).schema.json())) for path in paths]
-        came = self._read_layers(name, state.layers[shared:], state.key)
-        before = self._read_layers(name, state.layers[:shared] + merged, state.key)
+        added = state.layers[shared:]
+        came = self._read_layers(name, added, state.key)
+        if all(layer.replaced == 0 for layer in added):
+            # Nothing below was replaced, so only merged layers can hold these keys.
+            before = self._read_layers(name, merged, state.key) if merged else came.limit(0)
+        else:
+            before = self._read_layers(name, state.layers[:shared] + merged, state.key)
         return came, rows_with_keys(before, came, state.key)
 
     def _add(self, name: str, state: TableState, layer: Layer) -> None:
@@ -269,9 +286,12 @@ class Warehouse:
             below, top = state.layers[-2:]
             if below.rows is None:
                 below.rows = self._read_layer(name, below).count()
-            if top.rows * MERGE_AT < below.rows:
+            replaced = top.rows if top.replaced is None else top.replaced
+            if replaced * MERGE_AT < below.rows and top.rows * MERGE_NEW_AT < below.rows:
                 break
-            state.layers[-2:] = [self._write(self._read_layers(name, [below, top], state.key), name, count=True)]
+            both = self._write(self._read_layers(name, [below, top], state.key), name, count=True)
+            both.replaced = None if None in (below.replaced, top.replaced) else below.replaced + top.replaced
+            state.layers[-2:] = [both]
         self._publish(name, state)
 
     # --------------------------------------------------------------- layouts

@@ -137,3 +137,22 @@ def test_member_history_and_benefit_months_match_sql(spark, sf001):
     history = reports.member_history(spark, sf001)
     compare_with_sql(history.select("cpr_number", "valid_from", "valid_to", "is_current"), sf001, MEMBER_HISTORY_SQL)
     assert compare_with_sql(reports.member_benefit_interaction(spark, sf001), sf001, MEMBER_BENEFIT_INTERACTION_SQL)
+
+
+def test_rows_with_new_keys_leave_the_older_layers_alone(spark):
+    store = Warehouse(spark, new_warehouse_root(spark, "test-new-keys"))
+    store.upsert(_rows(spark, [f"p{i}" for i in range(20)], 1), "people", "id")
+    old = store.state("people").folders
+    store.upsert(_rows(spark, [f"q{i}" for i in range(5)], 2), "people", "id")
+    assert store.state("people").folders[:1] == old and store.read("people").count() == 25
+    came, went = store.changes("people", old)
+    assert came.count() == 5 and went.isEmpty()
+
+    # A key deleted and added again, and a replaced one, are not new.
+    gone = _rows(spark, ["q1"], 3).withColumn("_deleted", F.lit(True))
+    store.upsert(gone, "people", "id")
+    assert store.read("people").count() == 24
+    store.upsert(_rows(spark, ["q1", "p1"], 4), "people", "id")
+    assert {r.id: r.day for r in store.read("people").collect()} == {f"p{i}": 4 if i == 1 else 1 for i in range(20)} | {
+        f"q{i}": 4 if i == 1 else 2 for i in range(5)
+    }
