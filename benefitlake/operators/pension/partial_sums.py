@@ -3,7 +3,9 @@
 Counts and sums of separate sets of rows add up, and the sums of rows that were
 replaced can be taken off again. First and last periods and distinct counts cannot
 be taken back, so the sums are kept per period, and per member of an employer: a
-period or member whose count falls to zero no longer counts.
+period or member whose count falls to zero no longer counts. Each kind of sums
+holds what its summary needs. ``ROW_KEY``, a hash of the grain, is what a row is
+looked up by; rows that happen to share one are only looked up together.
 """
 
 from __future__ import annotations
@@ -21,11 +23,19 @@ from benefitlake.operators.pension.summaries import (
     MEMBER_KEYS,
     join_on_keys_null_safe,
     member_summary_columns,
+    month_range,
+    with_period_range,
 )
 
 MEMBER_PERIODS = [*MEMBER_KEYS, "contribution_period"]
 EMPLOYER_PERIODS = [*EMPLOYER_KEYS, "contribution_period"]
 EMPLOYER_MEMBERS = [*EMPLOYER_KEYS, "cpr_number"]
+NEEDED = {
+    tuple(MEMBER_PERIODS): ("n", "total", "late", "days_if_late", "anomalies"),
+    tuple(EMPLOYER_PERIODS): ("n", "total", "employer", "employee", "late", "days"),
+    tuple(EMPLOYER_MEMBERS): ("n",),
+}
+ROW_KEY = "row_key"
 MONEY, WHOLE = "decimal(28,2)", "bigint"
 
 
@@ -42,6 +52,8 @@ def contribution_sums(came: DataFrame, went: DataFrame | None, grain: list[str])
         "days_if_late": (F.when(F.col("is_late"), F.col("days_late")).otherwise(0), WHOLE),
     }
     flags = {"n": F.lit(True), "late": F.col("is_late"), "anomalies": F.col("is_anomaly")}
+    needed = NEEDED[tuple(grain)]
+    values, flags = ({name: of[name] for name in of if name in needed} for of in (values, flags))
     flags |= {f"n_{name}": value.isNotNull() for name, (value, _) in values.items()}
 
     def measured(rows: DataFrame, sign: int) -> DataFrame:
@@ -54,9 +66,14 @@ def contribution_sums(came: DataFrame, went: DataFrame | None, grain: list[str])
 
 def added_up(parts: list[DataFrame], grain: list[str]) -> DataFrame:
     """One row per ``grain`` with the sums of all ``parts``."""
-    rows = reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, [part.drop(ROW_KEY) for part in parts])
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in grain]
-    return rows.groupBy(*grain).agg(*sums)
+    return rows.groupBy(*grain).agg(*sums).withColumn(ROW_KEY, F.xxhash64(*grain))
+
+
+def without_zeros(change: DataFrame, grain: list[str]) -> DataFrame:
+    """The sums that change anything; those of rows that came and went alike are all zero."""
+    return change.where(reduce(Column.__or__, [F.col(c) != 0 for c in change.columns if c not in (*grain, ROW_KEY)]))
 
 
 def _sum(name: str) -> Column:
@@ -78,14 +95,13 @@ def member_summary(periods: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> D
         F.sum("n").alias("total_contributions"),
         _sum("total").cast(MONEY).alias("lifetime_contribution_value"),
         ratio(F.sum("total"), F.sum("n_total")).alias("avg_contribution_amount"),
-        F.min("contribution_period").alias("first_contribution_period"),
-        F.max("contribution_period").alias("last_contribution_period"),
+        *month_range(),
         F.sum("late").alias("late_payment_count"),
         ratio(F.sum("days_if_late"), F.sum("n_days_if_late")).alias("avg_days_late"),
         F.sum("anomalies").alias("anomaly_count"),
         F.sum(F.when(recent, value).otherwise(F.lit(0).cast(MONEY))).cast(MONEY).alias("recent_6m_contributions"),
     )
-    return member_summary_columns(grouped, run_ts)
+    return member_summary_columns(with_period_range(grouped, periods, MEMBER_KEYS), run_ts)
 
 
 def employer_totals(periods: DataFrame, members: DataFrame) -> DataFrame:

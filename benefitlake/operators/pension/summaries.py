@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitlake.defaults import AS_OF, RUN_TS
@@ -73,15 +73,37 @@ def _period_text(month: str):
     return F.when(F.col(month).isNotNull(), F.format_string("%04d-%02d", F.floor(F.col(month) / 100), F.col(month) % 100))
 
 
+def month_range() -> list[Column]:
+    """The first and last month of the valid periods, as numbers YYYYMM."""
+    start = period_start(F.col("contribution_period"))
+    month = F.year(start) * 100 + F.month(start)
+    return [F.min(month).alias("first_month"), F.max(month).alias("last_month")]
+
+
+def with_period_range(grouped: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn the :func:`month_range` of ``rows`` grouped by ``keys`` into their first and last period.
+
+    Periods are compared as stored strings: the valid ones, whose order is that of
+    their months, as numbers, so the rows are grouped by hash instead of being
+    sorted; the few malformed ones in a grouping of their own.
+    """
+    period = F.col("contribution_period")
+    odd = rows.where(period_start(period).isNull() & period.isNotNull()).groupBy(*keys).agg(
+        F.min(period).alias("first_odd"), F.max(period).alias("last_odd")
+    )
+    return join_on_keys_null_safe(grouped, odd, keys).withColumns({
+        "first_contribution_period": F.least(_period_text("first_month"), "first_odd"),
+        "last_contribution_period": F.greatest(_period_text("last_month"), "last_odd"),
+    })
+
+
 def member_contribution_summary(
     contributions_enriched: DataFrame, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS
 ) -> DataFrame:
     """Lifetime value, lateness, anomalies and recent value per (member id, name, age).
 
     Orphan contributions form their own groups; members without contributions
-    are absent.  Periods are compared as stored strings: the valid ones, whose
-    order is that of their months, as numbers, so the facts are grouped by hash
-    instead of being sorted; the few malformed ones in a grouping of their own.
+    are absent.
     """
     start = period_start(F.col("contribution_period"))
     recent_from = F.add_months(lit_date(as_of), -6)
@@ -89,27 +111,17 @@ def member_contribution_summary(
     late = count_true(F.col("is_late"))
     n = F.count(F.lit(1))
     days = F.when(F.col("is_late"), F.col("days_late")).otherwise(F.lit(0))
-    month = F.year(start) * 100 + F.month(start)
-    malformed = contributions_enriched.where(start.isNull() & F.col("contribution_period").isNotNull())
-    odd = malformed.groupBy(*MEMBER_KEYS).agg(
-        F.min("contribution_period").alias("first_odd"), F.max("contribution_period").alias("last_odd")
-    )
     grouped = contributions_enriched.groupBy(*MEMBER_KEYS).agg(
         n.alias("total_contributions"),
         F.sum("total_amount").alias("lifetime_contribution_value"),
         mean(F.col("total_amount")).alias("avg_contribution_amount"),
-        F.min(month).alias("first_month"),
-        F.max(month).alias("last_month"),
+        *month_range(),
         late.alias("late_payment_count"),
         mean(days).alias("avg_days_late"),
         count_true(F.col("is_anomaly")).alias("anomaly_count"),
         F.sum(F.when(start >= recent_from, F.col("total_amount")).otherwise(zero)).alias("recent_6m_contributions"),
     )
-    periods = {
-        "first_contribution_period": F.least(_period_text("first_month"), "first_odd"),
-        "last_contribution_period": F.greatest(_period_text("last_month"), "last_odd"),
-    }
-    return member_summary_columns(join_on_keys_null_safe(grouped, odd, MEMBER_KEYS).withColumns(periods), run_ts)
+    return member_summary_columns(with_period_range(grouped, contributions_enriched, MEMBER_KEYS), run_ts)
 
 
 def member_summary_columns(grouped: DataFrame, run_ts: dt.datetime) -> DataFrame:

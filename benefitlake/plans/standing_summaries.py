@@ -34,19 +34,21 @@ EMPLOYER_MEMBERS = "pension_gold/employer_member_sums"
 EMPLOYER_TOTALS = "pension_gold/employer_totals"
 
 
-def update_sums(warehouse: Warehouse, table: str, key: str, grain: list[str]) -> None:
-    """Bring the contribution sums per ``grain`` up to date; ``key`` is the column that they are looked up by."""
+def update_sums(warehouse: Warehouse, table: str, grain: list[str]) -> None:
+    """Bring the contribution sums per ``grain`` up to date. Only sums that changed are written."""
+    key = sums.ROW_KEY
     basis, stored = {"layers": warehouse.state(CONTRIBUTIONS).folders}, warehouse.state(table)
     if stored and stored.basis == basis:
         return
-    changes = warehouse.changes(CONTRIBUTIONS, stored.basis["layers"]) if stored else None
+    # Sums looked up by another key are of an older form.
+    changes = warehouse.changes(CONTRIBUTIONS, stored.basis["layers"]) if stored and stored.key == key else None
     if changes is None:
         warehouse.replace(sums.contribution_sums(warehouse.read(CONTRIBUTIONS), None, grain), table, key, basis)
         return
     came, went = changes
     # Most nights replace nothing, which the ids alone tell.
     replaced = None if went.select("contribution_id").isEmpty() else went
-    change = sums.contribution_sums(came, replaced, grain).persist()
+    change = sums.without_zeros(sums.contribution_sums(came, replaced, grain), grain).persist()
     try:
         concerned = rows_with_keys(warehouse.read(table), change, key)
         batch = sums.added_up([concerned, change], grain).withColumn(DELETED, F.col("n") == 0)
@@ -55,15 +57,17 @@ def update_sums(warehouse: Warehouse, table: str, key: str, grain: list[str]) ->
         change.unpersist()
 
 
-def _replace_concerned(warehouse: Warehouse, rows: DataFrame, concerned: DataFrame, table: str, key: str, basis: dict) -> None:
-    """Write the rows of the keys ``concerned``; keys without any row left are deleted."""
-    gone = rows_with_keys(concerned.distinct(), rows, key, "left_anti").withColumn(DELETED, F.lit(True))
+def _replace_concerned(
+    warehouse: Warehouse, rows: DataFrame, concerned: DataFrame, left: DataFrame, table: str, key: str, basis: dict
+) -> None:
+    """Write the rows of the keys ``concerned``; keys that the sums ``left`` no longer hold are deleted."""
+    gone = rows_with_keys(concerned, left, key, "left_anti").withColumn(DELETED, F.lit(True))
     warehouse.upsert(rows.withColumn(DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True), table, key, basis=basis)
 
 
 def update_member_summary(warehouse: Warehouse, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
     """The member contribution summary after the contributions loaded so far."""
-    update_sums(warehouse, MEMBER_PERIODS, "cpr_number", sums.MEMBER_PERIODS)
+    update_sums(warehouse, MEMBER_PERIODS, sums.MEMBER_PERIODS)
     recent = sums.first_recent_month(as_of)
     basis = {"layers": warehouse.state(MEMBER_PERIODS).folders, "recent_from": recent.isoformat()}
     stored, periods = warehouse.state(MEMBER_SUMMARY), warehouse.read(MEMBER_PERIODS)
@@ -81,8 +85,9 @@ def update_member_summary(warehouse: Warehouse, as_of: dt.date, run_ts: dt.datet
         first, last = sorted((dt.date.fromisoformat(before["recent_from"]), recent))
         start = period_start(F.col("contribution_period"))
         concerned = concerned.unionAll(periods.where((start >= lit_date(first)) & (start < lit_date(last))).select("cpr_number"))
+    concerned = concerned.distinct()
     rows = sums.member_summary(rows_with_keys(periods, concerned, "cpr_number"), as_of, run_ts)
-    _replace_concerned(warehouse, rows, concerned, MEMBER_SUMMARY, "cpr_number", basis)
+    _replace_concerned(warehouse, rows, concerned, periods, MEMBER_SUMMARY, "cpr_number", basis)
     return warehouse.read(MEMBER_SUMMARY)
 
 
@@ -92,8 +97,8 @@ def update_employer_analytics(warehouse: Warehouse, employers: DataFrame, run_ts
     Head counts may change without a contribution, so they are joined to the employers' stored totals each time.
     """
     # Totals follow the periods, so the members must be up to date before them.
-    update_sums(warehouse, EMPLOYER_MEMBERS, "cvr_number", sums.EMPLOYER_MEMBERS)
-    update_sums(warehouse, EMPLOYER_PERIODS, "cvr_number", sums.EMPLOYER_PERIODS)
+    update_sums(warehouse, EMPLOYER_MEMBERS, sums.EMPLOYER_MEMBERS)
+    update_sums(warehouse, EMPLOYER_PERIODS, sums.EMPLOYER_PERIODS)
     basis, stored = {"layers": warehouse.state(EMPLOYER_PERIODS).folders}, warehouse.state(EMPLOYER_TOTALS)
     periods, members = warehouse.read(EMPLOYER_PERIODS), warehouse.read(EMPLOYER_MEMBERS)
     if not stored or stored.basis != basis:
@@ -101,9 +106,9 @@ def update_employer_analytics(warehouse: Warehouse, employers: DataFrame, run_ts
         if changes is None:
             warehouse.replace(sums.employer_totals(periods, members), EMPLOYER_TOTALS, "cvr_number", basis)
         else:
-            concerned = changes[0].select("cvr_number")
+            concerned = changes[0].select("cvr_number").distinct()
             rows = sums.employer_totals(*[rows_with_keys(t, concerned, "cvr_number") for t in (periods, members)])
-            _replace_concerned(warehouse, rows, concerned, EMPLOYER_TOTALS, "cvr_number", basis)
+            _replace_concerned(warehouse, rows, concerned, periods, EMPLOYER_TOTALS, "cvr_number", basis)
     analytics = with_head_counts(warehouse.read(EMPLOYER_TOTALS), employers, run_ts)
     return warehouse.replace(analytics, BUILT["employer_contribution_analytics"])
 
