@@ -118,17 +118,19 @@ def fit_and_score(
     ``labelled`` are the recomputed-lateness rows; ``hours_worked`` maps each
     contribution id to its weekly hours (one row per id).
     """
-    labelled = labelled.join(hours_worked, "contribution_id", "left")
+    # Rates and records don't depend on the hours, so only the rows of the model are joined to them.
     train = training_rows(labelled)
     overall = train.agg(F.avg(F.col("is_late").cast("double"))).first()[0] or 0.0
     scoring = (
         scoring_rows(labelled)
+        .join(hours_worked, "contribution_id", "left")
         .join(_history(train, "cvr_number", "employer", overall), "cvr_number", "left")
         .join(_history(train, "cpr_number", "member", overall), "cpr_number", "left")
     )
     checkpoint_root(labelled.sparkSession)
     # Written once, as the scaler and the regression each read it.
-    features = _features(train.join(_known_before(labelled, overall), "contribution_id"), overall).checkpoint()
+    known = train.join(hours_worked, "contribution_id", "left").join(_known_before(labelled, overall), "contribution_id")
+    features = _features(known, overall).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from benefitlake.defaults import GRACE_DAYS
 from benefitlake.functions.dates import due_date, period_start, utc_day
+from benefitlake.session import checkpoint_root
 
 
 def late_payment_features(contributions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -24,6 +25,9 @@ def late_payment_features(contributions: DataFrame, grace_days: int = GRACE_DAYS
         # The first month that begins after the row was created.
         F.add_months(F.trunc(utc_day(F.col("created_at")), "month"), 1).alias("known_from"),
     ).dropDuplicates(["contribution_id"])
+    # Stored once, as both records and the result read it.
+    checkpoint_root(contributions.sparkSession)
+    facts = facts.checkpoint()
     result = facts.where("period_start IS NOT NULL")
     for key, name in (("cvr_number", "employer"), ("cpr_number", "member")):
         result = result.join(_record(facts, key, name), [key, "period_start"], "left")
@@ -41,13 +45,18 @@ def late_payment_features(contributions: DataFrame, grace_days: int = GRACE_DAYS
 
 def _record(facts: DataFrame, key: str, name: str) -> DataFrame:
     """Rows and late rows known at the start of each month in which an id has a contribution."""
-    known = facts.where(F.col(key).isNotNull()).groupBy(key, F.col("known_from").alias("period_start")).agg(
-        F.count("*").alias("rows"), F.count_if("is_late").alias("late")
+    # Each contribution counts in the month from which it is known, and asks for its own.
+    months = F.array(
+        F.struct(F.col("known_from").alias("period_start"), F.lit(1).alias("rows"), F.col("is_late").cast("int").alias("late")),
+        F.struct(F.col("period_start"), F.lit(0).alias("rows"), F.lit(0).alias("late")),
     )
-    asked = facts.where(F.col(key).isNotNull() & F.col("period_start").isNotNull()).select(
-        key, "period_start", F.lit(0).alias("rows"), F.lit(0).alias("late")
+    monthly = (
+        facts.where(F.col(key).isNotNull())
+        .select(key, F.inline(months))
+        .where("period_start IS NOT NULL")
+        .groupBy(key, "period_start")
+        .agg(F.sum("rows").alias("rows"), F.sum("late").alias("late"))
     )
-    monthly = known.unionByName(asked.distinct()).groupBy(key, "period_start").agg(F.sum("rows").alias("rows"), F.sum("late").alias("late"))
     so_far = Window.partitionBy(key).orderBy("period_start")
     return monthly.select(
         key, "period_start", F.sum("rows").over(so_far).alias(f"{name}_contributions"), F.sum("late").over(so_far).alias(f"{name}_late")

@@ -122,3 +122,9 @@ def test_unique_numbers_are_counted_as_numbers(spark, sf0001):
 
     text = plan_text(check_unique({"contributions": read_raw(spark, sf0001, "contributions")}, [("contributions", "contribution_id")]))
     assert "cast(" not in text[text.rindex("Exchange hashpartitioning") :]
+
+
+def test_payment_records_read_the_contributions_once(spark, sf0001):
+    from benefitlake.operators.pension.track_record import late_payment_features
+
+    assert plan_text(late_payment_features(read_raw(spark, sf0001, "contributions"))).count("FileScan") <= 1
