@@ -8,7 +8,7 @@
   calendar parts and an employment type from weekly hours.
 
 All three are left joins of the fact table to two dimensions.  The member
-dimension grows with the scheme and is joined by a shuffle (sort-merge);
+dimension grows with the scheme and is joined by a shuffle, which hashes the members;
 employers are small and Spark broadcasts them when their measured size is
 under ``spark.sql.autoBroadcastJoinThreshold``.  AQE splits a hot employer or
 member partition when a sort-merge join is chosen.

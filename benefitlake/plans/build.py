@@ -22,7 +22,7 @@ from benefitlake.operators.income import verification as income_ops
 from benefitlake.operators.pension import contributions as contrib_ops
 from benefitlake.operators.pension import members as member_ops
 from benefitlake.operators.pension import summaries as summary_ops
-from benefitlake.session import ensure_utc, new_warehouse_root
+from benefitlake.session import ensure_utc, join_by_hash, new_warehouse_root
 from benefitlake.sources.raw import RawTables
 from benefitlake.sources.tables import Warehouse
 
@@ -62,6 +62,7 @@ class WarehouseBuild:
         label: str = "build",
     ):
         ensure_utc(spark)
+        join_by_hash(spark)
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         if warehouse is None:

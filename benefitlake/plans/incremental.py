@@ -30,7 +30,7 @@ from benefitlake.functions.dates import lit_instant
 from benefitlake.operators.housing.applications import APPLICATION_COLUMNS, applications_enriched
 from benefitlake.operators.pension.contributions import ENRICHED_COLUMNS, contributions_enriched
 from benefitlake.operators.pension.members import MEMBERS_CLEAN_COLUMNS, members_clean
-from benefitlake.session import ensure_utc, new_warehouse_root
+from benefitlake.session import ensure_utc, join_by_hash, new_warehouse_root
 from benefitlake.sources.raw import RawTables
 from benefitlake.sources.tables import Warehouse, latest_per_key
 
@@ -101,6 +101,7 @@ class IncrementalLoads:
         label: str = "incremental",
     ):
         ensure_utc(spark)
+        join_by_hash(spark)
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         if warehouse is None:

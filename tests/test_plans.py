@@ -7,6 +7,7 @@ import pytest
 from benefitlake.plans import jobs, quality, reports
 from benefitlake.plans.build import WarehouseBuild
 from benefitlake.plans.incremental import newer_than
+from benefitlake.session import HASH_JOIN_LIMIT
 from benefitlake.sources.raw import read_raw
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -103,6 +104,30 @@ def test_member_join_is_not_forced_to_broadcast(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_large_member_join_sorts_no_contributions(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build = WarehouseBuild(spark, sf0001, label="plan-hash-join")
+        from benefitlake.operators.pension.contributions import contributions_enriched
+
+        df = contributions_enriched(build.raw.contributions, build.members_clean, build.raw.employers)
+        df.collect()
+        final = plan_text(df).split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in final and "Sort " not in final and "SortMergeJoin" not in final
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hash_join_limit_of_the_caller_stays(spark, sf0001):
+    before = spark.conf.get(HASH_JOIN_LIMIT)
+    spark.conf.set(HASH_JOIN_LIMIT, "1m")
+    try:
+        WarehouseBuild(spark, sf0001, label="plan-limit")
+        assert spark.conf.get(HASH_JOIN_LIMIT) == "1m"
+    finally:
+        spark.conf.set(HASH_JOIN_LIMIT, before)
+
+
 def test_layout_keeps_exact_period_text(spark, sf0001):
     df = reports.contributions_layout_write(spark, sf0001)
     stored = {r[0] for r in read_raw(spark, sf0001, "contributions").select("contribution_period").distinct().collect()}
