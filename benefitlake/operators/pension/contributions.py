@@ -131,11 +131,16 @@ def contributions_due_date(
     the due date, and days late count from the due date.  A NULL payment date or
     malformed period is on time.
     """
+    return with_due_dates(_joined(contributions, members_clean, employers), run_ts, grace_days)
+
+
+def with_due_dates(looked_up: DataFrame, run_ts: dt.datetime = RUN_TS, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """:func:`contributions_due_date` of contributions that have their member and employer attributes, as enriched ones do."""
     start = period_start(F.col("contribution_period"))
     due = due_date(start, grace_days)
     total = F.col("employer_amount") + F.col("employee_amount")
     late = F.coalesce(F.col("payment_date") > due, F.lit(False))
-    return _joined(contributions, members_clean, employers).select(
+    return looked_up.select(
         "contribution_id",
         "cpr_number",
         "member_name",

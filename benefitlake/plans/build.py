@@ -120,9 +120,13 @@ class WarehouseBuild:
     @cached_property
     def contributions_due_date(self) -> DataFrame:
         """The script build overwrites the contributions table with recomputed lateness."""
-        df = contrib_ops.contributions_due_date(
-            self.raw.contributions, self.members_clean, self.raw.employers, self.run_ts, self.grace_days
-        )
+        if "contributions_enriched" in vars(self):
+            # Built already, with the same attributes looked up.
+            df = contrib_ops.with_due_dates(self.contributions_enriched, self.run_ts, self.grace_days)
+        else:
+            df = contrib_ops.contributions_due_date(
+                self.raw.contributions, self.members_clean, self.raw.employers, self.run_ts, self.grace_days
+            )
         written, count = self.warehouse.overwrite_counted(df, TABLES["contributions_enriched_script"])
         self.row_counts["contributions_due_date"] = count
         odd = written.where("employer_amount < 0 OR employer_amount > 10000").count()

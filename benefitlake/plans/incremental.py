@@ -32,7 +32,7 @@ from benefitlake.operators.pension.contributions import ENRICHED_COLUMNS, contri
 from benefitlake.operators.pension.members import MEMBERS_CLEAN_COLUMNS, members_clean
 from benefitlake.session import ensure_utc, join_by_hash, new_warehouse_root
 from benefitlake.sources.raw import RawTables
-from benefitlake.sources.tables import Warehouse, latest_per_key
+from benefitlake.sources.tables import Warehouse, latest_per_key, rows_with_keys
 
 TABLES = {
     "members": "pension_silver/members_clean",
@@ -56,6 +56,18 @@ def newer_than(source: DataFrame, column: str, mark: int | None) -> DataFrame:
     return source.filter(F.col(column) > F.timestamp_micros(F.lit(mark)))
 
 
+def newest_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: str, version: str) -> DataFrame:
+    """The rows that :func:`latest_per_key` keeps, grouping only those whose key repeats.
+
+    Most keys occur once, so their rows need not be shuffled. The repeated keys are
+    stored first: Spark then knows how few they are before it plans the joins.
+    """
+    repeated = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    repeated = warehouse.replace(repeated, f"{table}_repeated_keys")
+    several = latest_per_key(rows_with_keys(batch, repeated, key), key, [version])
+    return rows_with_keys(batch, repeated, key, "left_anti").unionAll(several)
+
+
 def incremental_upsert(
     warehouse: Warehouse,
     table: str,
@@ -68,7 +80,7 @@ def incremental_upsert(
     """One incremental run: filter by the mark, derive, keep the newest per key, upsert."""
     batch = newer_than(source, version, high_water_mark(warehouse, table))
     if dedupe_before_derive:
-        batch = latest_per_key(batch, key, [version])
+        batch = newest_rows(warehouse, table, batch, key, version)
         derived = derive(batch)
     else:
         derived = latest_per_key(derive(batch), key, [version])

@@ -129,7 +129,7 @@ class Warehouse:
     def _write(self, df: DataFrame, name: str, count: bool = False) -> Layer:
         """Write a frame into a folder of its own."""
         layer = Layer(uuid.uuid4().hex, json.loads(df.schema.json()))
-        df.write.parquet(f"{self.path(name)}/{layer.folder}")
+        df.write.option("compression", "zstd").parquet(f"{self.path(name)}/{layer.folder}")
         if count:
             # Row counts come from the files' footers.
             layer.rows = self._read_layer(name, layer).count()
