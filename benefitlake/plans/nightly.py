@@ -12,17 +12,20 @@ from benefitlake.operators.housing.payments import housing_benefits_summary
 from benefitlake.operators.income.verification import income_verification
 from benefitlake.plans.build import TABLES as BUILT
 from benefitlake.plans.incremental import TABLES, IncrementalLoads, high_water_mark, newer_than
-from benefitlake.plans.standing_summaries import update_employer_analytics, update_member_summary
+from benefitlake.plans.standing_summaries import rebuild_summaries, update_employer_analytics, update_member_summary
 
 CUTOFFS = (dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 VERSIONS = {"members": "last_updated", "contributions": "created_at", "applications": "last_updated"}
+# A night that brings more than one in so many contributions concerns a large part of the members.
+REBUILD_AT = 200
 REPORT = "run int, table_name string, new_rows bigint, row_count bigint"
 
 
 def load_night(loads: IncrementalLoads, before: dt.datetime | None = None) -> list[tuple[str, int | None, int]]:
     """Load what is newer than the last completed load, then bring the summaries up to date.
 
-    The pension summaries follow the contributions that changed; the others are rebuilt.
+    After a night with few contributions the pension summaries follow those that changed;
+    after any other they are rebuilt, as the other summaries always are.
     Returns each table's name, the source rows taken (None for a summary) and its
     size. ``before`` hides source rows from that instant on. A load that failed
     left its mark where it was, so the next night takes its rows again.
@@ -38,8 +41,12 @@ def load_night(loads: IncrementalLoads, before: dt.datetime | None = None) -> li
             run(source)
         report.append((table.rsplit("/", 1)[1], taken, warehouse.read(table).count()))
 
-    members = update_member_summary(warehouse, loads.as_of, loads.run_ts)
-    employers = update_employer_analytics(warehouse, loads.raw.employers, loads.run_ts)
+    _, taken, stored = next(row for row in report if row[0] == "contributions_enriched")
+    if taken * REBUILD_AT > stored:
+        members, employers = rebuild_summaries(warehouse, loads.raw.employers, loads.as_of, loads.run_ts)
+    else:
+        members = update_member_summary(warehouse, loads.as_of, loads.run_ts)
+        employers = update_employer_analytics(warehouse, loads.raw.employers, loads.run_ts)
     report += [("member_contribution_summary", None, members.count()), ("employer_contribution_analytics", None, employers.count())]
     applications = warehouse.read(TABLES["applications"])
     summaries = {

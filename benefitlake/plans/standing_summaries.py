@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from benefitlake.functions.dates import lit_date, period_start
 from benefitlake.operators.pension import partial_sums as sums
-from benefitlake.operators.pension.summaries import with_head_counts
+from benefitlake.operators.pension.summaries import member_contribution_summary, with_head_counts
 from benefitlake.plans.build import TABLES as BUILT
 from benefitlake.plans.incremental import TABLES, IncrementalLoads
 from benefitlake.sources.tables import DELETED, Warehouse, rows_with_keys
@@ -113,6 +113,19 @@ def update_employer_analytics(warehouse: Warehouse, employers: DataFrame, run_ts
     return warehouse.replace(analytics, BUILT["employer_contribution_analytics"])
 
 
+def rebuild_summaries(warehouse: Warehouse, employers: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Both pension summaries from all contributions, without storing sums.
+
+    Cheaper than an update once most members and employers have new contributions.
+    The next update takes up the stored sums where they stand, or makes them.
+    """
+    contributions = warehouse.read(CONTRIBUTIONS)
+    members = warehouse.replace(member_contribution_summary(contributions, as_of, run_ts), MEMBER_SUMMARY, "cpr_number")
+    parts = [sums.contribution_sums(contributions, None, grain) for grain in (sums.EMPLOYER_PERIODS, sums.EMPLOYER_MEMBERS)]
+    analytics = with_head_counts(sums.employer_totals(*parts), employers, run_ts)
+    return members, warehouse.replace(analytics, BUILT["employer_contribution_analytics"])
+
+
 def member_summary_update(spark: SparkSession, raw_dir: str, **run) -> DataFrame:
     """The member summary after a first load up to the cutoff and an update by the contributions since."""
     loads = IncrementalLoads(spark, raw_dir, label="member_summary_update", **run).as_loaded()

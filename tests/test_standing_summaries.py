@@ -13,6 +13,7 @@ from benefitlake.operators.pension import summaries
 from benefitlake.operators.pension.partial_sums import first_recent_month
 from benefitlake.plans import standing_summaries as standing
 from benefitlake.plans.incremental import IncrementalLoads
+from benefitlake.plans.nightly import load_night
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,22 @@ def test_small_night_writes_only_whom_it_concerns(spark, sf0001):
 def test_first_recent_month():
     for day, month in [("2025-01-15", "2024-08-01"), ("2025-01-01", "2024-07-01"), ("2024-08-31", "2024-03-01"), ("2024-12-31", "2024-07-01")]:
         assert first_recent_month(dt.date.fromisoformat(day)) == dt.date.fromisoformat(month)
+
+
+def test_summaries_are_rebuilt_after_a_large_night_only(spark, sf0001):
+    loads = IncrementalLoads(spark, sf0001)
+    warehouse = loads.warehouse
+    sizes = {name: rows for name, _, rows in load_night(loads)}
+    assert not warehouse.exists(standing.MEMBER_PERIODS) and not warehouse.exists(standing.EMPLOYER_PERIODS)
+    contributions = warehouse.read(standing.CONTRIBUTIONS)
+    anew = {
+        standing.MEMBER_SUMMARY: summaries.member_contribution_summary(contributions, AS_OF, RUN_TS),
+        standing.BUILT["employer_contribution_analytics"]: summaries.employer_contribution_analytics(contributions, loads.raw.employers, RUN_TS),
+    }
+    for name, expected in anew.items():
+        assert warehouse.read(name).dtypes == expected.dtypes
+        assert_same_rows(spark_rows(warehouse.read(name)), spark_rows(expected))
+    # A night without contributions stores the sums, which later nights follow.
+    assert {name: rows for name, _, rows in load_night(loads)} == sizes
+    assert warehouse.exists(standing.MEMBER_PERIODS)
+    _same_as_made_anew(loads, AS_OF)
