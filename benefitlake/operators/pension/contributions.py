@@ -17,6 +17,7 @@ member partition when a sort-merge join is chosen.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,17 +125,21 @@ def contributions_due_date(
     employers: DataFrame,
     run_ts: dt.datetime = RUN_TS,
     grace_days: int = GRACE_DAYS,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """As :func:`contributions_enriched`, recomputing total and lateness.
 
     The total is employer plus employee amount; a row is late when paid after
     the due date, and days late count from the due date.  A NULL payment date or
-    malformed period is on time.
+    malformed period is on time.  Columns of ``contributions`` named in ``kept``
+    come last.
     """
-    return with_due_dates(_joined(contributions, members_clean, employers), run_ts, grace_days)
+    return with_due_dates(_joined(contributions, members_clean, employers), run_ts, grace_days, kept)
 
 
-def with_due_dates(looked_up: DataFrame, run_ts: dt.datetime = RUN_TS, grace_days: int = GRACE_DAYS) -> DataFrame:
+def with_due_dates(
+    looked_up: DataFrame, run_ts: dt.datetime = RUN_TS, grace_days: int = GRACE_DAYS, kept: Sequence[str] = ()
+) -> DataFrame:
     """:func:`contributions_due_date` of contributions that have their member and employer attributes, as enriched ones do."""
     start = period_start(F.col("contribution_period"))
     due = due_date(start, grace_days)
@@ -163,6 +168,7 @@ def with_due_dates(looked_up: DataFrame, run_ts: dt.datetime = RUN_TS, grace_day
         (total - _expected()).alias("amount_variance"),
         "created_at",
         lit_instant(run_ts).alias("processed_at"),
+        *kept,
     )
 
 

@@ -13,6 +13,7 @@ scored row sees that of all training years.  The model is a Spark ML pipeline
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitlake.functions.dates import lit_date, period_start
-from benefitlake.operators.pension.track_record import late_payment_features
-from benefitlake.session import checkpoint_root
-from benefitlake.sources.tables import latest_per_key
+from benefitlake.operators.pension.track_record import RECORD, with_record
+from benefitlake.sources.tables import latest_of_shared, latest_per_key
 
 TRAIN_BEFORE = dt.date(2024, 1, 1)
 SCORE_FROM = dt.date(2024, 1, 1)
@@ -45,6 +45,10 @@ FEATURES = [
     "member_age_d",
     *[f"size_{band.lower()}" for band in SIZE_BANDS],
 ]
+# What a row itself tells the model.
+KNOWN_AT_ONCE = [
+    "total_amount", "employer_amount", "employee_amount", "hours_worked", "contribution_month", "member_age", "employer_size"
+]
 
 
 def _with_period(df: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def scoring_rows(labelled: DataFrame) -> DataFrame:
     rows = _with_period(labelled).filter(
         (F.col("period_start") >= lit_date(SCORE_FROM)) & (F.col("period_start") < lit_date(SCORE_BEFORE))
     )
-    return latest_per_key(rows, "contribution_id", ["member_age", "member_name", "employer_size", "employer_name"])
+    return latest_of_shared(rows, "contribution_id", ["member_age", "member_name", "employer_size", "employer_name"])
 
 
 def _rates(record: DataFrame, prefix: str, overall: float) -> DataFrame:
@@ -82,9 +86,9 @@ def _history(train: DataFrame, key: str, prefix: str, overall: float) -> DataFra
     return _rates(counted, prefix, overall)
 
 
-def _known_before(labelled: DataFrame, overall: float) -> DataFrame:
-    """The record of each contribution's employer and member as known before its period."""
-    record = late_payment_features(labelled).drop("cpr_number", "cvr_number", "period_start", "is_late")
+def _known_before(labelled: DataFrame, overall: float, kept: Sequence[str] = ()) -> DataFrame:
+    """The record of each row's employer and member as known before its period, beside the columns ``kept``."""
+    record = with_record(labelled, kept=kept).where("given").select("contribution_id", *kept, *RECORD)
     return _rates(_rates(record, "employer", overall), "member", overall)
 
 
@@ -92,7 +96,6 @@ def _features(rows: DataFrame, overall: float) -> DataFrame:
     size = F.coalesce(F.col("employer_size"), F.lit(""))
     return rows.select(
         "contribution_id",
-        F.col("is_late").cast("double").alias("label"),
         F.coalesce(F.col("employer_late_rate"), F.lit(overall)).alias("employer_late_rate"),
         F.coalesce(F.col("employer_history"), F.lit(0.0)).alias("employer_history"),
         F.coalesce(F.col("member_late_rate"), F.lit(overall)).alias("member_late_rate"),
@@ -101,35 +104,34 @@ def _features(rows: DataFrame, overall: float) -> DataFrame:
         F.coalesce(F.col("employer_amount").cast("double"), F.lit(0.0)).alias("employer_amount_d"),
         F.coalesce(F.col("employee_amount").cast("double"), F.lit(0.0)).alias("employee_amount_d"),
         F.coalesce(F.col("hours_worked"), F.lit(0.0)).alias("hours"),
-        F.month("period_start").cast("double").alias("period_month"),
+        F.col("contribution_month").cast("double").alias("period_month"),
         F.coalesce(F.col("member_age").cast("double"), F.lit(0.0)).alias("member_age_d"),
         *[(size == band).cast("double").alias(f"size_{band.lower()}") for band in SIZE_BANDS],
+        *[c for c in ["label"] if c in rows.columns],
     )
 
 
-def fit_and_score(
-    labelled: DataFrame, hours_worked: DataFrame, max_iter: int = 20
-) -> tuple[PipelineModel, DataFrame]:
+def fit_and_score(labelled: DataFrame, max_iter: int = 20) -> tuple[PipelineModel, DataFrame]:
     """Train on periods before 2024 and score 2024's contributions.
 
     The fit (L-BFGS on scaled features) is deterministic, so reruns on the same
     input return the same scores.
 
-    ``labelled`` are the recomputed-lateness rows; ``hours_worked`` maps each
-    contribution id to its weekly hours (one row per id).
+    ``labelled`` are the recomputed-lateness rows with their weekly ``hours_worked``.
     """
-    # Rates and records don't depend on the hours, so only the rows of the model are joined to them.
     train = training_rows(labelled)
     overall = train.agg(F.avg(F.col("is_late").cast("double"))).first()[0] or 0.0
     scoring = (
         scoring_rows(labelled)
-        .join(hours_worked, "contribution_id", "left")
         .join(_history(train, "cvr_number", "employer", overall), "cvr_number", "left")
         .join(_history(train, "cpr_number", "member", overall), "cpr_number", "left")
     )
-    checkpoint_root(labelled.sparkSession)
+    # What was created later is in no record that a training row may see.
+    until = F.lit(TRAIN_BEFORE.isoformat()).cast("timestamp")
+    seen = _with_period(labelled).where((F.col("period_start") < lit_date(TRAIN_BEFORE)) | (F.col("created_at") < until))
+    label = F.when(F.col("period_start") < lit_date(TRAIN_BEFORE), F.col("is_late").cast("double"))
+    known = _known_before(seen.withColumn("label", label), overall, [*KNOWN_AT_ONCE, "label"]).where("label IS NOT NULL")
     # Written once, as the scaler and the regression each read it.
-    known = train.join(hours_worked, "contribution_id", "left").join(_known_before(labelled, overall), "contribution_id")
     features = _features(known, overall).checkpoint()
     pipeline = Pipeline(
         stages=[
@@ -171,7 +173,7 @@ def employer_late_risk_ranking(scores: DataFrame, labelled: DataFrame, employers
         F.avg(F.col("is_late").cast("double")).alias("scored_year_late_rate"),
     )
     history = (
-        latest_per_key(
+        latest_of_shared(
             training_rows(labelled).select("contribution_id", "cvr_number", "is_late"), "contribution_id", ["cvr_number"]
         )
         .filter(F.col("cvr_number").isNotNull())

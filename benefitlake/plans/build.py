@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,7 @@ class WarehouseBuild:
         run_ts: dt.datetime = RUN_TS,
         grace_days: int = GRACE_DAYS,
         label: str = "build",
+        kept: Sequence[str] = (),
     ):
         ensure_utc(spark)
         join_by_hash(spark)
@@ -71,6 +73,8 @@ class WarehouseBuild:
         self.as_of = as_of
         self.run_ts = run_ts
         self.grace_days = grace_days
+        # Further columns of the contributions that the script build stores.
+        self.kept = kept
         # What the script builds report: rows written, and values worth a look.
         self.row_counts: dict[str, int] = {}
         self.warning_counts: dict[str, int] = {}
@@ -120,12 +124,12 @@ class WarehouseBuild:
     @cached_property
     def contributions_due_date(self) -> DataFrame:
         """The script build overwrites the contributions table with recomputed lateness."""
-        if "contributions_enriched" in vars(self):
+        if "contributions_enriched" in vars(self) and not self.kept:
             # Built already, with the same attributes looked up.
             df = contrib_ops.with_due_dates(self.contributions_enriched, self.run_ts, self.grace_days)
         else:
             df = contrib_ops.contributions_due_date(
-                self.raw.contributions, self.members_clean, self.raw.employers, self.run_ts, self.grace_days
+                self.raw.contributions, self.members_clean, self.raw.employers, self.run_ts, self.grace_days, self.kept
             )
         written, count = self.warehouse.overwrite_counted(df, TABLES["contributions_enriched_script"])
         self.row_counts["contributions_due_date"] = count

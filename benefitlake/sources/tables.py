@@ -32,11 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from benefitlake.session import checkpoint_root
+
 CURRENT = "current.json"
 MERGE_AT = 10
 MERGE_NEW_AT = 2
 PERIOD_PARTITION = "period_partition"
 EMPTY_PERIOD = "__empty__"
+# Up to this many keys that several rows share are sent to every task.
+SHARED_KEYS = 2_000_000
 # Rows of a keyed table for which this column is true hide older rows of their key and are not read.
 DELETED = "_deleted"
 
@@ -334,3 +338,22 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     others = [c for c in df.columns if c != key and c not in order]
     packed = F.struct(*[F.col(c) for c in order + others])
     return df.groupBy(key).agg(F.max(packed).alias("_row")).select(key, "_row.*").select(df.columns)
+
+
+def by_sharing(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key (NULL is a key), and rows that may share theirs.
+
+    Only the keys are shuffled. Where few are shared, most rows thus need no
+    shuffle to get one row per key; where many are, all rows are in the second part.
+    """
+    checkpoint_root(df.sparkSession)
+    shared = df.groupBy(key).count().where("count > 1").select(key).checkpoint()
+    if shared.count() > SHARED_KEYS:
+        return df.where(F.lit(False)), df
+    return rows_with_keys(df, F.broadcast(shared), key, "left_anti"), rows_with_keys(df, F.broadcast(shared), key)
+
+
+def latest_of_shared(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The rows of :func:`latest_per_key`, for tables in which few rows share a key."""
+    alone, shared = by_sharing(df, key)
+    return alone.unionByName(latest_per_key(shared, key, order))

@@ -153,3 +153,13 @@ def test_payment_records_read_the_contributions_once(spark, sf0001):
     from benefitlake.operators.pension.track_record import late_payment_features
 
     assert plan_text(late_payment_features(read_raw(spark, sf0001, "contributions"))).count("FileScan") <= 1
+
+
+def test_only_rows_that_share_a_key_are_shuffled_to_keep_one(spark):
+    from benefitlake.sources.tables import by_sharing, latest_of_shared, latest_per_key
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, None)], "id long, name string")
+    alone, shared = by_sharing(rows, "id")
+    assert "Exchange hashpartitioning" not in plan_text(alone)
+    assert sorted(r.id for r in alone.collect()) == [1, 3] and shared.count() == 4
+    assert set(latest_of_shared(rows, "id", ["name"]).collect()) == set(latest_per_key(rows, "id", ["name"]).collect())
