@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable
+from itertools import islice
 
 import numpy as np
 
@@ -10,6 +11,14 @@ import numpy as np
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+class Numbers(dict):
+    """Numbers its keys from 0, in the order in which they are first looked up."""
+
+    def __missing__(self, key: Hashable) -> int:
+        number = self[key] = len(self)
+        return number
+
+
 class PieceIds:
     """Encodes lists of pieces through a table of the pieces met so far.
 
@@ -23,7 +32,7 @@ class PieceIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.number: dict[Hashable, int] = {}
+        self.number = Numbers()
         self.ids, self.starts, self.sizes = np.zeros(0, "i4"), np.zeros(0, "i8"), np.zeros(0, "i8")
 
     def __call__(self, pieces: list, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,14 +42,17 @@ class PieceIds:
         """
         if len(self.number) > self.most:
             self._clear()
-        number = self.number
-        new = [p for p in dict.fromkeys(pieces) if p not in number]
-        if new:
-            ids, sizes = self.encode(new)
-            number.update(zip(new, range(len(number), len(number) + len(new))))
+        number, known = self.number, len(self.number)
+        used = np.fromiter(map(number.__getitem__, pieces), "i8", len(pieces))
+        if len(number) > known:
+            try:
+                ids, sizes = self.encode([*islice(reversed(number), len(number) - known)][::-1])
+            except BaseException:
+                # Later texts must not find pieces without ids.
+                self._clear()
+                raise
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
-        used = np.fromiter(map(number.__getitem__, pieces), "i8", len(pieces))
         sizes = self.sizes[used]
         ends = np.cumsum(sizes)
         flat = self.ids[np.repeat(self.starts[used] - ends + sizes, sizes) + np.arange(sizes.sum())]

@@ -72,3 +72,19 @@ def test_empty_token_dataset(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(token_files.encode(docs, path, end=2), f"{root}/data", root)
     assert token_files.read_tokens(spark, f"{root}/data").count() == 0
+
+
+def test_many_new_words_are_merged_as_the_library_does():
+    path, reference = _reference("byte_bpe_50k.json")
+    rng = random.Random(7)
+    # Words made up of syllables, so that nearly each is new, with marks and line breaks after some.
+    syllables = ["the", "in", "tion", "an", "er", "ß", "É", "ung", "aa", "a", "sh", "日本"]
+    ends = [" ", " ", " ", ". ", ", ", "\n", ".\n", "$$$ ", "! ", " .", "  ", "'s "]
+    texts = ["".join("".join(rng.choices(syllables, k=rng.randrange(1, 9))) + rng.choice(ends[:kinds]) for _ in range(60)).strip(" ")
+             for kinds in (3, 7, 9, 12) for _ in range(300)]
+    encoder = token_files.Encoder(open(path, encoding="utf-8").read())
+    flat, sizes = encoder(texts)
+    found = [ids.tolist() for ids in np.split(flat, np.cumsum(sizes)[:-1])]
+    assert found == [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    # Words leave little to the library.
+    assert len(encoder.rest.number) < len(encoder.ids.number) / 4
